@@ -8,8 +8,6 @@ three steps to every value, as the original ingestion notebook did.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,10 +57,20 @@ def event_kind(c: Column | str = "event_type") -> Column:
     return F.lower(trim_spaces(c))
 
 
-@F.pandas_udf("string")
-def nfc(s: pd.Series) -> pd.Series:
+def _nfc_udf():
+    # Built inside a function so executors receive the function itself and need not import this package.
+    @F.pandas_udf("string")
+    def nfc_series(s: pd.Series) -> pd.Series:
+        import unicodedata as _ud
+
+        return s.map(lambda v: _ud.normalize("NFC", v) if isinstance(v, str) else v)
+
+    return nfc_series
+
+
+def nfc(c: Column | str) -> Column:
     """Unicode composed form (NFC); Spark has no built-in normalisation function."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    return _nfc_udf()(_col(c))
 
 
 def normalize_label(c: Column | str) -> Column:

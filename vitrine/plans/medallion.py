@@ -29,6 +29,14 @@ from vitrine.sources.csvfiles import products_from_text, read_event_exports, rea
 from vitrine.sources.versioned import VersionedTable, create_layers
 
 RECORD_KEY = "record_key"
+# Records without a readable time are filed under this date in the key table, so that
+# keys compare with plain equality (a null date would never match).
+NO_DATE = "1900-01-01"
+
+
+def key_date(ts):
+    """The key table's date of an event time: its UTC date, or NO_DATE when the time is null."""
+    return F.coalesce(utc_date(ts), F.lit(NO_DATE).cast("date"))
 
 
 # --------------------------------------------------------------------------- bronze
@@ -130,7 +138,7 @@ def record_keys(bronze: DataFrame) -> DataFrame:
         repair_payload("payload").alias("_payload"),
     )
     key = record_key(cleaned, ["event_id", "user_id", "event_type", "event_ts", "_payload"])
-    return cleaned.select(key.alias(RECORD_KEY), utc_date("event_ts").alias("event_date")).dropDuplicates([RECORD_KEY])
+    return cleaned.select(key.alias(RECORD_KEY), key_date("event_ts").alias("event_date")).dropDuplicates([RECORD_KEY])
 
 
 def store_silver(spark: SparkSession, root: str, bronze: DataFrame, params: dict | None = None) -> DataFrame:
@@ -163,7 +171,7 @@ def append_new_silver(spark: SparkSession, root: str, bronze_increment: DataFram
         if idempotency_key in t["silver.event_keys"].last_params("increment"):
             return None
     candidates = silver_with_keys(bronze_increment).dropDuplicates([RECORD_KEY]).withColumn(
-        "event_date", utc_date("event_ts"))
+        "event_date", key_date("event_ts"))
     if t["silver.event_keys"].exists():
         known = t["silver.event_keys"].read().select(RECORD_KEY, "event_date", F.lit(True).alias("_known"))
         # Left outer join + null filter (not an anti join) so dynamic partition pruning can skip key

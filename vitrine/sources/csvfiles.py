@@ -137,3 +137,23 @@ def products_from_text(df: DataFrame) -> DataFrame:
     """
     cols = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in PRODUCT_COLUMNS]
     return typed_columns(df.select(*cols), PRODUCT_DDL)
+
+
+def stream_event_exports(spark: SparkSession, path: str, landing_root: str, max_files_per_trigger: int | None = None
+                         ) -> DataFrame:
+    """The tracker's export files as a stream: five text columns plus `file_name`.
+
+    New files under `path` (a folder or glob) are picked up as they arrive;
+    the stream's checkpoint records which files were read, so each file is
+    read once across restarts.
+    """
+    reader = (
+        spark.readStream.schema(_text_schema(EVENT_FILE_HEADER))
+        .option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
+        .option("encoding", "UTF-8").option("enforceSchema", False).option("multiLine", True)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.csv(path)
+    cols = [F.col(h).alias(n) for h, n in zip(EVENT_FILE_HEADER, EVENT_COLUMNS)]
+    return df.select(*cols, relative_file_name(F.col("_metadata.file_path"), landing_root).alias("file_name"))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import getpass
+import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -205,7 +206,9 @@ class VersionedTable:
         e = self._entry(None)
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
         create_layers(self.spark, [self.layer])
-        gen_table = f"`{self.layer}`.`{self.name}__g{e.generation}`"
+        # One catalog table per generation and schema: an evolved schema gets its own entry.
+        schema_tag = hashlib.sha1(e.schema_json.encode()).hexdigest()[:8]
+        gen_table = f"`{self.layer}`.`{self.name}__g{e.generation[:12]}_{schema_tag}`"
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         gen_path = f"{self.path}/g={e.generation}"
         self.spark.sql(
