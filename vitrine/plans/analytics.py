@@ -15,6 +15,7 @@ from vitrine.functions.calendar import iso_weekday, utc_date, utc_hour, week_sta
 from vitrine.functions.text import event_kind
 from vitrine.operators.quantiles import approx_quantiles, exact_quantiles
 from vitrine.operators.sessions import label_sessions
+from vitrine.plans.medallion import GOLD_EVENTS_SQL, PURCHASE_PAIRS_SQL, SILVER_EVENTS_SQL
 from vitrine.schemas import CART, PURCHASE, VIEW
 
 
@@ -329,3 +330,202 @@ def approx_top_products(silver: DataFrame, support: float = 0.01) -> DataFrame:
     total = views.select(F.count(F.lit(1))).scalar()
     counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_views"))
     return counts.where(F.col("approx_views") >= F.lit(support) * total)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Each report stated in DuckDB SQL over the input tables; the tests compare the
+# DataFrame plans above with these statements.
+
+_KIND = "lower(trim(event_type, ' '))"
+_SILVER = "WITH silver AS (" + SILVER_EVENTS_SQL + ")\n"
+_GOLD = "WITH gold AS (" + GOLD_EVENTS_SQL + ")\n"
+_PAIRS = "WITH pairs AS (" + PURCHASE_PAIRS_SQL + ")\n"
+
+CATEGORY_PURCHASE_REVENUE_SQL = _GOLD + f"""
+SELECT category, count(*) AS purchases, CAST(sum(price) AS DECIMAL(28,2)) AS revenue
+FROM gold WHERE {_KIND} = 'finalizar_compra' GROUP BY category
+"""
+
+FUNNEL_BY_CATEGORY_SQL = _GOLD + f"""
+SELECT category, views, carts, purchases,
+       CASE WHEN views > 0 THEN carts / views END AS cart_rate,
+       CASE WHEN views > 0 THEN purchases / views END AS purchase_rate
+FROM (SELECT category,
+             count(*) FILTER (WHERE {_KIND} = 'visualizar_produto') AS views,
+             count(*) FILTER (WHERE {_KIND} = 'adicionar_ao_carrinho') AS carts,
+             count(*) FILTER (WHERE {_KIND} = 'finalizar_compra') AS purchases
+      FROM gold GROUP BY category)
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = _SILVER + f"""
+SELECT user_id, count(*) AS events,
+       count(*) FILTER (WHERE {_KIND} = 'visualizar_produto') AS views,
+       count(*) FILTER (WHERE {_KIND} = 'adicionar_ao_carrinho') AS carts,
+       count(*) FILTER (WHERE {_KIND} = 'finalizar_compra') AS purchases,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(DISTINCT product_id) AS distinct_products
+FROM silver WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+DAILY_EVENT_COUNTS_SQL = _SILVER + f"""
+SELECT CAST(event_ts AS DATE) AS event_date, {_KIND} AS event_type, count(*) AS events,
+       count(DISTINCT user_id) AS users
+FROM silver WHERE event_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+HOURLY_TRAFFIC_BY_SOURCE_SQL = _SILVER + f"""
+SELECT CAST(hour(event_ts) AS INTEGER) AS hour_of_day, traffic_source, count(*) AS events,
+       count(*) FILTER (WHERE {_KIND} = 'finalizar_compra') AS purchases
+FROM silver WHERE event_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+DEVICE_OS_MIX_SQL = _SILVER + """
+SELECT device, os, count(*) AS events, count(*) / (SELECT count(*) FROM silver) AS share
+FROM silver GROUP BY device, os
+"""
+
+REGION_REVENUE_SQL = _GOLD + f"""
+SELECT region, count(*) FILTER (WHERE {_KIND} = 'finalizar_compra') AS purchases,
+       CAST(sum(price) FILTER (WHERE {_KIND} = 'finalizar_compra') AS DECIMAL(28,2)) AS revenue,
+       avg(CAST(monthly_income_k AS DOUBLE)) AS avg_income_k
+FROM gold GROUP BY region
+"""
+
+TOP_PRODUCTS_BY_VIEWS_SQL = _SILVER + f"""
+SELECT CAST(row_number() OVER (ORDER BY views DESC, product_id) AS INTEGER) AS rank, product_id, views
+FROM (SELECT product_id, count(*) AS views FROM silver
+      WHERE product_id IS NOT NULL AND {_KIND} = 'visualizar_produto' GROUP BY product_id)
+QUALIFY rank <= 10
+"""
+
+TOP_USERS_BY_PURCHASES_SQL = _SILVER + f"""
+SELECT CAST(row_number() OVER (ORDER BY purchases DESC, user_id) AS INTEGER) AS rank, user_id, purchases
+FROM (SELECT user_id, count(*) AS purchases FROM silver
+      WHERE user_id IS NOT NULL AND {_KIND} = 'finalizar_compra' GROUP BY user_id)
+QUALIFY rank <= 20
+"""
+
+_SESSIONS = _SILVER + """,
+e AS (SELECT * FROM silver WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) IS NULL
+                       OR event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS new_session FROM e),
+n AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY event_ts
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g),
+s AS (SELECT *, min(event_ts) OVER (PARTITION BY user_id, sid) AS session_start FROM n)
+"""
+
+SESSIONIZE_USERS_SQL = _SESSIONS + f"""
+SELECT user_id, session_start, max(event_ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE {_KIND} = 'finalizar_compra') AS purchases
+FROM s GROUP BY user_id, session_start
+"""
+
+SESSION_CONVERSION_BY_SOURCE_SQL = _SESSIONS + f""",
+ss AS (SELECT user_id, session_start,
+              min(traffic_source) FILTER (WHERE event_ts = session_start) AS traffic_source,
+              max(CASE WHEN {_KIND} = 'finalizar_compra' THEN 1 ELSE 0 END) AS bought
+       FROM s GROUP BY user_id, session_start)
+SELECT traffic_source, count(*) AS sessions, CAST(sum(bought) AS BIGINT) AS converted,
+       sum(bought) / count(*) AS conversion
+FROM ss GROUP BY traffic_source
+"""
+
+CART_ABANDONMENT_SQL = _SILVER + f""",
+e AS (SELECT * FROM silver WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_ts IS NOT NULL),
+c AS (SELECT *, NOT EXISTS (SELECT 1 FROM e AS p WHERE lower(trim(p.event_type, ' ')) = 'finalizar_compra'
+                              AND p.user_id = e.user_id AND p.product_id = e.product_id
+                              AND p.event_ts >= e.event_ts AND p.event_ts <= e.event_ts + INTERVAL 24 HOUR) AS abandoned
+      FROM e WHERE {_KIND} = 'adicionar_ao_carrinho')
+SELECT CAST(event_ts AS DATE) AS cart_date, count(*) AS carts, count(*) FILTER (WHERE abandoned) AS abandoned,
+       count(*) FILTER (WHERE abandoned) / count(*) AS abandon_rate
+FROM c GROUP BY 1
+"""
+
+TIME_TO_FIRST_PURCHASE_SQL = _SILVER + f"""
+SELECT user_id, first_event_ts, first_purchase_ts,
+       (epoch_us(first_purchase_ts) - epoch_us(first_event_ts)) / 1e6 AS seconds_to_purchase
+FROM (SELECT user_id, min(event_ts) AS first_event_ts,
+             min(event_ts) FILTER (WHERE {_KIND} = 'finalizar_compra') AS first_purchase_ts
+      FROM silver WHERE user_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY user_id)
+WHERE first_purchase_ts IS NOT NULL
+"""
+
+RETENTION_COHORTS_SQL = _SILVER + """,
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(event_ts AS DATE)) AS DATE) AS week
+      FROM silver WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY user_id),
+z AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((a.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_users,
+       any_value(z.cohort_size) AS cohort_size
+FROM a JOIN c USING (user_id) JOIN z USING (cohort_week) GROUP BY 1, 2
+"""
+
+COUPON_CONVERSION_SQL = _GOLD + f"""
+SELECT active_coupons, views, purchases, CASE WHEN views > 0 THEN purchases / views END AS purchase_rate
+FROM (SELECT active_coupons, count(*) FILTER (WHERE {_KIND} = 'visualizar_produto') AS views,
+             count(*) FILTER (WHERE {_KIND} = 'finalizar_compra') AS purchases FROM gold GROUP BY active_coupons)
+"""
+
+NPS_BY_REGION_SQL = _SILVER + """
+SELECT region, count(*) AS responses, avg(nps_score) AS avg_nps,
+       100.0 * (count(*) FILTER (WHERE nps_score BETWEEN 9 AND 10) - count(*) FILTER (WHERE nps_score BETWEEN 0 AND 6))
+       / count(*) AS nps_index
+FROM silver WHERE nps_score IS NOT NULL GROUP BY region
+"""
+
+INCOME_BAND_CONVERSION_SQL = _GOLD + f"""
+SELECT income_band, views, purchases, CASE WHEN views > 0 THEN purchases / views END AS purchase_rate
+FROM (SELECT CASE WHEN monthly_income_k IS NULL THEN 'unknown' WHEN monthly_income_k < 2 THEN '<2'
+                  WHEN monthly_income_k < 5 THEN '2-5' WHEN monthly_income_k < 10 THEN '5-10'
+                  WHEN monthly_income_k < 20 THEN '10-20' ELSE '>=20' END AS income_band,
+             count(*) FILTER (WHERE {_KIND} = 'visualizar_produto') AS views,
+             count(*) FILTER (WHERE {_KIND} = 'finalizar_compra') AS purchases
+      FROM gold GROUP BY 1)
+"""
+
+CLICK_SECONDS_PERCENTILES_SQL = _SILVER + f"""
+SELECT {_KIND} AS event_type, count(*) AS n,
+       CAST(quantile_disc(click_seconds, 0.5) AS INTEGER) AS p50,
+       CAST(quantile_disc(click_seconds, 0.9) AS INTEGER) AS p90,
+       CAST(quantile_disc(click_seconds, 0.99) AS INTEGER) AS p99
+FROM silver WHERE click_seconds IS NOT NULL GROUP BY 1
+"""
+
+SUPPORT_NPS_CORRELATION_SQL = _GOLD + """
+SELECT category, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND var_samp(support_chats) > 0 AND var_samp(nps_score) > 0
+            THEN corr(support_chats, nps_score) END AS pearson
+FROM gold WHERE support_chats IS NOT NULL AND nps_score IS NOT NULL GROUP BY category
+"""
+
+USER_LATEST_PROFILE_SQL = _SILVER + """
+SELECT user_id, event_ts AS last_ts, age, gender, monthly_income_k, region, os
+FROM silver WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, event_id DESC NULLS LAST) = 1
+"""
+
+PURCHASES_BY_WEEKDAY_SQL = _SILVER + f"""
+SELECT CAST(isodow(CAST(event_ts AS DATE)) AS INTEGER) AS weekday, count(*) AS purchases,
+       count(DISTINCT CAST(event_ts AS DATE)) AS days,
+       count(*) / count(DISTINCT CAST(event_ts AS DATE)) AS avg_per_day
+FROM silver WHERE event_ts IS NOT NULL AND {_KIND} = 'finalizar_compra' GROUP BY 1
+"""
+
+CATEGORY_DAILY_REVENUE_SQL = _PAIRS + f"""
+SELECT CAST(event_ts AS DATE) AS event_date, category, count(*) AS purchases,
+       CAST(sum(price) AS DECIMAL(28,2)) AS revenue
+FROM pairs WHERE event_ts IS NOT NULL AND {_KIND} = 'finalizar_compra' GROUP BY 1, 2
+"""
+
+REPEAT_PURCHASE_RATE_SQL = _PAIRS + f"""
+SELECT category, count(*) AS buyers, count(*) FILTER (WHERE days >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE days >= 2) / count(*) AS repeat_rate
+FROM (SELECT category, user_id, count(DISTINCT CAST(event_ts AS DATE)) AS days FROM pairs
+      WHERE event_ts IS NOT NULL AND user_id IS NOT NULL AND {_KIND} = 'finalizar_compra' GROUP BY 1, 2)
+GROUP BY category
+"""
+
+APPROX_DISTINCT_USERS_DAILY_EXACT_SQL = _SILVER + """
+SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS events, count(DISTINCT user_id) AS approx_users
+FROM silver WHERE event_ts IS NOT NULL AND user_id IS NOT NULL GROUP BY 1
+"""

@@ -230,3 +230,122 @@ def rebuild(spark: SparkSession, root: str, event_paths: str | Sequence[str], pr
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# The same layers stated in DuckDB SQL over the input tables, used by the tests
+# as an independent statement of what each layer holds.
+
+BRONZE_EVENTS_SQL = r"""
+SELECT nullif(event_id, '') AS event_id, nullif(user_id, '') AS user_id, nullif(event_type, '') AS event_type,
+       nullif(event_ts, '') AS event_ts, nullif(payload, '') AS payload
+FROM raw_events
+"""
+
+BRONZE_PRODUCTS_SQL = r"""
+SELECT nullif(product_id, '') AS product_id, nullif(product_name, '') AS product_name,
+       nullif(category, '') AS category,
+       CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DECIMAL(18,2)) END AS price
+FROM product_catalog
+"""
+
+# Event time: ISO-8601 only, no offset meaning UTC; the result is a UTC timestamp without zone.
+EVENT_TIME_SQL = r"""
+CASE WHEN regexp_full_match({c}, '(\d{{4}}-\d{{2}}-\d{{2}})(?:[ T](\d{{2}}:\d{{2}})(:\d{{2}}(?:\.\d{{1,9}})?)?(Z|[+-]\d{{2}}:\d{{2}})?)?')
+THEN timezone('UTC', TRY_CAST(
+  regexp_extract({c}, '^(\d{{4}}-\d{{2}}-\d{{2}})', 1) || 'T'
+  || coalesce(nullif(regexp_extract({c}, '^\d{{4}}-\d{{2}}-\d{{2}}[ T](\d{{2}}:\d{{2}})', 1), ''), '00:00')
+  || coalesce(nullif(regexp_extract({c}, '^\d{{4}}-\d{{2}}-\d{{2}}[ T]\d{{2}}:\d{{2}}(:\d{{2}}(?:\.\d+)?)', 1), ''), ':00')
+  || coalesce(nullif(regexp_extract({c}, '(Z|[+-]\d{{2}}:\d{{2}})$', 1), ''), '+00:00')
+  AS TIMESTAMPTZ)) END
+"""
+
+REPAIRED_PAYLOAD_SQL = r"""
+CASE WHEN length(trim({c}, ' ')) >= 2 AND starts_with(trim({c}, ' '), '"') AND suffix(trim({c}, ' '), '"')
+     THEN replace(substr(trim({c}, ' '), 2, length(trim({c}, ' ')) - 2), '""', '"')
+     ELSE trim({c}, ' ') END
+"""
+
+
+def _json_text(key: str) -> str:
+    return (f"CASE WHEN json_type(p, '$.\"{key}\"') NOT IN ('NULL') "
+            f"THEN json_extract_string(p, '$.\"{key}\"') END")
+
+
+def _json_int(key: str) -> str:
+    return (f"CASE WHEN json_type(p, '$.\"{key}\"') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(p, '$.\"{key}\"') AS INTEGER) END")
+
+
+def _json_money(key: str) -> str:
+    return (f"CASE WHEN json_type(p, '$.\"{key}\"') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') "
+            f"THEN TRY_CAST(json_extract_string(p, '$.\"{key}\"') AS DECIMAL(18,2)) END")
+
+
+def _payload_select() -> str:
+    from pyspark.sql import types as T
+
+    from vitrine.schemas import PAYLOAD_FIELDS
+
+    parts = []
+    for key, name, dtype in PAYLOAD_FIELDS:
+        if isinstance(dtype, T.IntegerType):
+            parts.append(f"{_json_int(key)} AS {name}")
+        elif isinstance(dtype, T.DecimalType):
+            parts.append(f"{_json_money(key)} AS {name}")
+        else:
+            parts.append(f"{_json_text(key)} AS {name}")
+    return ",\n       ".join(parts)
+
+
+SILVER_EVENTS_SQL = (
+    "WITH b AS (" + BRONZE_EVENTS_SQL + "),\n"
+    "c AS (SELECT DISTINCT event_id, user_id, event_type, " + EVENT_TIME_SQL.format(c="event_ts") + " AS event_ts, "
+    + REPAIRED_PAYLOAD_SQL.format(c="payload") + " AS payload FROM b),\n"
+    "j AS (SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS p FROM c)\n"
+    "SELECT event_id, user_id, event_type, event_ts,\n       " + _payload_select() + "\nFROM j"
+)
+
+GOLD_EVENTS_SQL = (
+    "WITH s AS (" + SILVER_EVENTS_SQL + "), pr AS (" + BRONZE_PRODUCTS_SQL + ")\n"
+    "SELECT s.user_id, s.event_type, s.device, s.os, s.traffic_source, s.age, s.gender, s.monthly_income_k, s.region,\n"
+    "       s.click_seconds, s.support_chats, s.active_coupons, s.nps_score, s.days_since_last_visit,\n"
+    "       pr.category, pr.price\n"
+    "FROM s JOIN pr ON s.product_id = pr.product_id"
+)
+
+# Silver-product pairs keeping the event time (gold before its projection).
+PURCHASE_PAIRS_SQL = (
+    "WITH s AS (" + SILVER_EVENTS_SQL + "), pr AS (" + BRONZE_PRODUCTS_SQL + ")\n"
+    "SELECT s.*, pr.category, pr.price FROM s JOIN pr ON s.product_id = pr.product_id"
+)
+
+UNCONDITIONAL_QUOTE_REPAIR_SQL = r"""
+SELECT file_name, event_id,
+       replace(regexp_replace(trim(payload, ' '), '^"|"$', '', 'g'), '""', '"') AS repaired
+FROM raw_events
+"""
+
+PAYLOAD_QUARANTINE_SQL = (
+    "SELECT file_name, event_id, payload, CASE WHEN payload IS NULL OR trim(payload, ' ') = '' THEN 'missing' "
+    "ELSE 'malformed' END AS reason FROM (SELECT *, " + REPAIRED_PAYLOAD_SQL.format(c="payload") + " AS r FROM raw_events) "
+    "WHERE payload IS NULL OR trim(payload, ' ') = '' OR NOT (CASE WHEN json_valid(r) THEN json_type(r) = 'OBJECT' ELSE false END)"
+)
+
+EVENT_TS_QUARANTINE_SQL = (
+    "SELECT file_name, event_id, event_ts, CASE WHEN event_ts IS NULL OR event_ts = '' THEN 'missing' "
+    "ELSE 'unparseable' END AS reason FROM raw_events WHERE event_ts IS NULL OR event_ts = '' OR ("
+    + EVENT_TIME_SQL.format(c="event_ts") + ") IS NULL"
+)
+
+MEDALLION_REBUILD_SQL = (
+    "SELECT 'bronze' AS layer, 'events' AS table_name, count(*) AS row_count FROM raw_events UNION ALL "
+    "SELECT 'bronze', 'products', count(*) FROM product_catalog UNION ALL "
+    "SELECT 'silver', 'events', count(*) FROM (" + SILVER_EVENTS_SQL + ") UNION ALL "
+    "SELECT 'gold', 'events', count(*) FROM (" + GOLD_EVENTS_SQL + ")"
+)
+
+INCREMENTAL_BRONZE_INGEST_SQL = (
+    "SELECT nullif(event_id, '') AS event_id, nullif(user_id, '') AS user_id, nullif(event_type, '') AS event_type, "
+    "nullif(event_ts, '') AS event_ts, nullif(payload, '') AS payload, file_name FROM raw_events"
+)
