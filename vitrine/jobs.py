@@ -18,7 +18,7 @@ from vitrine.session import new_work_root
 from vitrine.sources.given import read_given
 from vitrine.sources.versioned import VersionedTable, create_layers
 
-FORECAST_MEASURES = ["temp_max_f", "temp_min_f", "precip_in", "humidity_pct"]
+FORECAST_MEASURES = profiles.FORECAST_MEASURES
 GOLD_MEASURES = ["age", "monthly_income_k", "click_seconds", "support_chats", "active_coupons", "nps_score",
                  "days_since_last_visit", "price"]
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.asof import asof_join
 from vitrine.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_in_rows
+from vitrine.plans.medallion import BRONZE_PRODUCTS_SQL, SILVER_EVENTS_SQL
 from vitrine.schemas import PRODUCT_COLUMNS
 from vitrine.sources.versioned import MERGE, VersionedTable, diff_schema
 
@@ -150,3 +151,64 @@ def price_at_event_time(events: DataFrame, changes: DataFrame) -> DataFrame:
     joined = asof_join(left, right, "product_id", "event_ts", "changed_at", "change_id", ["price"], match_col="_m")
     return joined.select("event_id", "product_id", "event_ts", F.col("_m.price").alias("price"),
                          F.col("_m.changed_at").alias("changed_at"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+ZERO_PRICE_ACCIDENT_SQL = (
+    "SELECT product_id, product_name, category, CAST(0 AS INTEGER) AS price FROM (" + BRONZE_PRODUCTS_SQL + ")"
+)
+
+READ_VERSION_SQL = BRONZE_PRODUCTS_SQL
+
+RESTORE_VERSION_SQL = BRONZE_PRODUCTS_SQL
+
+DIFF_VERSIONS_SQL = (
+    "WITH v0 AS (" + BRONZE_PRODUCTS_SQL + "),\n"
+    "v1 AS (SELECT product_id, product_name, category, CAST(0 AS DECIMAL(18,2)) AS price FROM v0)\n"
+    "SELECT 'only_in_0' AS side, * FROM (SELECT * FROM v0 EXCEPT ALL SELECT * FROM v1)\n"
+    "UNION ALL SELECT 'only_in_1', * FROM (SELECT * FROM v1 EXCEPT ALL SELECT * FROM v0)"
+)
+
+# Changes with the instant as a UTC timestamp without zone, copies of one change removed.
+_CHANGES = ("SELECT DISTINCT change_id, product_id, product_name, category, price, brand, "
+            "timezone('UTC', changed_at) AS changed_at FROM product_changes")
+
+MERGE_UPSERT_SQL = (
+    "WITH t AS (" + BRONZE_PRODUCTS_SQL + "), c AS (" + _CHANGES + "),\n"
+    "s AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, change_id DESC) = 1)\n"
+    "SELECT * FROM t WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM s)\n"
+    "UNION ALL SELECT product_id, product_name, category, price FROM s"
+)
+
+APPEND_EVOLVE_SCHEMA_SQL = (
+    "SELECT *, CAST(NULL AS VARCHAR) AS brand FROM (" + BRONZE_PRODUCTS_SQL + ")\n"
+    "UNION ALL SELECT product_id, product_name, category, price, brand FROM product_changes"
+)
+
+PRODUCT_CHANGE_HISTORY_SQL = (
+    "WITH c AS (" + _CHANGES + ")\n"
+    "SELECT change_id, product_id, product_name, category, price, brand, changed_at AS valid_from,\n"
+    "       lead(changed_at) OVER w AS valid_to, lead(changed_at) OVER w IS NULL AS is_current\n"
+    "FROM c WINDOW w AS (PARTITION BY product_id ORDER BY changed_at, change_id)"
+)
+
+PRICE_AT_EVENT_TIME_SQL = (
+    "WITH s AS (SELECT row_number() OVER () AS rid, event_id, product_id, event_ts FROM (" + SILVER_EVENTS_SQL + ")\n"
+    "           WHERE product_id IS NOT NULL AND event_ts IS NOT NULL), c AS (" + _CHANGES + ")\n"
+    "SELECT s.event_id, s.product_id, s.event_ts, c.price, c.changed_at\n"
+    "FROM s LEFT JOIN c ON c.product_id = s.product_id AND c.changed_at <= s.event_ts\n"
+    "QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY c.changed_at DESC NULLS LAST, c.change_id DESC) = 1"
+)
+
+TABLE_HISTORY_SQL = """
+SELECT * FROM (VALUES (CAST(0 AS BIGINT), 'CREATE OR REPLACE TABLE', CAST(NULL AS BIGINT)),
+                      (1, 'CREATE OR REPLACE TABLE', NULL),
+                      (2, 'RESTORE', 0)) AS t(version, operation, restored_version)
+"""
+
+DESCRIBE_TABLE_SQL = """
+SELECT * FROM (VALUES ('product_id', 'string'), ('product_name', 'string'), ('category', 'string'),
+                      ('price', 'int')) AS t(col_name, data_type)
+"""
+
+DIFF_SCHEMA_SQL = "SELECT 'price' AS col_name, 'decimal(18,2)' AS type_0, 'int' AS type_1"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import iso_weekday
 from vitrine.operators.quantiles import approx_quantiles, exact_quantiles
+from vitrine.plans.medallion import GOLD_EVENTS_SQL
 
 STAT_COLUMNS = ["column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
 
@@ -85,3 +86,38 @@ def calendar_average(df: DataFrame, date_col: str, value_col: str, unit: str = "
         .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col(value_col).cast("double")).alias(f"avg_{value_col}"))
         .orderBy(name)
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+def _profile_sql(source: str, columns: Sequence[str]) -> str:
+    parts = []
+    for c in columns:
+        x = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS stddev, "
+            f"min({x}) AS min, quantile_disc({x}, 0.25) AS p25, quantile_disc({x}, 0.5) AS p50, "
+            f"quantile_disc({x}, 0.75) AS p75, max({x}) AS max FROM {source}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FORECAST_MEASURES = ["temp_max_f", "temp_min_f", "precip_in", "humidity_pct"]
+
+SUMMARY_STATS_SQL = _profile_sql("daily_forecast", FORECAST_MEASURES)
+
+CALENDAR_AVERAGE_WEEKDAY_SQL = """
+SELECT CAST(isodow(forecast_date) AS INTEGER) AS weekday, count(*) AS rows, avg(temp_max_f) AS avg_temp_max_f
+FROM daily_forecast WHERE temp_max_f IS NOT NULL GROUP BY 1
+"""
+
+CALENDAR_AVERAGE_MONTH_SQL = """
+SELECT CAST(month(forecast_date) AS INTEGER) AS month, count(*) AS rows, avg(temp_max_f) AS avg_temp_max_f
+FROM daily_forecast WHERE temp_max_f IS NOT NULL GROUP BY 1
+"""
+
+PREVIEW_ORDERED_SQL = "SELECT * FROM daily_forecast ORDER BY city_code, forecast_date LIMIT 100"
+
+GOLD_MEASURES = ["age", "monthly_income_k", "click_seconds", "support_chats", "active_coupons", "nps_score",
+                 "days_since_last_visit", "price"]
+
+GOLD_PROFILE_SQL = "WITH gold AS (" + GOLD_EVENTS_SQL + ")\n" + _profile_sql("gold", GOLD_MEASURES)

@@ -9,6 +9,7 @@ from vitrine.functions.text import normalize_label, trim_spaces
 from vitrine.functions.timeparse import parse_event_time, parse_file_hour
 from vitrine.operators.dedup import record_key
 from vitrine.operators.joins import join_dimension
+from vitrine.plans.medallion import BRONZE_PRODUCTS_SQL, EVENT_TIME_SQL, REPAIRED_PAYLOAD_SQL, SILVER_EVENTS_SQL
 from vitrine.schemas import EVENT_COLUMNS
 
 
@@ -126,3 +127,62 @@ def category_variants(catalog_text: DataFrame) -> DataFrame:
     rows = catalog_text.where(F.col("category").isNotNull())
     return rows.groupBy(normalize_label("category").alias("normalized_category")).agg(
         F.countDistinct("category").alias("variants"), F.count(F.lit(1)).alias("rows"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+_BAD_TS = "(event_ts IS NULL OR event_ts = '' OR (" + EVENT_TIME_SQL.format(c="event_ts") + ") IS NULL)"
+_REPAIRED = REPAIRED_PAYLOAD_SQL.format(c="payload")
+_BAD_PAYLOAD = ("(payload IS NULL OR trim(payload, ' ') = '' OR NOT (CASE WHEN json_valid(" + _REPAIRED
+                + ") THEN json_type(" + _REPAIRED + ") = 'OBJECT' ELSE false END))")
+
+FILE_QUALITY_REPORT_SQL = (
+    "SELECT file_name, count(*) AS rows, "
+    "count(*) - count(DISTINCT {'a': event_id, 'b': user_id, 'c': event_type, 'd': event_ts, 'e': payload}) "
+    "AS repeated_rows, count(*) FILTER (WHERE " + _BAD_TS + ") AS bad_ts, count(*) FILTER (WHERE " + _BAD_PAYLOAD
+    + ") AS bad_payload, count(DISTINCT user_id) AS distinct_users FROM raw_events GROUP BY file_name"
+)
+
+PRODUCT_CATALOG_ISSUES_SQL = r"""
+WITH r AS (
+  SELECT product_id,
+         CASE WHEN regexp_full_match(nullif(price, ''), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(price AS DECIMAL(18,2)) END IS NULL AS bad_price,
+         category IS NULL OR trim(category, ' ') = '' AS no_category
+  FROM product_catalog),
+p AS (SELECT product_id, count(*) AS rows, bool_or(bad_price) AS bad_price, bool_or(no_category) AS no_category
+      FROM r GROUP BY product_id)
+SELECT product_id, 'duplicate_id' AS issue, rows FROM p WHERE rows > 1
+UNION ALL SELECT product_id, 'bad_price', rows FROM p WHERE bad_price
+UNION ALL SELECT product_id, 'no_category', rows FROM p WHERE no_category
+"""
+
+GOLD_JOIN_LOSSES_SQL = (
+    "WITH s AS (" + SILVER_EVENTS_SQL + "), pr AS (" + BRONZE_PRODUCTS_SQL + "),\n"
+    "m AS (SELECT product_id, count(*) AS m FROM pr WHERE product_id IS NOT NULL GROUP BY product_id),\n"
+    "j AS (SELECT s.product_id, m.m FROM s LEFT JOIN m ON s.product_id = m.product_id)\n"
+    "SELECT 'no_product' AS reason, count(*) FILTER (WHERE product_id IS NULL) AS rows FROM j\n"
+    "UNION ALL SELECT 'unknown_product', count(*) FILTER (WHERE product_id IS NOT NULL AND m IS NULL) FROM j\n"
+    "UNION ALL SELECT 'extra_rows', CAST(coalesce(sum(m - 1), 0) AS BIGINT) FROM j"
+)
+
+CONFLICTING_DUPLICATES_SQL = (
+    "WITH s AS (" + SILVER_EVENTS_SQL + "),\n"
+    "v AS (SELECT event_id, count(*) AS versions FROM s WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)\n"
+    "SELECT v.event_id, v.versions, (SELECT count(DISTINCT file_name) FROM raw_events r WHERE r.event_id = v.event_id)"
+    " AS files FROM v"
+)
+
+LATE_EVENT_REPORT_SQL = (
+    "WITH r AS (SELECT file_name, "
+    r"CAST(strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2}/events_\d{2})\.csv$', 1), '%Y-%m-%d/events_%H')"
+    " AS TIMESTAMP) AS file_hour, " + EVENT_TIME_SQL.format(c="event_ts") + " AS ts FROM raw_events)\n"
+    "SELECT file_name, file_hour, count(*) AS rows, count(*) FILTER (WHERE ts < file_hour) AS late_rows,\n"
+    "max((epoch_us(file_hour) - epoch_us(ts)) / 3.6e9) FILTER (WHERE ts < file_hour) AS max_late_hours\n"
+    "FROM r GROUP BY file_name, file_hour"
+)
+
+CATEGORY_VARIANTS_SQL = """
+SELECT lower(nfc_normalize(trim(category, ' '))) AS normalized_category, count(DISTINCT category) AS variants,
+       count(*) AS rows
+FROM product_catalog WHERE category IS NOT NULL GROUP BY 1
+"""
