@@ -32,19 +32,29 @@ def is_iso_timestamp(c: Column | str) -> Column:
 def parse_event_time(c: Column | str) -> Column:
     """ISO-8601 text to a UTC timestamp; null for anything else.
 
-    The text is rewritten to a canonical form that always carries its zone
-    (`Z` when none was given), so the cast never depends on the session's
-    time zone.
+    One regular expression checks the shape; the text is then completed to
+    a form that always carries its zone (`Z` when none was given) and cast,
+    so the result never depends on the session's time zone. Common spellings
+    take only cheap string checks; the rare ones (no seconds, date only) are
+    rebuilt from the pattern's groups.
     """
     c = F.col(c) if isinstance(c, str) else c
     p = ISO_TIMESTAMP_PATTERN
-    canonical = F.concat(
+    n = F.length(c)
+    has_zone = c.endswith("Z") | (F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":"))
+    has_seconds = (n >= 19) & (F.substring(c, 17, 1) == ":")
+    rebuilt = F.concat(
         _group(c, p, 1),
         F.lit("T"),
         F.coalesce(_group(c, p, 2), F.lit("00:00")),
         F.coalesce(_group(c, p, 3), F.lit(":00")),
         F.coalesce(_group(c, p, 4), F.lit("Z")),
     )
+    canonical = (
+        F.when(has_seconds & has_zone, c)
+        .when(has_seconds, F.concat(c, F.lit("Z")))
+        .otherwise(rebuilt)
+    )
     return F.when(c.rlike(p), canonical.try_cast("timestamp"))
 
 

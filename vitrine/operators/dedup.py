@@ -2,7 +2,7 @@
 
 Rows are equal when every listed field is equal (nulls equal). Instead of
 shuffling the full text of each record (payloads run to several KB), rows are
-keyed by a SHA-256 digest of the fields and only the digest is hashed and
+keyed by a 128-bit hash of the fields and only the key is hashed and
 compared; the remaining columns depend on it and ride along.
 """
 
@@ -12,30 +12,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def record_key(df: DataFrame, cols: Sequence[str]) -> Column:
-    """SHA-256 of the named fields; equal fields give equal keys, nulls included.
+    """A 128-bit key of the named fields: equal fields give equal keys, nulls included.
 
-    Timestamps enter as microseconds so that no text format can round them.
+    Two 64-bit xxHash values with different seeds, over each field and a flag
+    telling whether it is null (so a null never hashes like a missing
+    field). xxHash runs inside generated code and costs a fraction of a
+    cryptographic digest; with 128 bits, an accidental collision among 10^11
+    records has a probability near 10^-17.
     """
     types = dict(df.dtypes)
     parts = []
     for c in cols:
-        if types[c] in ("timestamp", "timestamp_ntz"):
-            parts.append(F.unix_micros(F.col(c).cast("timestamp")).alias(c))
-        else:
-            parts.append(F.col(c).alias(c))
-    # to_json writes each present field with its name, so values cannot run into each other.
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
+        v = F.unix_micros(F.col(c).cast("timestamp")) if types[c] in ("timestamp", "timestamp_ntz") else F.col(c)
+        parts.extend([F.col(c).isNull(), v])
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
 
 
 def distinct_records(df: DataFrame, cols: Sequence[str], key_col: str = "_record_key") -> DataFrame:
     """Keep one row per distinct combination of `cols`, shuffling only a digest of them."""
     keyed = df.withColumn(key_col, record_key(df, cols))
     return keyed.dropDuplicates([key_col]).drop(key_col)
-
-
-def is_text(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, T.StringType)

@@ -64,14 +64,26 @@ def silver_with_keys(bronze: DataFrame, conditional_repair: bool = True) -> Data
         parse_event_time("event_ts").alias("event_ts"),
         repair("payload").alias("_payload"),
     )
-    keyed = cleaned.withColumn(RECORD_KEY, record_key(cleaned, ["event_id", "user_id", "event_type", "event_ts", "_payload"]))
+    keyed = cleaned.withColumn(
+        RECORD_KEY, record_key(cleaned, ["event_id", "user_id", "event_type", "event_ts", "_payload"]))
     parsed = keyed.withColumn("_p", parse_payload("_payload"))
     return parsed.select(*SILVER_COLUMNS[:4], *payload_columns("_p"), RECORD_KEY)
 
 
+def distinct_by_key(keyed: DataFrame) -> DataFrame:
+    """One row per record key.
+
+    Every column is determined by the key, so a plain distinct over all of
+    them keeps the same rows; unlike dropDuplicates on the key alone (which
+    becomes first() over text and a sort-based aggregate), it plans as a
+    hash aggregate with a map-side partial step.
+    """
+    return keyed.distinct()
+
+
 def silver_events(bronze: DataFrame, conditional_repair: bool = True) -> DataFrame:
     """Silver events (M3): one row per distinct record, 17 typed columns."""
-    return silver_with_keys(bronze, conditional_repair).dropDuplicates([RECORD_KEY]).select(*SILVER_COLUMNS)
+    return distinct_by_key(silver_with_keys(bronze, conditional_repair)).select(*SILVER_COLUMNS)
 
 
 # --------------------------------------------------------------------------- gold
@@ -138,7 +150,7 @@ def record_keys(bronze: DataFrame) -> DataFrame:
         repair_payload("payload").alias("_payload"),
     )
     key = record_key(cleaned, ["event_id", "user_id", "event_type", "event_ts", "_payload"])
-    return cleaned.select(key.alias(RECORD_KEY), key_date("event_ts").alias("event_date")).dropDuplicates([RECORD_KEY])
+    return cleaned.select(key.alias(RECORD_KEY), key_date("event_ts").alias("event_date")).distinct()
 
 
 def store_silver(spark: SparkSession, root: str, bronze: DataFrame, params: dict | None = None) -> DataFrame:
@@ -170,8 +182,7 @@ def append_new_silver(spark: SparkSession, root: str, bronze_increment: DataFram
         params["increment"] = idempotency_key
         if idempotency_key in t["silver.event_keys"].last_params("increment"):
             return None
-    candidates = silver_with_keys(bronze_increment).dropDuplicates([RECORD_KEY]).withColumn(
-        "event_date", key_date("event_ts"))
+    candidates = distinct_by_key(silver_with_keys(bronze_increment)).withColumn("event_date", key_date("event_ts"))
     if t["silver.event_keys"].exists():
         known = t["silver.event_keys"].read().select(RECORD_KEY, "event_date", F.lit(True).alias("_known"))
         # Left outer join + null filter (not an anti join) so dynamic partition pruning can skip key

@@ -130,7 +130,7 @@ def change_validity(changes: DataFrame) -> DataFrame:
     Copies of one change (same `change_id`) count once; the last change per
     product is current and open-ended.
     """
-    distinct = changes.dropDuplicates(["change_id"])
+    distinct = changes.distinct()  # rows equal in change_id are copies of one change
     w = Window.partitionBy("product_id").orderBy("changed_at", "change_id")
     nxt = F.lead("changed_at").over(w)
     return distinct.select(
@@ -147,7 +147,7 @@ def price_at_event_time(events: DataFrame, changes: DataFrame) -> DataFrame:
     """
     left = events.where(F.col("product_id").isNotNull() & F.col("event_ts").isNotNull()).select(
         "event_id", "product_id", "event_ts")
-    right = changes.dropDuplicates(["change_id"]).select("product_id", "changed_at", "change_id", "price")
+    right = changes.select("product_id", "changed_at", "change_id", "price").distinct()
     joined = asof_join(left, right, "product_id", "event_ts", "changed_at", "change_id", ["price"], match_col="_m")
     return joined.select("event_id", "product_id", "event_ts", F.col("_m.price").alias("price"),
                          F.col("_m.changed_at").alias("changed_at"))

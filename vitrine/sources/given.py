@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_given(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table `name` from `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_given(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table `name` from `<folder>/<name>.parquet`.
+
+    With `spread`, a table that arrives in fewer input splits than the
+    session has task slots (a small file with one row group) is spread
+    round-robin over the slots, so that CPU-heavy parsing downstream runs in
+    parallel. A large table already has more splits than slots and is read
+    as it is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
