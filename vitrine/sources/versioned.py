@@ -71,10 +71,21 @@ class VersionedTable:
         self.name = name
         self.path = f"{root.rstrip('/')}/{layer}/{name}"
         self.history_path = f"{self.path}/_history"
+        # History as last read or written by this object; valid because a table has one writer.
+        self._cached: list | None = None
 
     # ------------------------------------------------------------------ history
     def _entries(self) -> list:
         """History rows in version order; metadata only, one row per write."""
+        if self._cached is None:
+            self._cached = self._read_entries()
+        return self._cached
+
+    def refresh(self) -> None:
+        """Forget the cached history, to see writes made through another handle."""
+        self._cached = None
+
+    def _read_entries(self) -> list:
         try:
             rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).collect()
         except Exception as exc:  # no history folder yet
@@ -135,6 +146,7 @@ class VersionedTable:
             schema.json(),
         )
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
+        self._cached = None
         self.publish()
         return version
 
@@ -232,7 +244,7 @@ def check_append_schema(table: T.StructType, incoming: T.StructType, evolve: boo
     new_fields = []
     for f in incoming.fields:
         if f.name in existing:
-            if existing[f.name].dataType != f.dataType:
+            if existing[f.name].dataType.simpleString() != f.dataType.simpleString():
                 raise TypeError(
                     f"column {f.name}: table type {existing[f.name].dataType.simpleString()}, "
                     f"incoming {f.dataType.simpleString()}; replace the table to change a type"
