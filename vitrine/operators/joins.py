@@ -17,8 +17,13 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows.
+
+    Runs as an incremental take of column-less rows: Spark scans one
+    partition, then more only while fewer than `max_rows + 1` rows have been
+    seen, so a large table is not read in full to learn that it is large.
+    """
+    return df.select().offset(max_rows).isEmpty()
 
 
 def join_dimension(

@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, percents: Sequence[int], prefix: str = "p"
+    df: DataFrame, group_cols: Sequence[str], value_col: str, percents: Sequence[int], prefix: str = "p",
+    weight_col: str | None = None,
 ) -> DataFrame:
-    """Per group: `n` (non-null values) and `<prefix><pct>` for each whole percent in `percents`."""
+    """Per group: `n` (non-null values) and `<prefix><pct>` for each whole percent in `percents`.
+
+    With `weight_col`, each input row stands for that many values (rows
+    already counted per value).
+    """
     group_cols = list(group_cols)
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.sum(weight).alias("_c"))
     w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     ordered = w.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_c").over(ordered)).withColumn("_n", F.sum("_c").over(w))

@@ -87,7 +87,8 @@ def hourly_traffic_by_source(silver: DataFrame) -> DataFrame:
 def device_os_mix(silver: DataFrame) -> DataFrame:
     """Share of events per device and operating system pair."""
     agg = silver.groupBy("device", "os").agg(F.count(F.lit(1)).alias("events"))
-    total = silver.select(F.count(F.lit(1))).scalar()
+    # The total is a scalar subquery over the same aggregate; Spark reuses its shuffle, so silver is read once.
+    total = agg.select(F.sum("events")).scalar()
     return agg.select("device", "os", "events", (F.col("events") / total).alias("share"))
 
 
@@ -327,8 +328,8 @@ def approx_top_products(silver: DataFrame, support: float = 0.01) -> DataFrame:
     within any error bound asked of an estimate.
     """
     views = silver.where(F.col("product_id").isNotNull() & _is(VIEW))
-    total = views.select(F.count(F.lit(1))).scalar()
     counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_views"))
+    total = counts.select(F.sum("approx_views")).scalar()
     return counts.where(F.col("approx_views") >= F.lit(support) * total)
 
 

@@ -29,32 +29,48 @@ def _long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def summary_stats(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One typed row per column: count, mean, sample stddev, min, quartiles and max, as doubles.
 
-    Quartiles are exact by default, approximate (rank error about n / accuracy) on request.
+    Exact (default): the input is read once into counts per (column, value);
+    quartiles are running sums over those counts and the moments are
+    computed from them too (mean first, then squared deviations), so memory
+    and shuffle grow with distinct values, not rows. Approximate: one
+    aggregation per column with Spark's quantile sketch (rank error about
+    n / accuracy), for columns with very many distinct values.
     """
     long = _long_form(df, columns)
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
     if exact:
-        q = exact_quantiles(long, ["column_name"], "value", [25, 50, 75]).drop("n")
+        stats = _exact_stats(long)
     else:
-        q = approx_quantiles(long, ["column_name"], "value", [25, 50, 75], prefix="p", accuracy=accuracy).drop("n")
+        stats = long.groupBy("column_name").agg(
+            F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min"),
+            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+            F.max("value").alias("max"),
+        ).select("column_name", "count", "mean", "stddev", "min", F.col("_q")[0].alias("p25"),
+                 F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     # Columns with no non-null value still get a row, with null statistics.
-    out = names.join(moments, "column_name", "left").join(q, "column_name", "left")
+    out = names.join(stats, "column_name", "left")
     return out.select(
         "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).alias("count"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean",
         F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
         "min", "p25", "p50", "p75", "max",
     )
 
 
+def _exact_stats(long: DataFrame) -> DataFrame:
+    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+    q = exact_quantiles(counts, ["column_name"], "value", [25, 50, 75],
+                        weight_col="_c").drop("n")
+    sums = counts.groupBy("column_name").agg(
+        F.sum("_c").alias("count"), (F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    dev = counts.join(sums.select("column_name", "mean"), "column_name").groupBy("column_name").agg(
+        F.sqrt(F.sum(F.col("_c") * (F.col("value") - F.col("mean")) ** 2) / (F.sum("_c") - 1)).alias("stddev"))
+    return sums.join(dev, "column_name").join(q, "column_name")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the numeric columns, in order."""
     numeric = ("tinyint", "smallint", "int", "bigint", "float", "double")
