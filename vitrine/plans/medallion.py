@@ -218,16 +218,17 @@ def refresh_gold(spark: SparkSession, root: str, bronze_increment: DataFrame, pr
 
 
 def rebuild(spark: SparkSession, root: str, event_paths: str | Sequence[str], product_paths: str | Sequence[str],
-            landing_root: str | None = None) -> DataFrame:
+            recursive: bool = False) -> DataFrame:
     """Rebuild bronze events, bronze products, silver and gold in order (M5).
 
     Each layer is stored as a new version and the next layer reads the stored
     table, so a failure leaves earlier layers' current versions readable.
-    Returns one row per stored table with its row count.
+    `event_paths` are export files or globs, or with `recursive` a landing
+    folder. Returns one row per stored table with its row count.
     """
     create_layers(spark, LAYERS)
     t = tables(spark, root)
-    t["bronze.events"].replace(read_event_exports(spark, event_paths), {"source": "event exports"})
+    t["bronze.events"].replace(read_event_exports(spark, event_paths, recursive=recursive), {"source": "event exports"})
     t["bronze.products"].replace(read_product_csv(spark, product_paths), {"source": "product csv"})
     store_silver(spark, root, t["bronze.events"].read(), {"source": "bronze.events"})
     t["gold.events"].replace(gold_events(t["silver.events"].read(), t["bronze.products"].read()),

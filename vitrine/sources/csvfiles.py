@@ -31,15 +31,19 @@ def read_delimited_text(
     check_header: bool = True,
     multiline: bool = True,
     with_file_path: bool = False,
+    recursive: bool = False,
+    file_pattern: str | None = None,
 ) -> DataFrame:
     """Read delimited files as text columns (S4).
 
     `header` is the column list the files declare; `names` renames them.
     Empty fields come back null. With `check_header`, a file whose header
     differs from `header` fails the read. `multiline` lets quoted values hold
-    line breaks (each file is then read by one task, which suits hourly
-    export files). `with_file_path` adds `_file_path`, the full path of the
-    file each row came from.
+    line breaks (each file is then read whole, which suits hourly export
+    files). `with_file_path` adds `_file_path`, the full path of the file
+    each row came from. `recursive` reads every file under the given folder
+    (optionally only names matching `file_pattern`), which lists a deep
+    folder tree far faster than a glob over it.
     """
     reader = (
         spark.read.schema(_text_schema(header))
@@ -52,8 +56,13 @@ def read_delimited_text(
         .option("enforceSchema", not check_header)
         .option("multiLine", multiline)
     )
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    cols = [F.col(h).alias(n) for h, n in zip(header, names or header)]
+    # A quoted empty field ("") reads as empty text; like an empty field it means null.
+    cols = [F.when(F.col(h) != "", F.col(h)).alias(n) for h, n in zip(header, names or header)]
     if with_file_path:
         cols.append(F.col("_metadata.file_path").alias("_file_path"))
     return df.select(*cols)
@@ -99,15 +108,18 @@ def read_csv_typed(
 
 
 def read_event_exports(
-    spark: SparkSession, paths: str | Sequence[str], landing_root: str | None = None
+    spark: SparkSession, paths: str | Sequence[str], landing_root: str | None = None, recursive: bool = False
 ) -> DataFrame:
     """Read the tracker's `;`-separated event exports as five text columns.
 
-    With `landing_root`, a `file_name` column holds each file's path relative
-    to that root (for example `tracker-00/2024-01-01/events_00.csv`).
+    `paths` are files, globs, or (with `recursive`) a landing folder whose
+    `.csv` files are all read. With `landing_root`, a `file_name` column
+    holds each file's path relative to that root (for example
+    `tracker-00/2024-01-01/events_00.csv`).
     """
     df = read_delimited_text(
-        spark, paths, EVENT_FILE_HEADER, EVENT_COLUMNS, sep=";", with_file_path=landing_root is not None
+        spark, paths, EVENT_FILE_HEADER, EVENT_COLUMNS, sep=";", with_file_path=landing_root is not None,
+        recursive=recursive, file_pattern="*.csv" if recursive else None,
     )
     if landing_root is None:
         return df
@@ -143,17 +155,18 @@ def stream_event_exports(spark: SparkSession, path: str, landing_root: str, max_
                          ) -> DataFrame:
     """The tracker's export files as a stream: five text columns plus `file_name`.
 
-    New files under `path` (a folder or glob) are picked up as they arrive;
-    the stream's checkpoint records which files were read, so each file is
-    read once across restarts.
+    New `.csv` files anywhere under the folder `path` are picked up as they
+    arrive; the stream's checkpoint records which files were read, so each
+    file is read once across restarts.
     """
     reader = (
         spark.readStream.schema(_text_schema(EVENT_FILE_HEADER))
         .option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
         .option("encoding", "UTF-8").option("enforceSchema", False).option("multiLine", True)
+        .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(path)
-    cols = [F.col(h).alias(n) for h, n in zip(EVENT_FILE_HEADER, EVENT_COLUMNS)]
+    cols = [F.when(F.col(h) != "", F.col(h)).alias(n) for h, n in zip(EVENT_FILE_HEADER, EVENT_COLUMNS)]
     return df.select(*cols, relative_file_name(F.col("_metadata.file_path"), landing_root).alias("file_name"))
