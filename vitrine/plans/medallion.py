@@ -135,35 +135,30 @@ def tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
         "bronze.events": VersionedTable(spark, root, "bronze", "events"),
         "bronze.products": VersionedTable(spark, root, "bronze", "products"),
         "silver.events": VersionedTable(spark, root, "silver", "events"),
-        "silver.event_keys": VersionedTable(spark, root, "silver", "event_keys"),
         "gold.events": VersionedTable(spark, root, "gold", "events"),
         "quarantine.payload": VersionedTable(spark, root, "quarantine", "payload"),
         "quarantine.event_ts": VersionedTable(spark, root, "quarantine", "event_ts"),
     }
 
 
-def record_keys(bronze: DataFrame) -> DataFrame:
-    """Distinct record keys of bronze with their event date; no JSON is parsed."""
-    cleaned = bronze.select(
-        "event_id", "user_id", "event_type",
-        parse_event_time("event_ts").alias("event_ts"),
-        repair_payload("payload").alias("_payload"),
-    )
-    key = record_key(cleaned, ["event_id", "user_id", "event_type", "event_ts", "_payload"])
-    return cleaned.select(key.alias(RECORD_KEY), key_date("event_ts").alias("event_date")).distinct()
+KEY_COLUMNS = [RECORD_KEY, "event_date"]
+
+
+def silver_with_key_columns(bronze: DataFrame) -> DataFrame:
+    """Distinct silver rows plus their record key and the key's event date."""
+    return distinct_by_key(silver_with_keys(bronze)).withColumn("event_date", key_date("event_ts"))
 
 
 def store_silver(spark: SparkSession, root: str, bronze: DataFrame, params: dict | None = None) -> DataFrame:
-    """Write silver events and their record keys as new versions; return stored silver.
+    """Write silver events as a new version and return the stored table.
 
-    The key table (record key and event date) is what later increments
-    check against, since silver no longer holds the repaired payload text.
-    Keys are a second, light pass over bronze: only 32-byte digests cross
-    the shuffle and no JSON is parsed.
+    Each row's record key and event date are stored with it as hidden
+    columns: later increments check new records against them (silver no
+    longer holds the repaired payload text), and one pass over bronze writes
+    both.
     """
     t = tables(spark, root)
-    t["silver.events"].replace(silver_events(bronze), params)
-    t["silver.event_keys"].replace(record_keys(bronze), params)
+    t["silver.events"].replace(silver_with_key_columns(bronze), params, hidden=KEY_COLUMNS)
     return t["silver.events"].read()
 
 
@@ -172,39 +167,29 @@ def append_new_silver(spark: SparkSession, root: str, bronze_increment: DataFram
     """Add to silver only the increment's records not already there; return the rows added.
 
     Repeats inside the increment collapse, and records already stored are
-    found by their key among the keys of the same event dates. When
+    found by their key among the stored keys of the same event dates. When
     `idempotency_key` names a value already recorded (a replayed stream
     batch) nothing is written and None is returned.
     """
-    t = tables(spark, root)
+    silver = tables(spark, root)["silver.events"]
     params = dict(params or {})
     if idempotency_key is not None:
         params["increment"] = idempotency_key
-        if idempotency_key in t["silver.event_keys"].last_params("increment"):
+        if idempotency_key in silver.last_params("increment"):
             return None
-    candidates = distinct_by_key(silver_with_keys(bronze_increment)).withColumn("event_date", key_date("event_ts"))
-    if t["silver.event_keys"].exists():
-        known = t["silver.event_keys"].read().select(RECORD_KEY, "event_date", F.lit(True).alias("_known"))
-        # Left outer join + null filter (not an anti join) so dynamic partition pruning can skip key
-        # partitions of dates the increment does not touch.
+    candidates = silver_with_key_columns(bronze_increment)
+    if silver.exists():
+        known = silver.read(hidden=True).select(*KEY_COLUMNS, F.lit(True).alias("_known"))
+        # Left outer join + null filter (not an anti join) so dynamic partition pruning can skip
+        # partitions of dates the increment does not touch when keys are date-partitioned.
         candidates = (
-            candidates.join(known, [RECORD_KEY, "event_date"], "left")
+            candidates.join(known, KEY_COLUMNS, "left")
             .where(F.col("_known").isNull()).drop("_known")
         )
-    stage = VersionedTable(spark, root, "_staging", "silver_increment")
-    stage.replace(candidates, params)
-    new_rows = stage.read()
-    if idempotency_key is None or idempotency_key not in t["silver.events"].last_params("increment"):
-        if t["silver.events"].exists():
-            t["silver.events"].append(new_rows.select(*SILVER_COLUMNS), params=params)
-        else:
-            t["silver.events"].replace(new_rows.select(*SILVER_COLUMNS), params)
-    # Keys are written last: a replay after a failure in between recomputes the same increment.
-    if t["silver.event_keys"].exists():
-        t["silver.event_keys"].append(new_rows.select(RECORD_KEY, "event_date"), params=params)
+        silver.append(candidates, params=params)
     else:
-        t["silver.event_keys"].replace(new_rows.select(RECORD_KEY, "event_date"), params)
-    return new_rows.select(*SILVER_COLUMNS)
+        silver.replace(candidates, params, hidden=KEY_COLUMNS)
+    return silver.read(batches=[silver.last_batch])
 
 
 def refresh_gold(spark: SparkSession, root: str, bronze_increment: DataFrame, products: DataFrame,

@@ -11,6 +11,10 @@ never rewrite old data), and a restore points back at an older version's
 batches. Each history row names the generation, the batches and the schema
 of its version, so any version can be read back exactly, types included.
 
+A table may also keep *hidden* columns: stored in its files but not part of
+its schema (for example a record key that incremental loads check against).
+Readers see only the schema's columns unless they ask for the hidden ones.
+
 Writes store data first and append the history row last; a failed data write
 is therefore never visible. Limits: one writer per table, no transaction
 spanning tables, and an upsert rewrites the table.
@@ -42,6 +46,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("generation", T.StringType(), False),
         T.StructField("batches", T.ArrayType(T.StringType()), False),
         T.StructField("schema_json", T.StringType(), False),
+        T.StructField("hidden_json", T.StringType(), True),
     ]
 )
 
@@ -73,6 +78,7 @@ class VersionedTable:
         self.history_path = f"{self.path}/_history"
         # History as last read or written by this object; valid because a table has one writer.
         self._cached: list | None = None
+        self.last_batch: str | None = None
 
     # ------------------------------------------------------------------ history
     def _entries(self) -> list:
@@ -131,7 +137,8 @@ class VersionedTable:
         raise VersionError(f"table {self.layer}.{self.name} has no version {version}")
 
     def _append_history(self, operation: str, generation: str, batches: Sequence[str], schema: T.StructType,
-                        params: dict | None = None, restored_version: int | None = None) -> int:
+                        params: dict | None = None, restored_version: int | None = None,
+                        hidden: T.StructType | None = None) -> int:
         entries = self._entries()
         version = entries[-1].version + 1 if entries else 0
         row = (
@@ -144,6 +151,7 @@ class VersionedTable:
             generation,
             list(batches),
             schema.json(),
+            hidden.json() if hidden is not None and hidden.fields else None,
         )
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
         self._cached = None
@@ -154,16 +162,28 @@ class VersionedTable:
     def schema(self, version: int | None = None) -> T.StructType:
         return T.StructType.fromJson(_json_loads(self._entry(version).schema_json))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Rows of a version (the current one by default) with that version's own schema (S2, D2)."""
+    def hidden_schema(self, version: int | None = None) -> T.StructType:
+        e = self._entry(version)
+        return T.StructType.fromJson(_json_loads(e.hidden_json)) if e.hidden_json else T.StructType([])
+
+    def read(self, version: int | None = None, hidden: bool = False, batches: Sequence[str] | None = None
+             ) -> DataFrame:
+        """Rows of a version (the current one by default) with that version's own schema (S2, D2).
+
+        `hidden` adds the hidden columns; `batches` restricts the read to
+        some of the version's batches (such as the one just appended).
+        """
         e = self._entry(version)
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
+        if hidden:
+            schema = T.StructType(schema.fields + self.hidden_schema(version).fields)
         gen_path = f"{self.path}/g={e.generation}"
-        if not e.batches:
+        chosen = list(e.batches) if batches is None else [b for b in e.batches if b in set(batches)]
+        if not chosen:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("_batch", T.StringType(), True)])
         df = self.spark.read.schema(full).option("basePath", gen_path).parquet(
-            *[f"{gen_path}/_batch={b}" for b in e.batches]
+            *[f"{gen_path}/_batch={b}" for b in chosen]
         )
         return df.drop("_batch")
 
@@ -176,36 +196,50 @@ class VersionedTable:
     def _write_batch(self, df: DataFrame, generation: str) -> str:
         batch = uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.path}/g={generation}/_batch={batch}")
+        self.last_batch = batch
         return batch
 
-    def replace(self, df: DataFrame, params: dict | None = None, operation: str = CREATE_OR_REPLACE) -> int:
-        """Store `df` as the whole new content, in a new generation; the schema may change (S5, S6)."""
+    def replace(self, df: DataFrame, params: dict | None = None, operation: str = CREATE_OR_REPLACE,
+                hidden: Sequence[str] = ()) -> int:
+        """Store `df` as the whole new content, in a new generation; the schema may change (S5, S6).
+
+        Columns named in `hidden` are stored but kept out of the schema.
+        """
         generation = uuid.uuid4().hex
         batch = self._write_batch(df, generation)
-        return self._append_history(operation, generation, [batch], df.schema, params)
+        visible = T.StructType([f for f in df.schema.fields if f.name not in set(hidden)])
+        hidden_schema = T.StructType([f for f in df.schema.fields if f.name in set(hidden)])
+        return self._append_history(operation, generation, [batch], visible, params, hidden=hidden_schema)
 
     def append(self, df: DataFrame, evolve: bool = False, params: dict | None = None,
                operation: str = APPEND) -> int:
         """Add rows; new columns need `evolve=True` and old rows read them as null (D4).
 
-        A column whose type differs from the table's is an error; nothing is widened.
+        A column whose type differs from the table's is an error; nothing is
+        widened. Hidden columns of the table may be supplied too.
         """
         if not self.exists():
             return self.replace(df, params, operation)
         current = self._entry(None)
         schema = T.StructType.fromJson(_json_loads(current.schema_json))
-        merged = check_append_schema(schema, df.schema, evolve)
+        hidden = self.hidden_schema()
+        hidden_names = {f.name for f in hidden.fields}
+        visible_in = T.StructType([f for f in df.schema.fields if f.name not in hidden_names])
+        merged = check_append_schema(schema, visible_in, evolve)
+        check_append_schema(hidden, T.StructType([f for f in df.schema.fields if f.name in hidden_names]), False)
         aligned = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                              for f in merged.fields])
+                              for f in list(merged.fields) + list(hidden.fields)])
         batch = self._write_batch(aligned, current.generation)
-        return self._append_history(operation, current.generation, list(current.batches) + [batch], merged, params)
+        return self._append_history(operation, current.generation, list(current.batches) + [batch], merged, params,
+                                    hidden=hidden)
 
     def restore(self, version: int) -> int:
         """Make an earlier version current again as a new version; copies and deletes nothing (T3)."""
         e = self._entry(version)  # raises for an unknown version before anything is written
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
         return self._append_history(RESTORE, e.generation, list(e.batches), schema,
-                                    {"version": version}, restored_version=version)
+                                    {"version": version}, restored_version=version,
+                                    hidden=self.hidden_schema(version))
 
     def last_params(self, key: str) -> set[str]:
         """Values of one operation parameter over all versions (used for idempotent writers)."""

@@ -23,8 +23,8 @@ def start_silver_stream(spark: SparkSession, source: str, landing_root: str, roo
     """Append each micro-batch's new records to silver.events.
 
     Repeats are removed across the whole stream: a batch's records are
-    checked against the record keys of everything stored before (the
-    `silver.event_keys` table), not against a time-limited state. A batch
+    checked against the record keys stored with everything before (hidden
+    columns of silver.events), not against a time-limited state. A batch
     replayed after a stop finds its id in history and writes nothing.
     """
     events = stream_event_exports(spark, source, landing_root, max_files_per_trigger)
