@@ -137,3 +137,26 @@ def test_partial_aggregates_combine_for_a_hot_key(spark):
     df = spark.createDataFrame(rows, "user_id string, event_type string, event_ts timestamp").repartition(8)
     top = analytics.top_users_by_purchases(df.withColumn("product_id", F.lit("p")), n=2).collect()
     assert [(r.rank, r.user_id, r.purchases) for r in top] == [(1, "U0", 500), (2, "U1", 1)]
+
+
+def test_change_validity_matches_brute_force(spark):
+    from vitrine.plans.products import change_validity
+
+    rnd = random.Random(8)
+    # Made-up change feed: one product changed very often, shared times, copies of one change.
+    changes = []
+    for cid in range(1, 200):
+        pid = "hot" if cid % 2 else f"p{rnd.randint(1, 5)}"
+        at = T0 + dt.timedelta(hours=rnd.choice([0, 1, 23, 24, 25, 48, 300]) + rnd.randint(0, 3) * 24)
+        changes.append((cid, pid, "n", "c", None, None, at))
+    changes.append(changes[0])
+    ddl = ("change_id int, product_id string, product_name string, category string, price decimal(18,2), "
+           "brand string, changed_at timestamp")
+    got = {r.change_id: (r.valid_to, r.is_current) for r in change_validity(spark.createDataFrame(changes, ddl)).collect()}
+    want = {}
+    distinct = sorted(set(changes), key=lambda c: (c[1], c[6], c[0]))
+    for i, c in enumerate(distinct):
+        nxt = distinct[i + 1] if i + 1 < len(distinct) and distinct[i + 1][1] == c[1] else None
+        want[c[0]] = (nxt[6] if nxt else None, nxt is None)
+    norm = {k: (v[0].replace(tzinfo=dt.timezone.utc) if v[0] else None, v[1]) for k, v in got.items()}
+    assert norm == want

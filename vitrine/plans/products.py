@@ -124,18 +124,27 @@ def merge_changes(table: VersionedTable, changes: DataFrame) -> int:
     return table.replace(merged, {"source": "product changes"}, operation=MERGE)
 
 
-def change_validity(changes: DataFrame) -> DataFrame:
+def change_validity(changes: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Validity intervals of product changes: from `changed_at` to the next change of the product.
 
     Copies of one change (same `change_id`) count once; the last change per
-    product is current and open-ended.
+    product is current and open-ended. Changes are ordered within (product,
+    day) partitions, and the last change of a day takes its end from the
+    first change of the product's next day with changes, found over a
+    per-(product, day) summary; so even a product with a very long change
+    log is spread over many tasks.
     """
-    distinct = changes.distinct()  # rows equal in change_id are copies of one change
-    w = Window.partitionBy("product_id").orderBy("changed_at", "change_id")
-    nxt = F.lead("changed_at").over(w)
-    return distinct.select(
+    distinct = changes.distinct().withColumn(
+        "_b", F.floor(F.unix_micros("changed_at") / (bucket_seconds * 1_000_000)))
+    in_bucket = Window.partitionBy("product_id", "_b").orderBy("changed_at", "change_id")
+    rows = distinct.withColumn("_next", F.lead("changed_at").over(in_bucket))
+    firsts = distinct.groupBy("product_id", "_b").agg(F.min("changed_at").alias("_first"))
+    across = Window.partitionBy("product_id").orderBy("_b")
+    firsts = firsts.select("product_id", "_b", F.lead("_first").over(across).alias("_next_bucket"))
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_bucket"))
+    return rows.join(firsts, ["product_id", "_b"]).select(
         "change_id", "product_id", "product_name", "category", "price", "brand",
-        F.col("changed_at").alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
+        F.col("changed_at").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"),
     )
 
 
