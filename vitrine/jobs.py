@@ -188,6 +188,10 @@ def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.repeat_purchase_rate(purchase_pairs(spark, folder))
 
 
+def session_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.session_length_distribution(silver(spark, folder))
+
+
 def approx_distinct_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_users_daily(silver(spark, folder))
 
@@ -327,6 +331,10 @@ def product_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return products.change_validity(changes(spark, folder))
 
 
+def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_price_drift(bronze_products(spark, folder), changes(spark, folder))
+
+
 def price_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return products.price_at_event_time(silver(spark, folder), changes(spark, folder))
 

@@ -310,6 +310,24 @@ def repeat_purchase_rate(pairs: DataFrame) -> DataFrame:
     return agg.select("category", "buyers", "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_rate"))
 
 
+def session_length_distribution(silver: DataFrame) -> DataFrame:
+    """Per traffic source that started the session: sessions and exact quartiles of
+    session duration (seconds, first to last event) and of events per session.
+    """
+    sessions = _sessionized(silver).groupBy("user_id", "session_start").agg(
+        F.min(F.when(F.col("event_ts") == F.col("session_start"), F.col("traffic_source"))).alias("traffic_source"),
+        ((F.unix_micros(F.max("event_ts")) - F.unix_micros(F.min("event_ts"))) / 1e6).alias("duration_s"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    duration = exact_quantiles(sessions, ["traffic_source"], "duration_s", [25, 50, 75], prefix="duration_p")
+    events = exact_quantiles(sessions, ["traffic_source"], "events", [25, 50, 75], prefix="events_p").drop("n")
+    events = events.withColumnRenamed("traffic_source", "_source")
+    # Null is a source of its own, so the two results join null-safely.
+    joined = duration.join(events, duration["traffic_source"].eqNullSafe(events["_source"]))
+    return joined.select("traffic_source", F.col("n").alias("sessions"), "duration_p25", "duration_p50",
+                         "duration_p75", "events_p25", "events_p50", "events_p75")
+
+
 def approx_distinct_users_daily(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact events and approximate distinct users per UTC day (HyperLogLog++, relative error `rsd`)."""
     return (
@@ -530,3 +548,16 @@ APPROX_DISTINCT_USERS_DAILY_EXACT_SQL = _SILVER + """
 SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS events, count(DISTINCT user_id) AS approx_users
 FROM silver WHERE event_ts IS NOT NULL AND user_id IS NOT NULL GROUP BY 1
 """
+
+SESSION_LENGTH_DISTRIBUTION_SQL = _SESSIONS + f""",
+ss AS (SELECT user_id, session_start,
+              min(traffic_source) FILTER (WHERE event_ts = session_start) AS traffic_source,
+              (epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1e6 AS duration_s, count(*) AS events
+       FROM s GROUP BY user_id, session_start)
+SELECT traffic_source, count(*) AS sessions,
+       quantile_disc(duration_s, 0.25) AS duration_p25, quantile_disc(duration_s, 0.5) AS duration_p50,
+       quantile_disc(duration_s, 0.75) AS duration_p75,
+       quantile_disc(events, 0.25) AS events_p25, quantile_disc(events, 0.5) AS events_p50,
+       quantile_disc(events, 0.75) AS events_p75
+FROM ss GROUP BY traffic_source
+"""

@@ -148,6 +148,18 @@ def change_validity(changes: DataFrame, bucket_seconds: int = 86400) -> DataFram
     )
 
 
+def product_price_drift(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per catalog row whose product has changes: catalog price, the newest change's price and
+    the relative difference (null when either price is null or the catalog price is zero).
+    """
+    newest = latest_change_per_product(changes).select(
+        "product_id", F.col("price").alias("latest_price"), F.col("changed_at").alias("latest_changed_at"))
+    joined = catalog.select("product_id", F.col("price").alias("catalog_price")).join(newest, "product_id")
+    rel = F.when(F.col("catalog_price") != 0,
+                 (F.col("latest_price") - F.col("catalog_price")).cast("double") / F.col("catalog_price").cast("double"))
+    return joined.select("product_id", "catalog_price", "latest_price", "latest_changed_at", rel.alias("relative_change"))
+
+
 def price_at_event_time(events: DataFrame, changes: DataFrame) -> DataFrame:
     """Each event (with product and time) plus the price in force then, from the change feed.
 
@@ -221,3 +233,11 @@ SELECT * FROM (VALUES ('product_id', 'string'), ('product_name', 'string'), ('ca
 """
 
 DIFF_SCHEMA_SQL = "SELECT 'price' AS col_name, 'decimal(18,2)' AS type_0, 'int' AS type_1"
+
+PRODUCT_PRICE_DRIFT_SQL = (
+    "WITH t AS (" + BRONZE_PRODUCTS_SQL + "), c AS (" + _CHANGES + "),\n"
+    "s AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, change_id DESC) = 1)\n"
+    "SELECT t.product_id, t.price AS catalog_price, s.price AS latest_price, s.changed_at AS latest_changed_at,\n"
+    "       CASE WHEN t.price <> 0 THEN CAST(s.price - t.price AS DOUBLE) / CAST(t.price AS DOUBLE) END AS relative_change\n"
+    "FROM t JOIN s ON t.product_id = s.product_id"
+)
