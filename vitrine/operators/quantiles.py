@@ -1,8 +1,9 @@
 """Exact and approximate quantiles per group.
 
 The exact form counts each distinct value per group, then takes a running
-sum over the distinct values in order; the memory a task needs is bounded by
-the number of distinct values of one group, never by the number of rows.
+sum over the distinct values in order. Those values are cut into ranges so
+that the running sums of one group run in several tasks; the work grows with
+distinct values, not rows.
 A quantile p is the smallest value v such that at least p of the values are
 at most v (so the median of 1, 2, 3, 4 is 2).
 """
@@ -14,28 +15,67 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_in_rows
+
 
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value_col: str, percents: Sequence[int], prefix: str = "p",
-    weight_col: str | None = None,
+    weight_col: str | None = None, slices: int = 16,
 ) -> DataFrame:
     """Per group: `n` (non-null values) and `<prefix><pct>` for each whole percent in `percents`.
 
     With `weight_col`, each input row stands for that many values (rows
-    already counted per value).
+    already counted per value). Each group's distinct values are cut into
+    `slices` ranges at approximate boundaries; running sums run per range,
+    offset by the totals of the ranges before it, so one group with very
+    many distinct values is spread over many tasks.
     """
     group_cols = list(group_cols)
     weight = F.col(weight_col) if weight_col else F.lit(1)
     counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.sum(weight).alias("_c"))
-    w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
-    ordered = w.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_cum", F.sum("_c").over(ordered)).withColumn("_n", F.sum("_c").over(w))
+    if not group_cols:
+        counts = counts.withColumn("_all", F.lit(0))
+        group_cols_eff = ["_all"]
+    else:
+        group_cols_eff = group_cols
+
+    # Range boundaries per group over its distinct values: one small row per group.
+    qs = [k / slices for k in range(1, slices)]
+    bounds = counts.groupBy(*group_cols_eff).agg(F.percentile_approx(value_col, qs, 1000).alias("_bounds"))
+    sliced = _join_small(counts, bounds, group_cols_eff).withColumn(
+        "_s", F.size(F.filter("_bounds", lambda b: b < F.col(value_col)))).drop("_bounds")
+
+    # Totals per (group, slice) and the offset of each slice: a table of groups x slices rows.
+    totals = sliced.groupBy(*group_cols_eff, "_s").agg(F.sum("_c").alias("_sc"))
+    w_group = Window.partitionBy(*group_cols_eff)
+    totals = totals.withColumn(
+        "_off", F.coalesce(F.sum("_sc").over(w_group.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0))
+    ).withColumn("_n", F.sum("_sc").over(w_group)).drop("_sc")
+
+    within = Window.partitionBy(*group_cols_eff, "_s").orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    cum = _join_small(sliced, totals, group_cols_eff + ["_s"]).withColumn(
+        "_cum", F.col("_off") + F.sum("_c").over(within))
     # Integer arithmetic: cum / n >= pct / 100  <=>  cum * 100 >= pct * n.
     aggs = [F.first("_n").alias("n")] + [
         F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * pct, F.col(value_col))).alias(f"{prefix}{pct}")
         for pct in percents
     ]
-    return counts.groupBy(*group_cols).agg(*aggs) if group_cols else counts.agg(*aggs)
+    out = cum.groupBy(*group_cols_eff).agg(*aggs)
+    return out.drop("_all") if not group_cols else out
+
+
+def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on keys where null equals null (a null group is a group), broadcasting `small` when proven small."""
+    renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                           *[c for c in small.columns if c not in keys])
+    if fits_in_rows(renamed, DEFAULT_MAX_BROADCAST_ROWS):
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in keys:
+        c = big[k].eqNullSafe(renamed[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return big.join(renamed, cond).drop(*[f"_k_{k}" for k in keys])
 
 
 def approx_quantiles(
