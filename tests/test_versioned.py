@@ -109,3 +109,14 @@ def test_reading_an_old_version_adds_no_history(spark, work):
     products.zero_price(t, 0)
     t.read(0).count()
     assert t.current_version() == 1 and t.history().count() == 2
+
+
+def test_reopening_a_root_publishes_its_tables(spark, work):
+    from vitrine.sources.versioned import open_tables
+
+    t = table(spark, work)
+    products.zero_price(t, 0)
+    spark.sql("DROP VIEW IF EXISTS bronze.products")
+    found = open_tables(spark, work)
+    assert [(x.layer, x.name) for x in found] == [("bronze", "products")]
+    assert spark.table("bronze.products").schema["price"].dataType.simpleString() == "int"

@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import collapse_doubled_quotes as fn_collapse
+from vitrine.functions.text import strip_outer_quotes as fn_strip
+from vitrine.functions.text import trim_spaces
+from vitrine.functions.timeparse import parse_event_time
 from vitrine.plans import analytics, medallion, products, profiles, propensity, quality
 from vitrine.schemas import LAYERS
 from vitrine.session import new_work_root
@@ -95,6 +99,46 @@ def event_ts_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return t["quarantine.event_ts"].read()
 
 
+def cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each export record's time text and the UTC timestamp it parses to (null when not ISO-8601)."""
+    return raw_events(spark, folder).select("file_name", "event_id", "event_ts",
+                                            parse_event_time("event_ts").alias("event_time"))
+
+
+def trim_text(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_events(spark, folder).select("file_name", "event_id", trim_spaces("payload").alias("trimmed"))
+
+
+def strip_outer_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_events(spark, folder).select("file_name", "event_id", fn_strip("payload").alias("stripped"))
+
+
+def collapse_doubled_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_events(spark, folder).select("file_name", "event_id", fn_collapse("payload").alias("collapsed"))
+
+
+def parse_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export record's payload, repaired and parsed into the 13 typed payload columns."""
+    return medallion.parsed_payloads(raw_events(spark, folder))
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze records after time parsing and quote repair, each distinct record once."""
+    return medallion.cleaned_records(bronze(spark, folder))
+
+
+def scan_table_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Store bronze products as a versioned table and read its current version through SQL."""
+    table = _products_table(spark, folder, "scan-sql")
+    return spark.sql(f"SELECT * FROM `{table.layer}`.`{table.name}`")
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store bronze products as a versioned table and read it back by name."""
+    table = _products_table(spark, folder, "scan")
+    return spark.read.table(f"`{table.layer}`.`{table.name}`")
+
+
 # --------------------------------------------------------------------------- reports
 def category_purchase_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_purchase_revenue(gold(spark, folder))

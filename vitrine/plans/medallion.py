@@ -103,6 +103,21 @@ def gold_events(silver: DataFrame, products: DataFrame) -> DataFrame:
     return gold_pairs(silver, products)
 
 
+# --------------------------------------------------------------------------- single steps
+def cleaned_records(bronze: DataFrame) -> DataFrame:
+    """Bronze records after time parsing and quote repair, repeats removed (A1), before JSON parsing."""
+    cleaned = bronze.select("event_id", "user_id", "event_type", parse_event_time("event_ts").alias("event_ts"),
+                            repair_payload("payload").alias("payload"))
+    keyed = cleaned.withColumn(RECORD_KEY, record_key(cleaned, cleaned.columns))
+    return distinct_by_key(keyed).drop(RECORD_KEY)
+
+
+def parsed_payloads(raw: DataFrame) -> DataFrame:
+    """Every export record's repaired payload parsed into the 13 typed payload columns (F5, P3)."""
+    parsed = raw.select("file_name", "event_id", parse_payload(repair_payload("payload")).alias("_p"))
+    return parsed.select("file_name", "event_id", *payload_columns("_p"))
+
+
 # --------------------------------------------------------------------------- quarantines
 def payload_quarantine(raw: DataFrame) -> DataFrame:
     """Records whose payload is missing ('missing') or not one JSON object after repair ('malformed')."""
@@ -346,3 +361,24 @@ INCREMENTAL_BRONZE_INGEST_SQL = (
     "SELECT nullif(event_id, '') AS event_id, nullif(user_id, '') AS user_id, nullif(event_type, '') AS event_type, "
     "nullif(event_ts, '') AS event_ts, nullif(payload, '') AS payload, file_name FROM raw_events"
 )
+
+CLEANED_RECORDS_SQL = (
+    "WITH b AS (" + BRONZE_EVENTS_SQL + ")\n"
+    "SELECT DISTINCT event_id, user_id, event_type, " + EVENT_TIME_SQL.format(c="event_ts") + " AS event_ts, "
+    + REPAIRED_PAYLOAD_SQL.format(c="payload") + " AS payload FROM b"
+)
+
+CAST_TIMESTAMP_SQL = ("SELECT file_name, event_id, event_ts, " + EVENT_TIME_SQL.format(c="event_ts")
+                      + " AS event_time FROM raw_events")
+
+TRIM_TEXT_SQL = "SELECT file_name, event_id, trim(payload, ' ') AS trimmed FROM raw_events"
+
+STRIP_OUTER_QUOTES_SQL = "SELECT file_name, event_id, regexp_replace(payload, '^\"|\"$', '', 'g') AS stripped FROM raw_events"
+
+COLLAPSE_DOUBLED_QUOTES_SQL = "SELECT file_name, event_id, replace(payload, '\"\"', '\"') AS collapsed FROM raw_events"
+
+PARSED_PAYLOADS_SQL = (
+    "WITH j AS (SELECT file_name, event_id, CASE WHEN json_valid(r) THEN CASE WHEN json_type(r) = 'OBJECT' THEN r END END"
+    " AS p FROM (SELECT *, " + REPAIRED_PAYLOAD_SQL.format(c="payload") + " AS r FROM raw_events))\n"
+    "SELECT file_name, event_id,\n       " + _payload_select() + "\nFROM j"
+)

@@ -309,3 +309,29 @@ def _json_loads(text: str):
     import json
 
     return json.loads(text)
+
+
+def open_tables(spark: SparkSession, root: str) -> list[VersionedTable]:
+    """Publish every versioned table stored under `root` to the session catalog.
+
+    The default catalog lives in memory, so a new session reopening a root
+    calls this to make `layer.table` readable from SQL again.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    if not fs.exists(jvm_path):
+        return found
+    for layer_status in fs.listStatus(jvm_path):
+        if not layer_status.isDirectory():
+            continue
+        layer = layer_status.getPath().getName()
+        for table_status in fs.listStatus(layer_status.getPath()):
+            name = table_status.getPath().getName()
+            if table_status.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
+                    table_status.getPath(), "_history")):
+                table = VersionedTable(spark, root, layer, name)
+                if table.exists():
+                    table.publish()
+                    found.append(table)
+    return found
