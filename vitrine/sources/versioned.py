@@ -315,23 +315,25 @@ def open_tables(spark: SparkSession, root: str) -> list[VersionedTable]:
     """Publish every versioned table stored under `root` to the session catalog.
 
     The default catalog lives in memory, so a new session reopening a root
-    calls this to make `layer.table` readable from SQL again.
+    calls this to make `layer.table` readable from SQL again. Tables are
+    found from the paths of their history files.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    base = root.rstrip("/")
+    try:
+        files = spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/*/*/_history")
+        names = (
+            files.select(F.regexp_extract("_metadata.file_path", r"/([^/]+)/([^/]+)/_history/[^/]+$", 1).alias("layer"),
+                         F.regexp_extract("_metadata.file_path", r"/([^/]+)/([^/]+)/_history/[^/]+$", 2).alias("name"))
+            .distinct().orderBy("layer", "name").collect()
+        )
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return []
+        raise
     found = []
-    if not fs.exists(jvm_path):
-        return found
-    for layer_status in fs.listStatus(jvm_path):
-        if not layer_status.isDirectory():
-            continue
-        layer = layer_status.getPath().getName()
-        for table_status in fs.listStatus(layer_status.getPath()):
-            name = table_status.getPath().getName()
-            if table_status.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                    table_status.getPath(), "_history")):
-                table = VersionedTable(spark, root, layer, name)
-                if table.exists():
-                    table.publish()
-                    found.append(table)
+    for r in names:
+        table = VersionedTable(spark, root, r.layer, r.name)
+        if table.exists():
+            table.publish()
+            found.append(table)
     return found
