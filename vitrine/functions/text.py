@@ -3,7 +3,7 @@
 The tracker wraps most payloads in double quotes and doubles every inner quote.
 `repair_payload` undoes that only for wrapped values, so clean JSON holding an
 empty string ("") is left intact; `repair_payload_unconditionally` applies the
-three steps to every value, as the original ingestion notebook did.
+three steps to every value, as a plain trim-strip-collapse repair would.
 """
 
 from __future__ import annotations

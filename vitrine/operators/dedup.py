@@ -1,4 +1,4 @@
-"""Whole-record deduplication (A1).
+"""Whole-record deduplication.
 
 Rows are equal when every listed field is equal (nulls equal). Instead of
 shuffling the full text of each record (payloads run to several KB), rows are

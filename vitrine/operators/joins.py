@@ -1,4 +1,4 @@
-"""Joins of facts to dimensions (J1).
+"""Joins of facts to dimensions.
 
 A dimension is broadcast only when a bounded count proves it small; beyond
 the bound the join shuffles both sides, and adaptive query execution splits

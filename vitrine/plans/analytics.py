@@ -351,7 +351,7 @@ def approx_top_products(silver: DataFrame, support: float = 0.01) -> DataFrame:
     return counts.where(F.col("approx_views") >= F.lit(support) * total)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements of the results
 # Each report stated in DuckDB SQL over the input tables; the tests compare the
 # DataFrame plans above with these statements.
 

@@ -1,14 +1,14 @@
 """The bronze, silver and gold layers of the click-event lakehouse.
 
-bronze  raw export records as text, duplicates included (M1), and the typed
-        product dimension (M2)
+bronze  raw export records as text, duplicates included, and the typed
+        product dimension
 silver  time parsed to UTC, payload quoting repaired, repeated records
-        removed, payload JSON flattened into 13 typed columns (M3)
+        removed, payload JSON flattened into 13 typed columns
 gold    silver joined to products: category and price added; event id,
-        time and product id dropped (M4)
+        time and product id dropped
 
 The functions here are DataFrame -> DataFrame; `store_*` and `rebuild` write
-versioned tables so each layer reads the stored previous one (M5).
+versioned tables so each layer reads the stored previous one.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def distinct_by_key(keyed: DataFrame) -> DataFrame:
 
 
 def silver_events(bronze: DataFrame, conditional_repair: bool = True) -> DataFrame:
-    """Silver events (M3): one row per distinct record, 17 typed columns."""
+    """Silver events: one row per distinct record, 17 typed columns."""
     return distinct_by_key(silver_with_keys(bronze, conditional_repair)).select(*SILVER_COLUMNS)
 
 
@@ -99,13 +99,13 @@ def gold_pairs(silver: DataFrame, products: DataFrame, keep: Sequence[str] = ())
 
 
 def gold_events(silver: DataFrame, products: DataFrame) -> DataFrame:
-    """Gold events (M4): user, type, 12 payload columns, category and price."""
+    """Gold events: user, type, 12 payload columns, category and price."""
     return gold_pairs(silver, products)
 
 
 # --------------------------------------------------------------------------- single steps
 def cleaned_records(bronze: DataFrame) -> DataFrame:
-    """Bronze records after time parsing and quote repair, repeats removed (A1), before JSON parsing."""
+    """Bronze records after time parsing and quote repair, repeats removed, before JSON parsing."""
     cleaned = bronze.select("event_id", "user_id", "event_type", parse_event_time("event_ts").alias("event_ts"),
                             repair_payload("payload").alias("payload"))
     keyed = cleaned.withColumn(RECORD_KEY, record_key(cleaned, cleaned.columns))
@@ -113,7 +113,7 @@ def cleaned_records(bronze: DataFrame) -> DataFrame:
 
 
 def parsed_payloads(raw: DataFrame) -> DataFrame:
-    """Every export record's repaired payload parsed into the 13 typed payload columns (F5, P3)."""
+    """Every export record's repaired payload parsed into the 13 typed payload columns."""
     parsed = raw.select("file_name", "event_id", parse_payload(repair_payload("payload")).alias("_p"))
     return parsed.select("file_name", "event_id", *payload_columns("_p"))
 
@@ -219,7 +219,7 @@ def refresh_gold(spark: SparkSession, root: str, bronze_increment: DataFrame, pr
 
 def rebuild(spark: SparkSession, root: str, event_paths: str | Sequence[str], product_paths: str | Sequence[str],
             recursive: bool = False) -> DataFrame:
-    """Rebuild bronze events, bronze products, silver and gold in order (M5).
+    """Rebuild bronze events, bronze products, silver and gold in order.
 
     Each layer is stored as a new version and the next layer reads the stored
     table, so a failure leaves earlier layers' current versions readable.
@@ -244,7 +244,7 @@ def rebuild(spark: SparkSession, root: str, event_paths: str | Sequence[str], pr
     return out
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements of the results
 # The same layers stated in DuckDB SQL over the input tables, used by the tests
 # as an independent statement of what each layer holds.
 

@@ -20,7 +20,7 @@ from vitrine.sources.versioned import MERGE, VersionedTable, diff_schema
 
 
 def zero_price(table: VersionedTable, source_version: int | None = None) -> int:
-    """Replace the table with a query over itself that sets price to the integer 0 (S6, P2).
+    """Replace the table with a query over itself that sets price to the integer 0.
 
     Reproduces the accidental overwrite: price becomes an int column.
     """
@@ -30,7 +30,7 @@ def zero_price(table: VersionedTable, source_version: int | None = None) -> int:
 
 
 def diff_versions(table: VersionedTable, a: int, b: int) -> DataFrame:
-    """Rows that differ between versions a and b, as multisets, after casting to common types (R1).
+    """Rows that differ between versions a and b, as multisets, after casting to common types.
 
     A row held k times in one version and j times in the other gives |k - j|
     rows marked `only_in_<a>` or `only_in_<b>`; nulls compare equal.
@@ -101,7 +101,7 @@ def latest_change_per_product(changes: DataFrame) -> DataFrame:
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows of `target` whose keys match no source row, plus every source row (D3).
+    """Rows of `target` whose keys match no source row, plus every source row.
 
     A matched source row replaces all target rows with its key. Two source
     rows with one key are an error; null keys never match.
@@ -174,7 +174,7 @@ def price_at_event_time(events: DataFrame, changes: DataFrame) -> DataFrame:
                          F.col("_m.changed_at").alias("changed_at"))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements of the results
 ZERO_PRICE_ACCIDENT_SQL = (
     "SELECT product_id, product_name, category, CAST(0 AS INTEGER) AS price FROM (" + BRONZE_PRODUCTS_SQL + ")"
 )

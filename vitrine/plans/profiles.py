@@ -1,4 +1,4 @@
-"""Previews, profiles and calendar averages of any table (L1, A2, D5).
+"""Previews, profiles and calendar averages of any table.
 
 A profile unpivots the numeric columns into (column, value) rows so one
 grouped aggregation computes every column's statistics at once; exact
@@ -104,7 +104,7 @@ def calendar_average(df: DataFrame, date_col: str, value_col: str, unit: str = "
     )
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements of the results
 def _profile_sql(source: str, columns: Sequence[str]) -> str:
     parts = []
     for c in columns:

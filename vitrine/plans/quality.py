@@ -129,7 +129,7 @@ def category_variants(catalog_text: DataFrame) -> DataFrame:
         F.countDistinct("category").alias("variants"), F.count(F.lit(1)).alias("rows"))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- DuckDB statements of the results
 _BAD_TS = "(event_ts IS NULL OR event_ts = '' OR (" + EVENT_TIME_SQL.format(c="event_ts") + ") IS NULL)"
 _REPAIRED = REPAIRED_PAYLOAD_SQL.format(c="payload")
 _BAD_PAYLOAD = ("(payload IS NULL OR trim(payload, ' ') = '' OR NOT (CASE WHEN json_valid(" + _REPAIRED

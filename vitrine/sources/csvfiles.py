@@ -34,7 +34,7 @@ def read_delimited_text(
     recursive: bool = False,
     file_pattern: str | None = None,
 ) -> DataFrame:
-    """Read delimited files as text columns (S4).
+    """Read delimited files as text columns.
 
     `header` is the column list the files declare; `names` renames them.
     Empty fields come back null. With `check_header`, a file whose header
@@ -97,7 +97,7 @@ def read_csv_typed(
     sep: str = ",",
     check_header: bool = True,
 ) -> DataFrame:
-    """Read CSV with a header into the declared types of `ddl` (S3).
+    """Read CSV with a header into the declared types of `ddl`.
 
     `header` names the file's columns in order; they are bound by position to
     the DDL's columns.

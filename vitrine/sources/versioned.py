@@ -107,7 +107,7 @@ class VersionedTable:
         return rows
 
     def history(self) -> DataFrame:
-        """One audit row per version, newest first (T2)."""
+        """One audit row per version, newest first."""
         self._entries()  # validates version numbers
         return (
             self.spark.read.schema(HISTORY_SCHEMA)
@@ -168,7 +168,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None, hidden: bool = False, batches: Sequence[str] | None = None
              ) -> DataFrame:
-        """Rows of a version (the current one by default) with that version's own schema (S2, D2).
+        """Rows of a version (the current one by default) with that version's own schema.
 
         `hidden` adds the hidden columns; `batches` restricts the read to
         some of the version's batches (such as the one just appended).
@@ -188,7 +188,7 @@ class VersionedTable:
         return df.drop("_batch")
 
     def describe(self, version: int | None = None) -> DataFrame:
-        """The schema as rows of `col_name`, `data_type` (T1)."""
+        """The schema as rows of `col_name`, `data_type`."""
         rows = [(f.name, f.dataType.simpleString()) for f in self.schema(version).fields]
         return self.spark.createDataFrame(rows, "col_name string, data_type string")
 
@@ -201,7 +201,7 @@ class VersionedTable:
 
     def replace(self, df: DataFrame, params: dict | None = None, operation: str = CREATE_OR_REPLACE,
                 hidden: Sequence[str] = ()) -> int:
-        """Store `df` as the whole new content, in a new generation; the schema may change (S5, S6).
+        """Store `df` as the whole new content, in a new generation; the schema may change.
 
         Columns named in `hidden` are stored but kept out of the schema.
         """
@@ -213,7 +213,7 @@ class VersionedTable:
 
     def append(self, df: DataFrame, evolve: bool = False, params: dict | None = None,
                operation: str = APPEND) -> int:
-        """Add rows; new columns need `evolve=True` and old rows read them as null (D4).
+        """Add rows; new columns need `evolve=True` and old rows read them as null.
 
         A column whose type differs from the table's is an error; nothing is
         widened. Hidden columns of the table may be supplied too.
@@ -234,7 +234,7 @@ class VersionedTable:
                                     hidden=hidden)
 
     def restore(self, version: int) -> int:
-        """Make an earlier version current again as a new version; copies and deletes nothing (T3)."""
+        """Make an earlier version current again as a new version; copies and deletes nothing."""
         e = self._entry(version)  # raises for an unknown version before anything is written
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
         return self._append_history(RESTORE, e.generation, list(e.batches), schema,
@@ -248,7 +248,7 @@ class VersionedTable:
 
     # ------------------------------------------------------------------ SQL
     def publish(self) -> None:
-        """Expose the current version to SQL as the view `<layer>.<table>` (S1)."""
+        """Expose the current version to SQL as the view `<layer>.<table>`."""
         e = self._entry(None)
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
         create_layers(self.spark, [self.layer])
@@ -291,7 +291,7 @@ def check_append_schema(table: T.StructType, incoming: T.StructType, evolve: boo
 
 
 def diff_schema(a: T.StructType, b: T.StructType) -> list[tuple[str, str | None, str | None]]:
-    """Columns whose type differs between two schemas, or that exist in only one (R1, schema part)."""
+    """Columns whose type differs between two schemas, or that exist in only one."""
     ta = {f.name: f.dataType.simpleString() for f in a.fields}
     tb = {f.name: f.dataType.simpleString() for f in b.fields}
     names = [f.name for f in a.fields] + [f.name for f in b.fields if f.name not in ta]
