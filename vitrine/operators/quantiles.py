@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_in_rows
+from vitrine.session import checkpoint_dir
 
 
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value_col: str, percents: Sequence[int], prefix: str = "p",
-    weight_col: str | None = None, slices: int = 16,
+    weight_col: str | None = None, slices: int = 16, checkpoint: bool = True,
 ) -> DataFrame:
     """Per group: `n` (non-null values) and `<prefix><pct>` for each whole percent in `percents`.
 
     With `weight_col`, each input row stands for that many values (rows
-    already counted per value). Each group's distinct values are cut into
+    already counted per value). `checkpoint=False` skips materializing the
+    per-value counts, for input that is itself already materialized. Each
+    group's distinct values are cut into
     `slices` ranges at approximate boundaries; running sums run per range,
     offset by the totals of the ranges before it, so one group with very
     many distinct values is spread over many tasks.
@@ -33,6 +36,11 @@ def exact_quantiles(
     group_cols = list(group_cols)
     weight = F.col(weight_col) if weight_col else F.lit(1)
     counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.sum(weight).alias("_c"))
+    # The counts feed three steps; a reliable checkpoint (in the shared checkpoint folder) computes the
+    # input once and lets the small-table size checks below run without recomputing it.
+    if checkpoint:
+        checkpoint_dir(df.sparkSession)
+        counts = counts.checkpoint()
     if not group_cols:
         counts = counts.withColumn("_all", F.lit(0))
         group_cols_eff = ["_all"]

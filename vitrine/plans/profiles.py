@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import iso_weekday
 from vitrine.operators.quantiles import approx_quantiles, exact_quantiles
 from vitrine.plans.medallion import GOLD_EVENTS_SQL
+from vitrine.session import checkpoint_dir
 
 STAT_COLUMNS = ["column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
 
@@ -61,8 +62,11 @@ def summary_stats(df: DataFrame, columns: Sequence[str], exact: bool = True, acc
 
 def _exact_stats(long: DataFrame) -> DataFrame:
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    q = exact_quantiles(counts, ["column_name"], "value", [25, 50, 75],
-                        weight_col="_c").drop("n")
+    # Read the input once: the quartiles and both moment steps reuse these counts.
+    checkpoint_dir(long.sparkSession)
+    counts = counts.checkpoint()
+    q = exact_quantiles(counts, ["column_name"], "value", [25, 50, 75], weight_col="_c",
+                        checkpoint=False).drop("n")
     sums = counts.groupBy("column_name").agg(
         F.sum("_c").alias("count"), (F.sum(F.col("value") * F.col("_c")) / F.sum("_c")).alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
