@@ -166,10 +166,13 @@ def test_sliced_quantiles_handle_null_groups_and_many_values(spark):
     rnd = random.Random(12)
     rows = [(None if i % 5 == 0 else "g", rnd.random() * 1000) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.p25, r.p50, r.p99) for r in exact_quantiles(df, ["g"], "v", [25, 50, 99], slices=4).collect()}
+    got = {r.g: (r.n, r.p25, r.p50, r.p99)
+           for r in exact_quantiles(df, ["g"], "v", [25, 50, 99], slices=4, max_unsliced_values=10).collect()}
+    small = {r.g: (r.n, r.p25, r.p50, r.p99) for r in exact_quantiles(df, ["g"], "v", [25, 50, 99]).collect()}
+    assert small == got
     for key in (None, "g"):
         vals = np.array([v for g, v in rows if g == key])
         want = tuple(float(np.percentile(vals, p, method="inverted_cdf")) for p in (25, 50, 99))
         assert got[key] == (len(vals),) + want
-    whole = exact_quantiles(df, [], "v", [50], slices=3).collect()[0]
+    whole = exact_quantiles(df, [], "v", [50], slices=3, max_unsliced_values=10).collect()[0]
     assert whole.n == 3000 and whole.p50 == float(np.percentile([v for _, v in rows], 50, method="inverted_cdf"))

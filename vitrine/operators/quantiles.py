@@ -22,6 +22,7 @@ from vitrine.session import checkpoint_dir
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value_col: str, percents: Sequence[int], prefix: str = "p",
     weight_col: str | None = None, slices: int = 16, checkpoint: bool = True,
+    max_unsliced_values: int = 1_000_000,
 ) -> DataFrame:
     """Per group: `n` (non-null values) and `<prefix><pct>` for each whole percent in `percents`.
 
@@ -47,6 +48,21 @@ def exact_quantiles(
     else:
         group_cols_eff = group_cols
 
+    # Integer arithmetic: cum / n >= pct / 100  <=>  cum * 100 >= pct * n.
+    def pick(cum_df: DataFrame) -> DataFrame:
+        aggs = [F.first("_n").alias("n")] + [
+            F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * pct, F.col(value_col))).alias(f"{prefix}{pct}")
+            for pct in percents
+        ]
+        out = cum_df.groupBy(*group_cols_eff).agg(*aggs)
+        return out.drop("_all") if not group_cols else out
+
+    if fits_in_rows(counts, max_unsliced_values):
+        # Few distinct values in all: one ordered pass per group is cheap.
+        w_group = Window.partitionBy(*group_cols_eff)
+        return pick(counts.withColumn("_cum", F.sum("_c").over(w_group.orderBy(value_col).rowsBetween(
+            Window.unboundedPreceding, 0))).withColumn("_n", F.sum("_c").over(w_group)))
+
     # Range boundaries per group over its distinct values: one small row per group.
     qs = [k / slices for k in range(1, slices)]
     bounds = counts.groupBy(*group_cols_eff).agg(F.percentile_approx(value_col, qs, 1000).alias("_bounds"))
@@ -64,13 +80,7 @@ def exact_quantiles(
     within = Window.partitionBy(*group_cols_eff, "_s").orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     cum = _join_small(sliced, totals, group_cols_eff + ["_s"]).withColumn(
         "_cum", F.col("_off") + F.sum("_c").over(within))
-    # Integer arithmetic: cum / n >= pct / 100  <=>  cum * 100 >= pct * n.
-    aggs = [F.first("_n").alias("n")] + [
-        F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * pct, F.col(value_col))).alias(f"{prefix}{pct}")
-        for pct in percents
-    ]
-    out = cum.groupBy(*group_cols_eff).agg(*aggs)
-    return out.drop("_all") if not group_cols else out
+    return pick(cum)
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
