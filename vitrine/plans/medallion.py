@@ -173,7 +173,8 @@ def store_silver(spark: SparkSession, root: str, bronze: DataFrame, params: dict
     both.
     """
     t = tables(spark, root)
-    t["silver.events"].replace(silver_with_key_columns(bronze), params, hidden=KEY_COLUMNS)
+    t["silver.events"].replace(silver_with_key_columns(bronze), params, hidden=KEY_COLUMNS,
+                               sort_within=["event_date"])
     return t["silver.events"].read()
 
 
@@ -192,18 +193,24 @@ def append_new_silver(spark: SparkSession, root: str, bronze_increment: DataFram
         params["increment"] = idempotency_key
         if idempotency_key in silver.last_params("increment"):
             return None
-    candidates = silver_with_key_columns(bronze_increment)
+    # Stage the increment's distinct records once: its dates steer the key lookup and its rows are written.
+    stage = VersionedTable(spark, root, "_staging", "silver_increment")
+    stage.replace(silver_with_key_columns(bronze_increment), params)
+    candidates = stage.read()
     if silver.exists():
-        known = silver.read(hidden=True).select(*KEY_COLUMNS, F.lit(True).alias("_known"))
-        # Left outer join + null filter (not an anti join) so dynamic partition pruning can skip
-        # partitions of dates the increment does not touch when keys are date-partitioned.
+        # Repeats share their event date, so only the stored keys of the increment's dates can match.
+        # Silver files are sorted by event date, so Parquet statistics let the filter skip other dates'
+        # row groups. The dates are few (bounded by the span of one delivery) and listed on the driver.
+        dates = [r.event_date for r in candidates.select("event_date").distinct().collect()]
+        known = (silver.read(hidden=True).where(F.col("event_date").isin(dates))
+                 .select(*KEY_COLUMNS, F.lit(True).alias("_known")))
         candidates = (
             candidates.join(known, KEY_COLUMNS, "left")
             .where(F.col("_known").isNull()).drop("_known")
         )
-        silver.append(candidates, params=params)
+        silver.append(candidates, params=params, sort_within=["event_date"])
     else:
-        silver.replace(candidates, params, hidden=KEY_COLUMNS)
+        silver.replace(candidates, params, hidden=KEY_COLUMNS, sort_within=["event_date"])
     return silver.read(batches=[silver.last_batch])
 
 

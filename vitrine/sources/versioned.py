@@ -47,6 +47,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("batches", T.ArrayType(T.StringType()), False),
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("hidden_json", T.StringType(), True),
+        T.StructField("partition_by", T.ArrayType(T.StringType()), True),
     ]
 )
 
@@ -138,7 +139,7 @@ class VersionedTable:
 
     def _append_history(self, operation: str, generation: str, batches: Sequence[str], schema: T.StructType,
                         params: dict | None = None, restored_version: int | None = None,
-                        hidden: T.StructType | None = None) -> int:
+                        hidden: T.StructType | None = None, partition_by: Sequence[str] | None = None) -> int:
         entries = self._entries()
         version = entries[-1].version + 1 if entries else 0
         row = (
@@ -152,6 +153,7 @@ class VersionedTable:
             list(batches),
             schema.json(),
             hidden.json() if hidden is not None and hidden.fields else None,
+            list(partition_by) if partition_by else None,
         )
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
         self._cached = None
@@ -185,7 +187,8 @@ class VersionedTable:
         df = self.spark.read.schema(full).option("basePath", gen_path).parquet(
             *[f"{gen_path}/_batch={b}" for b in chosen]
         )
-        return df.drop("_batch")
+        # Folder-layout columns not in the schema (hidden ones not asked for) are left out.
+        return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
     def describe(self, version: int | None = None) -> DataFrame:
         """The schema as rows of `col_name`, `data_type`."""
@@ -193,26 +196,41 @@ class VersionedTable:
         return self.spark.createDataFrame(rows, "col_name string, data_type string")
 
     # ------------------------------------------------------------------ writes
-    def _write_batch(self, df: DataFrame, generation: str) -> str:
+    def _write_batch(self, df: DataFrame, generation: str, partition_by: Sequence[str] | None = None,
+                     sort_within: Sequence[str] | None = None) -> str:
         batch = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{self.path}/g={generation}/_batch={batch}")
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/g={generation}/_batch={batch}")
         self.last_batch = batch
         return batch
 
+    def partition_columns(self, version: int | None = None) -> list[str]:
+        return list(self._entry(version).partition_by or [])
+
     def replace(self, df: DataFrame, params: dict | None = None, operation: str = CREATE_OR_REPLACE,
-                hidden: Sequence[str] = ()) -> int:
+                hidden: Sequence[str] = (), partition_by: Sequence[str] | None = None,
+                sort_within: Sequence[str] | None = None) -> int:
         """Store `df` as the whole new content, in a new generation; the schema may change.
 
         Columns named in `hidden` are stored but kept out of the schema.
+        `partition_by` lays files out in folders by those columns, so reads
+        filtered on them skip the other folders. `sort_within` orders each
+        task's rows before writing, so Parquet row-group statistics let
+        filters on those columns skip data without extra folders or files.
         """
         generation = uuid.uuid4().hex
-        batch = self._write_batch(df, generation)
+        batch = self._write_batch(df, generation, partition_by, sort_within)
         visible = T.StructType([f for f in df.schema.fields if f.name not in set(hidden)])
         hidden_schema = T.StructType([f for f in df.schema.fields if f.name in set(hidden)])
-        return self._append_history(operation, generation, [batch], visible, params, hidden=hidden_schema)
+        return self._append_history(operation, generation, [batch], visible, params, hidden=hidden_schema,
+                                    partition_by=partition_by)
 
     def append(self, df: DataFrame, evolve: bool = False, params: dict | None = None,
-               operation: str = APPEND) -> int:
+               operation: str = APPEND, sort_within: Sequence[str] | None = None) -> int:
         """Add rows; new columns need `evolve=True` and old rows read them as null.
 
         A column whose type differs from the table's is an error; nothing is
@@ -229,9 +247,10 @@ class VersionedTable:
         check_append_schema(hidden, T.StructType([f for f in df.schema.fields if f.name in hidden_names]), False)
         aligned = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                               for f in list(merged.fields) + list(hidden.fields)])
-        batch = self._write_batch(aligned, current.generation)
+        partition_by = self.partition_columns()
+        batch = self._write_batch(aligned, current.generation, partition_by, sort_within)
         return self._append_history(operation, current.generation, list(current.batches) + [batch], merged, params,
-                                    hidden=hidden)
+                                    hidden=hidden, partition_by=partition_by)
 
     def restore(self, version: int) -> int:
         """Make an earlier version current again as a new version; copies and deletes nothing."""
@@ -239,7 +258,7 @@ class VersionedTable:
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
         return self._append_history(RESTORE, e.generation, list(e.batches), schema,
                                     {"version": version}, restored_version=version,
-                                    hidden=self.hidden_schema(version))
+                                    hidden=self.hidden_schema(version), partition_by=e.partition_by)
 
     def last_params(self, key: str) -> set[str]:
         """Values of one operation parameter over all versions (used for idempotent writers)."""
