@@ -23,6 +23,8 @@ from vitrine.sources.given import read_given
 from vitrine.sources.versioned import VersionedTable, create_layers
 
 FORECAST_MEASURES = profiles.FORECAST_MEASURES
+SESSION_COLUMNS = ["user_id", "event_ts", "event_type", "traffic_source"]
+PROFILE_COLUMNS = ["user_id", "event_ts", "event_id", "age", "gender", "monthly_income_k", "region", "os"]
 GOLD_MEASURES = ["age", "monthly_income_k", "click_seconds", "support_chats", "active_coupons", "nps_score",
                  "days_since_last_visit", "price"]
 
@@ -40,17 +42,25 @@ def bronze_products(spark: SparkSession, folder: str) -> DataFrame:
     return medallion.bronze_products_rows(read_given(spark, folder, "product_catalog"))
 
 
-def silver(spark: SparkSession, folder: str) -> DataFrame:
-    return medallion.silver_events(bronze(spark, folder))
+def silver(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Silver events, or only the named silver columns (deduplicated on the full record either way)."""
+    return medallion.silver_events(bronze(spark, folder), columns=list(columns) or None)
 
 
-def gold(spark: SparkSession, folder: str) -> DataFrame:
-    return medallion.gold_events(silver(spark, folder), bronze_products(spark, folder))
+def gold(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Gold events, or only the named gold columns."""
+    if not columns:
+        return medallion.gold_events(silver(spark, folder), bronze_products(spark, folder))
+    from_silver = [c for c in columns if c not in ("category", "price")]
+    return medallion.gold_pairs(silver(spark, folder, "product_id", *from_silver), bronze_products(spark, folder),
+                                columns=list(columns))
 
 
 def purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows paired with products as gold pairs them, keeping event time."""
-    return medallion.gold_pairs(silver(spark, folder), bronze_products(spark, folder), keep=["event_ts"])
+    """Silver rows paired with products as gold pairs them, keeping event time and user."""
+    s = silver(spark, folder, "product_id", "event_type", "event_ts", "user_id")
+    return medallion.gold_pairs(s, bronze_products(spark, folder),
+                                columns=["event_type", "event_ts", "user_id", "category", "price"])
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,87 +151,87 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reports
 def category_purchase_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.category_purchase_revenue(gold(spark, folder))
+    return analytics.category_purchase_revenue(gold(spark, folder, "event_type", "category", "price"))
 
 
 def funnel_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.funnel_by_category(gold(spark, folder))
+    return analytics.funnel_by_category(gold(spark, folder, "event_type", "category"))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.user_activity_summary(silver(spark, folder))
+    return analytics.user_activity_summary(silver(spark, folder, "user_id", "event_type", "event_ts", "product_id"))
 
 
 def daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.daily_event_counts(silver(spark, folder))
+    return analytics.daily_event_counts(silver(spark, folder, "event_ts", "event_type", "user_id"))
 
 
 def hourly_traffic_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.hourly_traffic_by_source(silver(spark, folder))
+    return analytics.hourly_traffic_by_source(silver(spark, folder, "event_ts", "traffic_source", "event_type"))
 
 
 def device_os_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.device_os_mix(silver(spark, folder))
+    return analytics.device_os_mix(silver(spark, folder, "device", "os"))
 
 
 def region_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.region_revenue(gold(spark, folder))
+    return analytics.region_revenue(gold(spark, folder, "region", "event_type", "price", "monthly_income_k"))
 
 
 def top_products_by_views(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_products_by_views(silver(spark, folder))
+    return analytics.top_products_by_views(silver(spark, folder, "product_id", "event_type"))
 
 
 def top_users_by_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_users_by_purchases(silver(spark, folder))
+    return analytics.top_users_by_purchases(silver(spark, folder, "user_id", "event_type"))
 
 
 def sessionize_users(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sessionize_users(silver(spark, folder))
+    return analytics.sessionize_users(silver(spark, folder, *SESSION_COLUMNS))
 
 
 def session_conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.session_conversion_by_source(silver(spark, folder))
+    return analytics.session_conversion_by_source(silver(spark, folder, *SESSION_COLUMNS))
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.cart_abandonment(silver(spark, folder))
+    return analytics.cart_abandonment(silver(spark, folder, "user_id", "product_id", "event_ts", "event_type"))
 
 
 def time_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.time_to_first_purchase(silver(spark, folder))
+    return analytics.time_to_first_purchase(silver(spark, folder, "user_id", "event_ts", "event_type"))
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.retention_cohorts(silver(spark, folder))
+    return analytics.retention_cohorts(silver(spark, folder, "user_id", "event_ts"))
 
 
 def coupon_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.coupon_conversion(gold(spark, folder))
+    return analytics.coupon_conversion(gold(spark, folder, "active_coupons", "event_type"))
 
 
 def nps_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.nps_by_region(silver(spark, folder))
+    return analytics.nps_by_region(silver(spark, folder, "region", "nps_score"))
 
 
 def income_band_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.income_band_conversion(gold(spark, folder))
+    return analytics.income_band_conversion(gold(spark, folder, "monthly_income_k", "event_type"))
 
 
 def click_seconds_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.click_seconds_percentiles(silver(spark, folder))
+    return analytics.click_seconds_percentiles(silver(spark, folder, "event_type", "click_seconds"))
 
 
 def support_nps_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.support_nps_correlation(gold(spark, folder))
+    return analytics.support_nps_correlation(gold(spark, folder, "category", "support_chats", "nps_score"))
 
 
 def user_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.user_latest_profile(silver(spark, folder))
+    return analytics.user_latest_profile(silver(spark, folder, *PROFILE_COLUMNS))
 
 
 def purchases_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.purchases_by_weekday(silver(spark, folder))
+    return analytics.purchases_by_weekday(silver(spark, folder, "event_ts", "event_type"))
 
 
 def category_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,19 +243,19 @@ def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.session_length_distribution(silver(spark, folder))
+    return analytics.session_length_distribution(silver(spark, folder, *SESSION_COLUMNS))
 
 
 def approx_distinct_users_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_distinct_users_daily(silver(spark, folder))
+    return analytics.approx_distinct_users_daily(silver(spark, folder, "event_ts", "user_id"))
 
 
 def approx_click_seconds_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_click_seconds_quartiles(silver(spark, folder))
+    return analytics.approx_click_seconds_quartiles(silver(spark, folder, "event_type", "click_seconds"))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_top_products(silver(spark, folder))
+    return analytics.approx_top_products(silver(spark, folder, "product_id", "event_type"))
 
 
 # --------------------------------------------------------------------------- quality
@@ -258,11 +268,11 @@ def product_catalog_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_join_losses(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.gold_join_losses(silver(spark, folder), bronze_products(spark, folder))
+    return quality.gold_join_losses(silver(spark, folder, "product_id"), bronze_products(spark, folder))
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.conflicting_duplicates(silver(spark, folder), raw_events(spark, folder))
+    return quality.conflicting_duplicates(silver(spark, folder, "event_id"), raw_events(spark, folder))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +390,7 @@ def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    return products.price_at_event_time(silver(spark, folder), changes(spark, folder))
+    return products.price_at_event_time(silver(spark, folder, "event_id", "product_id", "event_ts"), changes(spark, folder))
 
 
 # --------------------------------------------------------------------------- propensity

@@ -81,21 +81,31 @@ def distinct_by_key(keyed: DataFrame) -> DataFrame:
     return keyed.distinct()
 
 
-def silver_events(bronze: DataFrame, conditional_repair: bool = True) -> DataFrame:
-    """Silver events: one row per distinct record, 17 typed columns."""
-    return distinct_by_key(silver_with_keys(bronze, conditional_repair)).select(*SILVER_COLUMNS)
+def silver_events(bronze: DataFrame, conditional_repair: bool = True, columns: Sequence[str] | None = None
+                  ) -> DataFrame:
+    """Silver events: one row per distinct record, 17 typed columns.
+
+    `columns` keeps only some of them. Every column is determined by the
+    record key, so deduplicating the key with just those columns gives
+    the same rows; unused JSON fields are then never parsed and the shuffle
+    carries only what the caller reads.
+    """
+    cols = list(columns or SILVER_COLUMNS)
+    keyed = silver_with_keys(bronze, conditional_repair).select(RECORD_KEY, *cols)
+    return distinct_by_key(keyed).select(*cols)
 
 
 # --------------------------------------------------------------------------- gold
-def gold_pairs(silver: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def gold_pairs(silver: DataFrame, products: DataFrame, keep: Sequence[str] = (),
+               columns: Sequence[str] | None = None) -> DataFrame:
     """Silver rows paired with every product row of equal product id (exact text).
 
     Rows with a null or unknown product id give no pair; a product id listed
-    twice gives two pairs. Keeps gold's columns plus `keep`.
+    twice gives two pairs. Keeps gold's columns (or `columns`) plus `keep`.
     """
     dim = products.select("product_id", "category", "price").where(F.col("product_id").isNotNull())
     joined = join_dimension(silver.where(F.col("product_id").isNotNull()), dim, "product_id")
-    return joined.select(*GOLD_COLUMNS, *keep)
+    return joined.select(*(columns or GOLD_COLUMNS), *keep)
 
 
 def gold_events(silver: DataFrame, products: DataFrame) -> DataFrame:
