@@ -395,13 +395,13 @@ def price_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- propensity
 def propensity_features(spark: SparkSession, folder: str) -> DataFrame:
-    return propensity.training_set(gold(spark, folder))
+    return propensity.training_set(gold(spark, folder), products=bronze_products(spark, folder))
 
 
 def _stored_features(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """The training set written once to the shared folder, so fitting and scoring reread it."""
     table = VersionedTable(spark, root, "gold", "propensity_features")
-    table.replace(propensity.training_set(gold(spark, folder)))
+    table.replace(propensity.training_set(gold(spark, folder), products=bronze_products(spark, folder)))
     return table.read()
 
 
