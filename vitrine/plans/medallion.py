@@ -194,15 +194,16 @@ def append_new_silver(spark: SparkSession, root: str, bronze_increment: DataFram
 
     Repeats inside the increment collapse, and records already stored are
     found by their key among the stored keys of the same event dates. When
-    `idempotency_key` names a value already recorded (a replayed stream
-    batch) nothing is written and None is returned.
+    `idempotency_key` names an increment already recorded (a replayed stream
+    batch) nothing is written and the rows it added then are returned.
     """
     silver = tables(spark, root)["silver.events"]
     params = dict(params or {})
     if idempotency_key is not None:
         params["increment"] = idempotency_key
-        if idempotency_key in silver.last_params("increment"):
-            return None
+        earlier = silver.batches_with_param("increment", idempotency_key)
+        if earlier:
+            return silver.read(batches=earlier)
     # Stage the increment's distinct records once: its dates steer the key lookup and its rows are written.
     stage = VersionedTable(spark, root, "_staging", "silver_increment")
     stage.replace(silver_with_key_columns(bronze_increment), params)

@@ -260,6 +260,15 @@ class VersionedTable:
                                     {"version": version}, restored_version=version,
                                     hidden=self.hidden_schema(version), partition_by=e.partition_by)
 
+    def batches_with_param(self, key: str, value: str) -> list[str]:
+        """Batches added by the write whose parameter `key` equals `value` (empty if none)."""
+        entries = self._entries()
+        for i, e in enumerate(entries):
+            if e.operation_parameters and e.operation_parameters.get(key) == value:
+                before = set(entries[i - 1].batches) if i > 0 and entries[i - 1].generation == e.generation else set()
+                return [b for b in e.batches if b not in before]
+        return []
+
     def last_params(self, key: str) -> set[str]:
         """Values of one operation parameter over all versions (used for idempotent writers)."""
         return {e.operation_parameters.get(key) for e in self._entries()

@@ -37,32 +37,44 @@ def start_silver_stream(spark: SparkSession, source: str, landing_root: str, roo
     return _trigger(writer, available_now).start()
 
 
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Silver rows with a time counted per UTC hour and event kind."""
+    return (
+        rows.where(F.col("event_ts").isNotNull())
+        .groupBy(utc_hour_start("event_ts").alias("window_start"), event_kind("event_type").alias("event_type"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
+
 def start_hourly_counts(spark: SparkSession, source: str, landing_root: str, root: str, checkpoint: str,
                         name: str = "hourly_counts", max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Silver events per UTC hour and event kind, late records counted in their hour.
 
-    Repeated records are dropped by their key with streaming state; counts
-    are kept in state per (hour, kind) and the full table is rewritten as a
-    new version after each batch (complete mode), so restarts resume from
-    the checkpointed state.
+    Each micro-batch adds its new records to silver (repeats of anything
+    stored before are found by record key, as in `start_silver_stream`),
+    and their counts are added to the stored counts, which are rewritten as
+    a new version. The counts table records the batch id, so a replayed
+    batch adds nothing; no streaming state grows with the number of records.
     """
     events = stream_event_exports(spark, source, landing_root, max_files_per_trigger)
-    keyed = medallion.silver_with_keys(medallion.bronze_rows(events)).dropDuplicates([medallion.RECORD_KEY])
-    counts = (
-        keyed.where(F.col("event_ts").isNotNull())
-        .groupBy(utc_hour_start("event_ts").alias("window_start"), event_kind("event_type").alias("event_type"))
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
     table = VersionedTable(spark, root, "gold", "hourly_counts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         key = f"{name}:{batch_id}"
-        if key not in table.last_params("batch"):
-            table.replace(batch, {"batch": key})
+        added = medallion.append_new_silver(spark, root, medallion.bronze_rows(batch), {"stream": name},
+                                            idempotency_key=key)
+        if key in table.last_params("batch"):
+            return
+        new_counts = hourly_counts(added)
+        if table.exists():
+            merged = (table.read().unionByName(new_counts).groupBy("window_start", "event_type")
+                      .agg(F.sum("events").alias("events")))
+        else:
+            merged = new_counts
+        table.replace(merged, {"batch": key})
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint).queryName(name))
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName(name)
     return _trigger(writer, available_now).start()
 
 
