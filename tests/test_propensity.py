@@ -58,3 +58,14 @@ def test_planted_signal_is_found(spark, work):
 def test_scores_on_the_test_tables_stay_in_range(spark, small):
     scored = jobs.propensity_train_score(spark, small)
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_model_reports_on_the_test_tables(spark, small):
+    importance = jobs.feature_importance(spark, small).collect()
+    assert len(importance) == 12 and [r.rank for r in importance] == list(range(1, 13))
+    assert abs(sum(r.importance for r in importance) - 1.0) < 1e-6
+    ranking = jobs.user_propensity_ranking(spark, small).collect()
+    scores = [r.max_propensity for r in ranking]
+    assert scores == sorted(scores, reverse=True) and len({r.user_id for r in ranking}) == len(ranking)
+    report = jobs.propensity_evaluation(spark, small).collect()[0]
+    assert report.test_rows > 0 and 0 <= report.auc_roc <= 1
