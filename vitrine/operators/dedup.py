@@ -32,6 +32,13 @@ def record_key(df: DataFrame, cols: Sequence[str]) -> Column:
 
 
 def distinct_records(df: DataFrame, cols: Sequence[str], key_col: str = "_record_key") -> DataFrame:
-    """Keep one row per distinct combination of `cols`, shuffling only a digest of them."""
+    """Keep one row per distinct combination of `cols`, hashing and comparing only their key.
+
+    When `cols` are all the columns, a distinct over key and columns plans
+    as a hash aggregate; with other columns present, one row per key is kept
+    with those columns taken from any of its rows.
+    """
     keyed = df.withColumn(key_col, record_key(df, cols))
+    if set(cols) == set(df.columns):
+        return keyed.distinct().drop(key_col)
     return keyed.dropDuplicates([key_col]).drop(key_col)
