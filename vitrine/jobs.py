@@ -272,7 +272,7 @@ def gold_join_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.conflicting_duplicates(silver(spark, folder, "event_id"), raw_events(spark, folder))
+    return quality.conflicting_duplicates(raw_events(spark, folder))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import normalize_label, trim_spaces
+from vitrine.functions.jsonpayload import is_json_object
+from vitrine.functions.text import normalize_label, null_if_empty, repair_payload, trim_spaces
 from vitrine.functions.timeparse import parse_event_time, parse_file_hour
 from vitrine.operators.dedup import record_key
 from vitrine.operators.joins import join_dimension
@@ -41,9 +42,6 @@ def file_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def _bad_payload_flag():
-    from vitrine.functions.jsonpayload import is_json_object
-    from vitrine.functions.text import repair_payload
-
     missing = F.col("payload").isNull() | (trim_spaces("payload") == "")
     return missing | ~is_json_object(repair_payload("payload"))
 
@@ -96,16 +94,26 @@ def gold_join_losses(silver: DataFrame, products: DataFrame) -> DataFrame:
     )).alias("r")).select("r.reason", "r.rows")
 
 
-def conflicting_duplicates(silver: DataFrame, raw: DataFrame) -> DataFrame:
-    """Event ids held by more than one silver row, with the number of files that delivered them."""
-    versions = (
-        silver.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"))
+def conflicting_duplicates(raw: DataFrame) -> DataFrame:
+    """Event ids held by more than one silver row, with the number of files that delivered them.
+
+    Silver keeps one row per record key, so the silver rows of an event id
+    are its distinct record keys; one pass over the export records, with no
+    JSON parsing, counts both those and the files.
+    """
+    cleaned = raw.select(
+        "file_name", null_if_empty("event_id").alias("event_id"), null_if_empty("user_id").alias("user_id"),
+        null_if_empty("event_type").alias("event_type"), parse_event_time(null_if_empty("event_ts")).alias("event_ts"),
+        repair_payload(null_if_empty("payload")).alias("_payload"),
+    )
+    keyed = cleaned.select("event_id", "file_name", record_key(
+        cleaned, ["event_id", "user_id", "event_type", "event_ts", "_payload"]).alias("_key"))
+    return (
+        keyed.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.countDistinct("_key").alias("versions"), F.countDistinct("file_name").alias("files"))
         .where(F.col("versions") > 1)
     )
-    files = raw.where(F.col("event_id").isNotNull() & (F.col("event_id") != "")).groupBy("event_id").agg(
-        F.countDistinct("file_name").alias("files"))
-    return versions.join(files, "event_id", "left").select(
-        "event_id", "versions", F.coalesce(F.col("files"), F.lit(0)).alias("files"))
 
 
 def late_event_report(raw: DataFrame) -> DataFrame:
