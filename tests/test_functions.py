@@ -99,3 +99,20 @@ def test_normalized_labels_ignore_case_space_and_accent_form(spark):
     got = one_col(spark, [composed, " " + decomposed.upper() + " ", decomposed.lower(), None]).select(
         normalize_label("s").alias("n")).collect()
     assert [r.n for r in got] == ["eletrônicos"] * 3 + [None]
+
+
+def test_quoting_then_repairing_returns_the_original(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.text(alphabet=st.sampled_from(list('{}":,ab 1é\\t;')), max_size=30)
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=20))
+    def check(values):
+        # Made-up payload texts: wrapped in quotes with inner quotes doubled, as the tracker writes them.
+        wrapped = ['"' + v.replace('"', '""') + '"' for v in values]
+        got = one_col(spark, wrapped).select(repair_payload("s").alias("r")).collect()
+        assert [r.r for r in got] == values
+
+    check()
