@@ -301,7 +301,7 @@ def summary_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.summary_stats(gold(spark, folder), GOLD_MEASURES, exact=True)
+    return profiles.summary_stats(gold(spark, folder, *GOLD_MEASURES), GOLD_MEASURES, exact=True)
 
 
 def preview_limit(spark: SparkSession, folder: str) -> DataFrame:
