@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, mixing, secrets, toxicity
+from vitrine.llm import decontamination, mixing, pii, secrets, toxicity
 from vitrine.llm.embedding_dedup import near_embeddings
+from vitrine.llm.language_model import score_texts
 from vitrine.llm.near_dedup import near_duplicates
 from vitrine.llm.substring_dedup import remove_repeats
 from vitrine.llm.token_files import read_token_documents, write_token_files
@@ -78,3 +79,15 @@ def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.98 or more; the first of those connected is kept."""
     found = near_embeddings(_table(spark, folder, "embeddings"), cosine=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    return pii.personal_data_report(pii.find_personal_data(_table(spark, folder, "documents")))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; a seventh of them is held out of training by the document's number."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(_table(spark, folder, "documents"), learn_from=~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scored.columns[1:])
