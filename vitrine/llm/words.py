@@ -16,7 +16,7 @@ import pyarrow as pa
 # Word pattern for Spark's regular expression functions.
 WORD = r"[^\x20\x09-\x0D]+"
 # Bytes of text handled at a time, so that the arrays over them stay near the processor's caches.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Most texts handled at a time.
 SLICE_TEXTS = 50_000
 
