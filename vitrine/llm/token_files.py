@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 # Sequences in one record batch.
 BATCH_SEQUENCES = 256
 # Texts tokenized at a time, and words whose ids a worker keeps.
-BATCH_TEXTS, KEPT_WORDS = 200, 400_000
+BATCH_TEXTS, KEPT_WORDS = 200, 300_000
 _INDEX = "doc_id long, file string, part int, begin long, n_tokens long"
-# A blank next to other white space; elsewhere the text can be cut before a blank without changing its ids.
-_WIDE_SPACE = re.compile(r"\s | \s|^ | $")
+# White space next to white space or at an end; elsewhere a text can be cut before a blank or line feed without changing its ids.
+_WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _ENDING = re.compile(r"(.*\w)([.,;:!?]+)", re.DOTALL)
 
 
@@ -39,11 +41,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._ids: dict[str, bytes] = {}  # of words with a blank before them
+        self.dtype = np.dtype(np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self._ids: dict[str, bytes] = {}  # of words with the blank or line feed before them
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.dtype.char, e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         if len(self._ids) > KEPT_WORDS:
@@ -51,14 +53,14 @@ class Encoder:
         new = [w for w in words if w not in self._ids]
         ends = {w: m for w in new if (m := _ENDING.fullmatch(w)) and m[1][-1].isalnum()}
         plain = list({ends[w][1] if w in ends else w for w in new} - self._ids.keys())
-        self._ids.update(zip(plain, self._encode([f" {w}" for w in plain]), strict=True))
+        self._ids.update(zip(plain, self._encode([w if w[0] == "\n" else f" {w}" for w in plain]), strict=True))
         marks = list({m[2] for m in ends.values()})
         of_mark = dict(zip(marks, self._encode(marks), strict=True))
         self._ids.update({w: self._ids[m[1]] + of_mark[m[2]] for w, m in ends.items()})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         simple = [not _WIDE_SPACE.search(t) for t in texts]
-        words = [t.split(" ") for t, s in zip(texts, simple, strict=True) if s]
+        words = [t.replace("\n", " \n").split(" ") for t, s in zip(texts, simple, strict=True) if s]
         self._learn(set(chain.from_iterable(w[1:] for w in words)))
         whole = iter(self._encode([w[0] for w in words] + [t for t, s in zip(texts, simple, strict=True) if not s]))
         first = [next(whole) for _ in words]
@@ -66,6 +68,12 @@ class Encoder:
         return [next(joined) if s else next(whole) for s in simple]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this worker, with the words that its earlier tasks have met."""
+    return Encoder(tokenizer_json)
+
+
 def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
     if path.startswith("file:") or "://" not in path:
         return pafs.LocalFileSystem(), re.sub("^file:/*", "/", path)
@@ -122,7 +130,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, part = Encoder(tokenizer_json), TaskContext.get().partitionId()
+        encode, part = _encoder(tokenizer_json), TaskContext.get().partitionId()
         end = np.array([end_id], encode.dtype).tobytes()
         files, root = _file_system(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.arrow"
