@@ -76,7 +76,7 @@ def test_payload_parsing_is_permissive(spark):
         None,
     ]
     rows = one_col(spark, values).select(parse_payload("s").alias("p"), is_json_object("s").alias("o")).select(
-        "p.id_produto", "p.idade", "p.renda_mensal_estimada_k", "o").collect()
+        *payload_columns("p"), "o").select("product_id", "age", "monthly_income_k", "o").collect()
     assert tuple(rows[0]) == ("p1", None, Decimal("2.50"), True)
     assert tuple(rows[1]) == ("7", None, Decimal("1.01"), True)
     assert tuple(rows[2]) == ("x", None, None, True)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.asof import asof_join
 from vitrine.operators.dedup import distinct_records
-from vitrine.operators.joins import fits_in_rows, join_dimension
+from vitrine.operators.joins import join_dimension
+from vitrine.operators.ranking import number_rows
 from vitrine.operators.quantiles import exact_quantiles
 from vitrine.operators.sessions import label_sessions
 from vitrine.plans import analytics
@@ -107,9 +108,6 @@ def test_dimension_join_keeps_repeated_keys(spark):
     dim = spark.createDataFrame([("p1", "A"), ("p1", "B"), ("p2", "C")], "product_id string, category string")
     got = sorted(tuple(r) for r in join_dimension(fact, dim, "product_id").select("v", "category").collect())
     assert got == [(1, "A"), (1, "B"), (2, "C")]
-    assert fits_in_rows(dim, 3) and not fits_in_rows(dim, 2)
-    big = join_dimension(fact, dim, "product_id", max_broadcast_rows=1)
-    assert sorted(tuple(r) for r in big.select("v", "category").collect()) == got
 
 
 def test_cart_abandonment_window_ends_are_inclusive(spark):
@@ -176,3 +174,10 @@ def test_sliced_quantiles_handle_null_groups_and_many_values(spark):
         assert got[key] == (len(vals),) + want
     whole = exact_quantiles(df, [], "v", [50], slices=3, max_unsliced_values=10).collect()[0]
     assert whole.n == 3000 and whole.p50 == float(np.percentile([v for _, v in rows], 50, method="inverted_cdf"))
+
+
+def test_rows_are_numbered_over_all_tasks(spark):
+    df = spark.range(0, 5_000, numPartitions=7).select((F.col("id") * 7919 % 5_000).alias("v"))
+    got = number_rows(df, F.desc("v")).collect()
+    assert sorted((r.rank, r.v) for r in got) == [(i + 1, 4_999 - i) for i in range(5_000)]
+    assert number_rows(df.limit(0), F.desc("v")).count() == 0

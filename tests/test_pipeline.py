@@ -83,3 +83,47 @@ def test_event_time_quarantine_reasons(spark):
         "file_name string, event_id string, event_ts string")
     got = sorted((r.event_id, r.reason) for r in medallion.event_ts_quarantine(raw).collect())
     assert got == [("e1", "missing"), ("e2", "missing"), ("e3", "unparseable")]
+
+
+def test_only_whole_json_objects_and_plain_numerals_are_read(spark):
+    # Made-up broken payloads, times and prices for the test.
+    good = '{"id_produto":"P1","renda_mensal_estimada_k":"2.5"}'
+    bad = [good + " junk", good + good, good + "]", good + "}", good + "],[{}", good + ',"k":1', "{'id_produto':'P1'}", "[" + good + "]", "null", good[:-1]]
+    rows = [("e", "U1", "view", "2024-03-01\n", text) for text in [good, '{"renda_mensal_estimada_k":"2,5"}', *bad]]
+    parsed = medallion.parsed_payloads(spark.createDataFrame(rows, BRONZE).withColumn("file_name", F.col("payload")))
+    got = {r.file_name: (r.product_id, r.monthly_income_k) for r in parsed.collect()}
+    assert got.pop(good)[0] == "P1"
+    assert set(got.values()) == {(None, None)}
+    silver = medallion.silver_events(spark.createDataFrame(rows[:1], BRONZE)).first()
+    assert (silver.event_ts, str(silver.monthly_income_k)) == (None, "2.50")
+    catalog = spark.createDataFrame([("P1", "n", "c", "10.5\n")], "product_id string, product_name string, category string, price string")
+    assert medallion.bronze_products_rows(catalog).first().price is None
+
+
+def test_interrupted_gold_refresh_can_be_repeated(spark, work, monkeypatch):
+    # Made-up records for the test.
+    record = lambda i: (f"e{i}", "U1", "view", "2024-03-01 10:00:00", '{"id_produto":"P1"}')
+    first, second = (spark.createDataFrame([record(i) for i in ids], BRONZE) for ids in (range(5), range(3, 9)))
+    products = spark.createDataFrame([("P1", "n", "c", None)], "product_id string, product_name string, category string, price decimal(18,2)")
+    medallion.store_silver(spark, work, first)
+    gold = medallion.tables(spark, work)["gold.events"]
+    gold.replace(medallion.gold_events(medallion.silver_events(first), products))
+    with monkeypatch.context() as broken:
+        broken.setattr(medallion, "gold_events", None)  # silver is written by then
+        with pytest.raises(TypeError):
+            medallion.refresh_gold(spark, work, second, products)
+    for _ in range(2):
+        assert medallion.refresh_gold(spark, work, second, products).count() == 9
+
+
+def test_chosen_payload_fields_and_dimension_columns(spark):
+    # Made-up record for the test.
+    from pyspark.sql import types as T
+
+    rows = [("e1", "U1", "view", None, '{"id_produto":"P1","ip_cliente":"10.0.0.1"}')]
+    fields = [*medallion.PAYLOAD_FIELDS, ("ip_cliente", "client_ip", T.StringType())]
+    silver = medallion.silver_events(spark.createDataFrame(rows, BRONZE), fields=fields)
+    assert silver.first().client_ip == "10.0.0.1"
+    products = spark.createDataFrame([("P1", "Lamp", "c", None)], "product_id string, product_name string, category string, price decimal(18,2)")
+    gold = medallion.gold_events(silver, products, dimension=["product_name", "category"])
+    assert gold.columns[-2:] == ["product_name", "category"] and gold.first().product_name == "Lamp"

@@ -64,7 +64,8 @@ def test_model_reports_on_the_test_tables(spark, small):
     importance = jobs.feature_importance(spark, small).collect()
     assert len(importance) == 12 and [r.rank for r in importance] == list(range(1, 13))
     assert abs(sum(r.importance for r in importance) - 1.0) < 1e-6
-    ranking = jobs.user_propensity_ranking(spark, small).collect()
+    ranking = jobs.user_propensity_ranking(spark, small).orderBy("rank").collect()
+    assert len(ranking) == jobs.gold(spark, small).select("user_id").dropna().distinct().count()
     scores = [r.max_propensity for r in ranking]
     assert scores == sorted(scores, reverse=True) and len({r.user_id for r in ranking}) == len(ranking)
     report = jobs.propensity_evaluation(spark, small).collect()[0]

@@ -11,27 +11,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.numbers import SCIENTIFIC_NUMERAL, parse_decimal
 from vitrine.schemas import PAYLOAD_FIELDS
 
+STRICT = {"allowSingleQuotes": "false"}
+
 
 def payload_schema(fields=PAYLOAD_FIELDS) -> T.StructType:
-    """Struct of the payload keys as the tracker writes them, with declared types."""
-    return T.StructType([T.StructField(key, dtype, True) for key, _, dtype in fields])
+    """Struct of the payload keys as the tracker writes them, with declared types.
+
+    Decimals are read as text: Spark's JSON reader would drop a comma in them.
+    """
+    return T.StructType([T.StructField(key, T.StringType() if isinstance(dtype, T.DecimalType) else dtype, True)
+                         for key, _, dtype in fields])
 
 
 def parse_payload(c: Column | str, fields=PAYLOAD_FIELDS) -> Column:
     """JSON text to the payload struct."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.from_json(c, payload_schema(fields))
+    return F.when(is_json_object(c), F.from_json(c, payload_schema(fields), STRICT))
 
 
 def payload_columns(struct_col: Column | str, fields=PAYLOAD_FIELDS) -> list[Column]:
     """Flatten the parsed struct into our column names, in declared order."""
     s = F.col(struct_col) if isinstance(struct_col, str) else struct_col
-    return [s.getField(key).alias(name) for key, name, _ in fields]
+    return [(parse_decimal(s.getField(key), dtype.precision, dtype.scale, SCIENTIFIC_NUMERAL)
+             if isinstance(dtype, T.DecimalType) else s.getField(key)).alias(name) for key, name, dtype in fields]
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is a well-formed JSON object (arrays, bare values and broken text are not)."""
+    """True when the text is one well-formed JSON object and nothing else.
+
+    Spark's readers stop at the end of the first value. Inside an array, the
+    text must be the only element, which refuses text or objects after it;
+    inside an object it must be a value, which refuses a closing bracket.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.json_object_keys(c).isNotNull()
+    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", STRICT)
+    inside = F.json_object_keys(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    return F.coalesce((F.size(alone) == 1) & alone[0].isNotNull() & inside.isNotNull(), F.lit(False))

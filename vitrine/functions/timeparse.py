@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups: 1 date, 2 hh:mm, 3 :ss with optional fraction, 4 zone.
-ISO_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 # Export file names: tracker-NN/YYYY-MM-DD/events_HH.csv
-FILE_NAME_PATTERN = r"(\d{4}-\d{2}-\d{2})/events_(\d{2})\.csv$"
+FILE_NAME_PATTERN = r"(\d{4}-\d{2}-\d{2})/events_(\d{2})\.csv\z"
 
 
 def _group(c: Column, pattern: str, idx: int) -> Column:

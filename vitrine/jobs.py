@@ -432,4 +432,4 @@ def user_propensity_ranking(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_root(spark, "ranking")
     features = _stored_features(spark, folder, root)
     model = propensity.fit(features.where(F.col("split") == "train"))
-    return propensity.user_ranking(model, features, top_n=1000)
+    return propensity.user_ranking(model, features)

@@ -1,39 +1,17 @@
-"""Joins of facts to dimensions.
-
-A dimension is broadcast only when a bounded count proves it small; beyond
-the bound the join shuffles both sides, and adaptive query execution splits
-partitions that a hot key makes skewed.
-"""
+"""Joins of facts to dimensions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A dimension of at most this many rows is broadcast to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join `fact` to `dim`.
 
-    Runs as an incremental take of column-less rows: Spark scans one
-    partition, then more only while fewer than `max_rows + 1` rows have been
-    seen, so a large table is not read in full to learn that it is large.
+    Without a hint: adaptive execution broadcasts the dimension when its
+    measured size allows, and otherwise splits partitions that a hot key makes
+    too large.
     """
-    return df.select().offset(max_rows).isEmpty()
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Equi-join `fact` to `dim`, broadcasting `dim` only when its row count is proven small."""
-    if fits_in_rows(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
     return fact.join(dim, on, how)

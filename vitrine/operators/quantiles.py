@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_in_rows
 from vitrine.session import checkpoint_dir
 
 
@@ -57,7 +56,7 @@ def exact_quantiles(
         out = cum_df.groupBy(*group_cols_eff).agg(*aggs)
         return out.drop("_all") if not group_cols else out
 
-    if fits_in_rows(counts, max_unsliced_values):
+    if counts.count() <= max_unsliced_values:
         # Few distinct values in all: one ordered pass per group is cheap.
         w_group = Window.partitionBy(*group_cols_eff)
         return pick(counts.withColumn("_cum", F.sum("_c").over(w_group.orderBy(value_col).rowsBetween(
@@ -84,11 +83,9 @@ def exact_quantiles(
 
 
 def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on keys where null equals null (a null group is a group), broadcasting `small` when proven small."""
+    """Join on keys where null equals null (a null group is a group)."""
     renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                            *[c for c in small.columns if c not in keys])
-    if fits_in_rows(renamed, DEFAULT_MAX_BROADCAST_ROWS):
-        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         c = big[k].eqNullSafe(renamed[f"_k_{k}"])

@@ -24,7 +24,7 @@ from vitrine.functions.text import null_if_empty, repair_payload, repair_payload
 from vitrine.functions.timeparse import parse_event_time
 from vitrine.operators.dedup import record_key
 from vitrine.operators.joins import join_dimension
-from vitrine.schemas import EVENT_COLUMNS, GOLD_COLUMNS, LAYERS, PRODUCT_COLUMNS, SILVER_COLUMNS
+from vitrine.schemas import EVENT_COLUMNS, GOLD_COLUMNS, LAYERS, PAYLOAD_FIELDS, PRODUCT_COLUMNS, SILVER_COLUMNS
 from vitrine.sources.csvfiles import products_from_text, read_event_exports, read_product_csv
 from vitrine.sources.versioned import VersionedTable, create_layers
 
@@ -51,8 +51,11 @@ def bronze_products_rows(catalog_text: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- silver
-def silver_with_keys(bronze: DataFrame, conditional_repair: bool = True) -> DataFrame:
-    """Silver's 17 columns plus `record_key`, before deduplication.
+def silver_with_keys(bronze: DataFrame, conditional_repair: bool = True, fields: Sequence[tuple] = PAYLOAD_FIELDS
+                     ) -> DataFrame:
+    """Silver's columns plus `record_key`, before deduplication.
+
+    `fields` are the payload keys to keep, with column names and types.
 
     The key is a digest of event id, user, type, parsed time and repaired
     payload: the fields that decide whether two records are repeats. The
@@ -66,8 +69,8 @@ def silver_with_keys(bronze: DataFrame, conditional_repair: bool = True) -> Data
     )
     keyed = cleaned.withColumn(
         RECORD_KEY, record_key(cleaned, ["event_id", "user_id", "event_type", "event_ts", "_payload"]))
-    parsed = keyed.withColumn("_p", parse_payload("_payload"))
-    return parsed.select(*SILVER_COLUMNS[:4], *payload_columns("_p"), RECORD_KEY)
+    parsed = keyed.withColumn("_p", parse_payload("_payload", fields))
+    return parsed.select(*SILVER_COLUMNS[:4], *payload_columns("_p", fields), RECORD_KEY)
 
 
 def distinct_by_key(keyed: DataFrame) -> DataFrame:
@@ -81,36 +84,37 @@ def distinct_by_key(keyed: DataFrame) -> DataFrame:
     return keyed.distinct()
 
 
-def silver_events(bronze: DataFrame, conditional_repair: bool = True, columns: Sequence[str] | None = None
-                  ) -> DataFrame:
-    """Silver events: one row per distinct record, 17 typed columns.
+def silver_events(bronze: DataFrame, conditional_repair: bool = True, columns: Sequence[str] | None = None,
+                  fields: Sequence[tuple] = PAYLOAD_FIELDS) -> DataFrame:
+    """Silver events: one row per distinct record, four record columns and those of the payload `fields`.
 
     `columns` keeps only some of them. Every column is determined by the
     record key, so deduplicating the key with just those columns gives
     the same rows; unused JSON fields are then never parsed and the shuffle
     carries only what the caller reads.
     """
-    cols = list(columns or SILVER_COLUMNS)
-    keyed = silver_with_keys(bronze, conditional_repair).select(RECORD_KEY, *cols)
+    cols = list(columns or [*SILVER_COLUMNS[:4], *(name for _, name, _ in fields)])
+    keyed = silver_with_keys(bronze, conditional_repair, fields).select(RECORD_KEY, *cols)
     return distinct_by_key(keyed).select(*cols)
 
 
 # --------------------------------------------------------------------------- gold
 def gold_pairs(silver: DataFrame, products: DataFrame, keep: Sequence[str] = (),
-               columns: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str] | None = None, dimension: Sequence[str] = ("category", "price")) -> DataFrame:
     """Silver rows paired with every product row of equal product id (exact text).
 
     Rows with a null or unknown product id give no pair; a product id listed
-    twice gives two pairs. Keeps gold's columns (or `columns`) plus `keep`.
+    twice gives two pairs. Keeps gold's columns (or `columns`) plus `keep`, with
+    the product columns named in `dimension`.
     """
-    dim = products.select("product_id", "category", "price").where(F.col("product_id").isNotNull())
+    dim = products.select("product_id", *dimension).where(F.col("product_id").isNotNull())
     joined = join_dimension(silver.where(F.col("product_id").isNotNull()), dim, "product_id")
-    return joined.select(*(columns or GOLD_COLUMNS), *keep)
+    return joined.select(*(columns or [*GOLD_COLUMNS[:-2], *dimension]), *keep)
 
 
-def gold_events(silver: DataFrame, products: DataFrame) -> DataFrame:
-    """Gold events: user, type, 12 payload columns, category and price."""
-    return gold_pairs(silver, products)
+def gold_events(silver: DataFrame, products: DataFrame, dimension: Sequence[str] = ("category", "price")) -> DataFrame:
+    """Gold events: user, type, 12 payload columns and the product columns in `dimension`."""
+    return gold_pairs(silver, products, dimension=dimension)
 
 
 # --------------------------------------------------------------------------- single steps
@@ -226,12 +230,20 @@ def append_new_silver(spark: SparkSession, root: str, bronze_increment: DataFram
 
 
 def refresh_gold(spark: SparkSession, root: str, bronze_increment: DataFrame, products: DataFrame,
-                 params: dict | None = None) -> DataFrame:
-    """Bring silver and gold up to date with new bronze records, touching only the new ones."""
+                 params: dict | None = None, increment: str | None = None) -> DataFrame:
+    """Bring silver and gold up to date with new bronze records, touching only the new ones.
+
+    A run that stopped between the two tables can be repeated: silver and gold
+    both record the increment's id, and each takes it once. Without
+    `increment`, the id follows from the records.
+    """
     t = tables(spark, root)
-    new_silver = append_new_silver(spark, root, bronze_increment, params)
-    if new_silver is not None:
-        t["gold.events"].append(gold_events(new_silver, products), params=params)
+    if increment is None:
+        content = bronze_increment.agg(F.count("*"), F.sum(F.xxhash64(*bronze_increment.columns).cast("decimal(38,0)"))).first()
+        increment = f"{content[0]}-{content[1]}"
+    new_silver = append_new_silver(spark, root, bronze_increment, params, idempotency_key=increment)
+    if new_silver is not None and not t["gold.events"].batches_with_param("increment", increment):
+        t["gold.events"].append(gold_events(new_silver, products), params={**(params or {}), "increment": increment})
     return t["gold.events"].read()
 
 

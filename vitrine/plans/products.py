@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.asof import asof_join
-from vitrine.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_in_rows
 from vitrine.plans.medallion import BRONZE_PRODUCTS_SQL, SILVER_EVENTS_SQL
 from vitrine.schemas import PRODUCT_COLUMNS
 from vitrine.sources.versioned import MERGE, VersionedTable, diff_schema
@@ -99,8 +98,7 @@ def latest_change_per_product(changes: DataFrame) -> DataFrame:
         "product_id", "_c.product_name", "_c.category", "_c.price", "_c.brand", "_c.changed_at", "_c.change_id")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `target` whose keys match no source row, plus every source row.
 
     A matched source row replaces all target rows with its key. Two source
@@ -111,8 +109,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     if dup.limit(1).count() > 0:
         raise ValueError(f"source has more than one row for some key {keys}")
     source_keys = source.select(*keys).where(F.col(keys[0]).isNotNull())
-    if fits_in_rows(source_keys, max_broadcast_rows):
-        source_keys = F.broadcast(source_keys)
     kept = target.join(source_keys, keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
