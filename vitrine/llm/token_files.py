@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 # Sequences in one record batch.
 BATCH_SEQUENCES = 256
 # Texts tokenized at a time, and words whose ids a worker keeps.
-BATCH_TEXTS, KEPT_WORDS = 200, 300_000
+BATCH_TEXTS, KEPT_WORDS = 200, 100_000
 _INDEX = "doc_id long, file string, part int, begin long, n_tokens long"
 # White space next to white space or at an end; elsewhere a text can be cut before a blank or line feed without changing its ids.
 _WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
