@@ -11,6 +11,7 @@ from vitrine.functions import (
     parse_decimal,
     parse_event_time,
     parse_payload,
+    payload_columns,
     repair_payload,
     repair_payload_unconditionally,
     strip_outer_quotes,
