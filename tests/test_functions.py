@@ -83,7 +83,7 @@ def test_payload_parsing_is_permissive(spark):
     assert tuple(rows[2]) == ("x", None, None, True)
     assert tuple(rows[3]) == (None, None, None, True)
     for r in rows[4:]:
-        assert (r.id_produto, r.idade, r.renda_mensal_estimada_k) == (None, None, None)
+        assert (r.product_id, r.age, r.monthly_income_k) == (None, None, None)
         assert not r.o
 
 
