@@ -10,6 +10,7 @@ index table says where each document lies.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -27,22 +28,28 @@ from pyspark.sql import functions as F
 # Sequences in one record batch.
 BATCH_SEQUENCES = 256
 # Texts tokenized at a time, and words whose ids a worker keeps.
-BATCH_TEXTS, KEPT_WORDS = 200, 100_000
+BATCH_TEXTS, KEPT_WORDS = 200, 1_000_000
 _INDEX = "doc_id long, file string, part int, begin long, n_tokens long"
-# White space next to white space or at an end; elsewhere a text can be cut before a blank or line feed without changing its ids.
-_WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
-_ENDING = re.compile(r"(.*\w)([.,;:!?]+)", re.DOTALL)
+# The tokenizer always cuts between a letter or digit and the marks that end a word.
+_MARKS = re.compile(r"[^\w\s]+\Z")
 
 
 class Encoder:
-    """Ids of texts, equal to those of the tokenizer on whole texts, from remembered ids of their words."""
+    """Ids of texts, equal to those of the tokenizer on whole texts, from remembered ids of their words.
+
+    A text can be cut before a blank or line feed without changing its ids,
+    unless white space comes before that; such texts are tokenized whole.
+    """
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task on every core; threads of the library would only get in each other's way
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype(np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self._ids: dict[str, bytes] = {}  # of words with the blank or line feed before them
+        self._ids: dict[str, bytes | None] = {}  # of words with the blank or line feed before them; None: no cut after it
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.dtype.char, e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -50,22 +57,28 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         if len(self._ids) > KEPT_WORDS:
             self._ids.clear()
-        new = [w for w in words if w not in self._ids]
-        ends = {w: m for w in new if (m := _ENDING.fullmatch(w)) and m[1][-1].isalnum()}
-        plain = list({ends[w][1] if w in ends else w for w in new} - self._ids.keys())
+        marked, plain = {}, set()
+        for word in words.difference(self._ids):
+            if not word or word[-1].isspace():
+                self._ids[word] = None
+            elif not word[-1].isalnum() and (end := _MARKS.search(word)) and word[end.start() - 1].isalnum() and not any(a in word for a in self._added):
+                marked[word] = word[: end.start()], end[0]
+            else:
+                plain.add(word)
+        plain.update({stem for stem, _ in marked.values()}.difference(self._ids))
         self._ids.update(zip(plain, self._encode([w if w[0] == "\n" else f" {w}" for w in plain]), strict=True))
-        marks = list({m[2] for m in ends.values()})
+        marks = list({m for _, m in marked.values()})
         of_mark = dict(zip(marks, self._encode(marks), strict=True))
-        self._ids.update({w: self._ids[m[1]] + of_mark[m[2]] for w, m in ends.items()})
+        self._ids.update({w: self._ids[stem] + of_mark[m] for w, (stem, m) in marked.items()})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        simple = [not _WIDE_SPACE.search(t) for t in texts]
-        words = [t.replace("\n", " \n").split(" ") for t, s in zip(texts, simple, strict=True) if s]
+        words = [t.replace("\n", " \n").split(" ") for t in texts]
         self._learn(set(chain.from_iterable(w[1:] for w in words)))
-        whole = iter(self._encode([w[0] for w in words] + [t for t, s in zip(texts, simple, strict=True) if not s]))
-        first = [next(whole) for _ in words]
-        joined = iter([b"".join([f, *map(self._ids.__getitem__, w[1:])]) for f, w in zip(first, words, strict=True)])
-        return [next(joined) if s else next(whole) for s in simple]
+        known = [list(map(self._ids.__getitem__, w[1:])) for w in words]
+        # the last word may end in white space, as nothing follows it, but then it isn't worth a case of its own
+        cut = [None not in k and not w[0][-1:].isspace() for w, k in zip(words, known, strict=True)]
+        starts = self._encode([w[0] if c else t for t, w, c in zip(texts, words, cut, strict=True)])
+        return [b"".join([s, *k]) if c else s for s, k, c in zip(starts, known, cut, strict=True)]
 
 
 @lru_cache(maxsize=1)
