@@ -44,9 +44,11 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         # Spark runs a task on every core; threads of the library would only get in each other's way
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._model = self._tokenizer.model
+        self._spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype(np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self._ids: dict[str, bytes | None] = {}  # of words with the blank or line feed before them; None: no cut after it
@@ -54,6 +56,24 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.dtype.char, e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, each with the blank or line feed before it.
+
+        The tokenizer cuts such a word nowhere but after a line feed, so it can
+        go to the vocabulary directly, in the spelling that has a character per byte.
+        """
+        if not words:
+            return []
+        blank, feed = (self._spell(c)[0][0] for c in " \n")
+        after_feed = self._encode(["\n"])[0]
+        spelled = self._spell("".join(w if w[0] == "\n" else f" {w}" for w in words))[0][0].replace(feed, blank + feed)
+        out = []
+        for word in spelled.split(blank)[1:]:
+            fed = word[0] == feed
+            ids = array(self.dtype.char, [t.id for t in self._model.tokenize(word[1:] if fed else blank + word)]).tobytes()
+            out.append(after_feed + ids if fed else ids)
+        return out
+
     def _learn(self, words: set[str]) -> None:
         if len(self._ids) > KEPT_WORDS:
             self._ids.clear()
@@ -66,6 +86,9 @@ class Encoder:
             else:
                 plain.add(word)
         plain.update({stem for stem, _ in marked.values()}.difference(self._ids))
+        letters = [w for w in plain if w.removeprefix("\n").isalpha() and not any(a in w for a in self._added)]
+        self._ids.update(zip(letters, self._encode_letters(letters), strict=True))
+        plain.difference_update(letters)
         self._ids.update(zip(plain, self._encode([w if w[0] == "\n" else f" {w}" for w in plain]), strict=True))
         marks = list({m for _, m in marked.values()})
         of_mark = dict(zip(marks, self._encode(marks), strict=True))
