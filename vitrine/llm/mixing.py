@@ -15,7 +15,7 @@ from vitrine.llm.words import WORD
 from vitrine.session import checkpoint_dir
 
 # Documents in one range of keys, on average.
-RANGE_DOCUMENTS = 50_000
+RANGE_DOCUMENTS = 5_000
 
 
 def word_count(text: Column) -> Column:
