@@ -2,17 +2,18 @@
 
 import datetime as dt
 import random
-from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from vitrine import jobs
 from vitrine.operators.asof import asof_join
 from vitrine.operators.dedup import distinct_records
 from vitrine.operators.joins import join_dimension
 from vitrine.operators.ranking import number_rows
 from vitrine.operators.quantiles import exact_quantiles
-from vitrine.operators.sessions import label_sessions
+from vitrine.operators.sessions import find_sessions
 from vitrine.plans import analytics
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
@@ -32,36 +33,31 @@ def made_up_events(n=600, seed=3):
 
 
 def brute_sessions(rows, gap=dt.timedelta(minutes=30)):
-    out = []
-    by_user = {}
-    for u, t in rows:
-        by_user.setdefault(u, []).append(t)
-    for u, ts in by_user.items():
-        ts.sort()
-        start = ts[0]
-        prev = ts[0]
-        for t in ts:
-            if t - prev > gap:
-                start = t
-            out.append((u, t, start))
-            prev = t
-    return Counter(out)
-
-
-def test_sessions_match_brute_force(spark):
-    rows = made_up_events()
-    df = spark.createDataFrame(rows, "user_id string, event_ts timestamp")
-    got = Counter((r.user_id, r.event_ts.replace(tzinfo=dt.timezone.utc), r.session_start.replace(tzinfo=dt.timezone.utc))
-                  for r in label_sessions(df).collect())
+    """(user, start, end, events, events at full minutes, least source at the start) of each session."""
+    out, open_session = [], {}
+    for user, t, source in sorted(rows):
+        if user not in open_session or t - open_session[user][-1][0] > gap:
+            open_session[user] = []
+            out.append((user, open_session[user]))
+        open_session[user].append((t, source))
+    return sorted((u, s[0][0], s[-1][0], len(s), sum(t.microsecond == 0 for t, _ in s), min(x for t, x in s if t == s[0][0])) for u, s in out)
+
+
+@pytest.mark.parametrize("bucket_seconds", [600, 1800, 3600])
+def test_sessions_match_brute_force(spark, bucket_seconds):
+    rows = [(u, t, "abc"[i % 3]) for i, (u, t) in enumerate(made_up_events(seed=bucket_seconds))]
+    df = spark.createDataFrame(rows, "user_id string, event_ts timestamp, source string")
+    full = F.date_trunc("second", "event_ts") == F.col("event_ts")
+    found = find_sessions(df, counts={"full": full}, first_values=["source"], bucket_seconds=bucket_seconds).collect()
+    utc = dt.timezone.utc
+    got = sorted((r.user_id, r.session_start.replace(tzinfo=utc), r.session_end.replace(tzinfo=utc), r.events, r.full, r.source) for r in found)
     assert got == brute_sessions(rows)
 
 
-def test_sessions_with_small_buckets_match(spark):
-    rows = made_up_events(seed=9)
-    df = spark.createDataFrame(rows, "user_id string, event_ts timestamp")
-    got = Counter((r.user_id, r.event_ts.replace(tzinfo=dt.timezone.utc), r.session_start.replace(tzinfo=dt.timezone.utc))
-                  for r in label_sessions(df, bucket_seconds=1800).collect())
-    assert got == brute_sessions(rows)
+@pytest.mark.parametrize("job", [jobs.sessionize_users, jobs.session_conversion_by_source, jobs.cart_abandonment])
+def test_events_are_read_once(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
 
 
 def test_asof_join_matches_brute_force(spark):

@@ -51,11 +51,13 @@ def asof_join(
     left_type = l.schema["_l"].dataType
 
     # Seeds: for each (key, bucket) of the left side, the latest right row before the bucket starts.
+    # Only a bucket's last right row can seed later ones, so a key's change log shrinks before it meets in one task.
     buckets = l.select("_k", "_b").distinct()
+    newest = r.groupBy("_k", "_b").agg(F.max_by(F.struct("_t", "_tie", "_v"), F.struct("_t", "_tie")).alias("_r")).select("_k", "_b", "_r.*")
     seed_input = buckets.select(
         "_k", "_b", (F.col("_b") * bucket_us).alias("_t"), F.lit(0).alias("_kind"),
         F.lit(None).cast(r.schema["_tie"].dataType).alias("_tie"), F.lit(None).cast(value_type).alias("_v"),
-    ).unionByName(r.select("_k", "_b", "_t", F.lit(1).alias("_kind"), "_tie", "_v"))
+    ).unionByName(newest.select("_k", "_b", "_t", F.lit(1).alias("_kind"), "_tie", "_v"))
     per_key = Window.partitionBy("_k").orderBy("_t", "_kind", "_tie").rowsBetween(Window.unboundedPreceding, 0)
     seeds = (
         seed_input.withColumn("_seed", F.last("_v", ignorenulls=True).over(per_key))

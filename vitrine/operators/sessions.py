@@ -3,71 +3,63 @@
 A session starts at a user's first event and at every event more than `gap`
 after the previous one. A plain window per user would put one very active
 account (a shared guest login) into a single task. Instead events are cut into
-(user, hour) buckets, sessions are found inside each bucket in parallel, and a
-small per-(user, bucket) summary stitches sessions that cross bucket edges.
-The summary has at most one row per user and hour, so its window per user is
-bounded by the time span, not by the number of events.
+(user, hour) buckets, each bucket is reduced to its sessions in parallel, and
+these parts are stitched where they cross bucket edges. Parts are more than a
+gap apart within a bucket, so their number per user is bounded by the time
+span, not by the number of events, and events are read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Mapping, Sequence
 
-BUCKET_SECONDS = 3600
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def label_sessions(
+def find_sessions(
     df: DataFrame,
     user_col: str = "user_id",
     ts_col: str = "event_ts",
+    counts: Mapping[str, Column] | None = None,
+    first_values: Sequence[str] = (),
     gap_seconds: int = 1800,
-    bucket_seconds: int = BUCKET_SECONDS,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
-    """Add `session_start`: the time of the first event of each row's session.
+    """One row per session: user, session_start, session_end and events (their number).
 
-    Rows need non-null user and time. A gap of exactly `gap_seconds` continues
-    the session. The bucket must be at least as long as the gap.
+    `counts` adds, by name, the number of the session's events for which a
+    condition holds. `first_values` adds columns as they are at the session's
+    first instant (the least value where several events share it). Rows need
+    non-null user and time. A gap of exactly `gap_seconds` continues the session.
     """
-    if bucket_seconds < gap_seconds:
-        raise ValueError("bucket_seconds must be at least gap_seconds")
-    gap_us = gap_seconds * 1_000_000
-    t = F.unix_micros(F.col(ts_col))
-    rows = df.withColumn("_t", t).withColumn("_bucket", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
-
-    in_bucket = Window.partitionBy(user_col, "_bucket").orderBy("_t")
-    rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
-    # Start of a session inside the bucket (the bucket's first row is provisional).
-    rows = rows.withColumn("_local_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us), F.col("_t")))
-    rows = rows.withColumn(
-        "_local_session", F.last("_local_start", ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    )
-
-    summary = rows.groupBy(user_col, "_bucket").agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
-        F.max("_local_session").alias("_last_local"),
-        F.countDistinct("_local_session").alias("_n_local"),
-    )
-    across = Window.partitionBy(user_col).orderBy("_bucket")
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(across))
-    summary = summary.withColumn(
-        "_continues", F.col("_prev_last").isNotNull() & (F.col("_first") - F.col("_prev_last") <= gap_us)
+    counts, t = counts or {}, F.unix_micros(ts_col)
+    events = df.select(
+        user_col, t.alias("_first"), t.alias("_last"), F.floor(t / (bucket_seconds * 1_000_000)).alias("_bucket"),
+        F.lit(1).alias("events"), *[F.coalesce(c, F.lit(False)).cast("int").alias(name) for name, c in counts.items()],
+        *first_values,
     )
-    # The bucket's last session starts inside it unless the bucket is one continuing session.
-    summary = summary.withColumn(
-        "_anchor", F.when(~F.col("_continues") | (F.col("_n_local") > 1), F.col("_last_local"))
+    totals = ["events", *counts]
+    parts = _joined(events, [user_col, "_bucket"], totals, first_values, gap_seconds)
+    return _joined(parts, [user_col], totals, first_values, gap_seconds).select(
+        user_col, F.timestamp_micros("_first").alias("session_start"), F.timestamp_micros("_last").alias("session_end"),
+        *totals, *first_values,
     )
-    summary = summary.withColumn(
-        "_carry", F.last("_anchor", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    summary = summary.withColumn("_carry_prev", F.lag("_carry").over(across))
-    summary = summary.select(user_col, "_bucket", "_first", "_continues", "_carry_prev")
 
-    joined = rows.join(summary, [user_col, "_bucket"])
-    start_us = F.when(
-        F.col("_continues") & (F.col("_local_session") == F.col("_first")), F.col("_carry_prev")
-    ).otherwise(F.col("_local_session"))
-    return joined.withColumn("session_start", F.timestamp_micros(start_us)).drop(
-        "_t", "_bucket", "_prev", "_local_start", "_local_session", "_first", "_continues", "_carry_prev"
+
+def _joined(parts: DataFrame, keys: Sequence[str], totals: Sequence[str], first_values: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Parts of sessions (from _first to _last), joined where at most a gap lies between them, for each of the keys."""
+    in_order = Window.partitionBy(*keys).orderBy("_first")
+    previous = F.lag("_last").over(in_order)
+    opens = previous.isNull() | (F.col("_first") - previous > gap_seconds * 1_000_000)
+    return (
+        parts.withColumn("_opened", F.when(opens, F.col("_first")))
+        .withColumn("_start", F.last("_opened", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_start")
+        .agg(
+            F.max("_last").alias("_last"),
+            *[F.sum(c).alias(c) for c in totals],
+            *[F.min(F.when(F.col("_first") == F.col("_start"), F.col(c))).alias(c) for c in first_values],
+        )
+        .withColumnRenamed("_start", "_first")
     )

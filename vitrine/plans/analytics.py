@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import iso_weekday, utc_date, utc_hour, week_start
 from vitrine.functions.text import event_kind
 from vitrine.operators.quantiles import approx_quantiles, exact_quantiles
-from vitrine.operators.sessions import label_sessions
+from vitrine.operators.sessions import find_sessions
 from vitrine.plans.medallion import GOLD_EVENTS_SQL, PURCHASE_PAIRS_SQL, SILVER_EVENTS_SQL
 from vitrine.schemas import CART, PURCHASE, VIEW
+from vitrine.session import checkpoint_dir
 
 
 def _count_if(cond: Column) -> Column:
@@ -126,29 +127,21 @@ def top_users_by_purchases(silver: DataFrame, n: int = 20) -> DataFrame:
     return _top(counts, "user_id", "purchases", n)
 
 
-def _sessionized(silver: DataFrame) -> DataFrame:
-    rows = silver.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).select(
-        "user_id", "event_ts", "event_type", "traffic_source")
-    return label_sessions(rows)
+def _sessions(silver: DataFrame) -> DataFrame:
+    """Sessions with their purchases and the traffic source of their first events."""
+    rows = silver.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    return find_sessions(rows, counts={"purchases": _is(PURCHASE)}, first_values=["traffic_source"])
 
 
 def sessionize_users(silver: DataFrame) -> DataFrame:
     """Sessions per user: a gap of more than 30 minutes starts a new one."""
-    return _sessionized(silver).groupBy("user_id", "session_start").agg(
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        _count_if(_is(PURCHASE)).alias("purchases"),
-    )
+    return _sessions(silver).select("user_id", "session_start", "session_end", "events", "purchases")
 
 
 def session_conversion_by_source(silver: DataFrame) -> DataFrame:
     """Share of sessions with a purchase, by the traffic source of the session's first events."""
-    sessions = _sessionized(silver).groupBy("user_id", "session_start").agg(
-        F.min(F.when(F.col("event_ts") == F.col("session_start"), F.col("traffic_source"))).alias("traffic_source"),
-        F.max(_is(PURCHASE).cast("int")).alias("_bought"),
-    )
-    agg = sessions.groupBy("traffic_source").agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum("_bought").cast("long").alias("converted"))
+    agg = _sessions(silver).groupBy("traffic_source").agg(
+        F.count(F.lit(1)).alias("sessions"), _count_if(F.col("purchases") > 0).alias("converted"))
     return agg.select("traffic_source", "sessions", "converted", (F.col("converted") / F.col("sessions")).alias("conversion"))
 
 
@@ -164,19 +157,17 @@ def cart_abandonment(silver: DataFrame, window_hours: int = 24) -> DataFrame:
     """
     if window_hours > 24:
         raise ValueError("window_hours must be at most 24")
-    base = silver.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_ts").isNotNull())
     day_us = 86400 * 1_000_000
     t = F.unix_micros("event_ts")
-    carts = base.where(_is(CART)).select("user_id", "product_id", t.alias("_t"), F.lit(0).alias("_p"),
-                                         F.floor(t / day_us).alias("_day"))
-    buys = base.where(_is(PURCHASE)).select("user_id", "product_id", t.alias("_t"), F.lit(1).alias("_p"),
-                                            F.floor(t / day_us).alias("_own"))
-    buys = buys.select("user_id", "product_id", "_t", "_p",
-                       F.explode(F.array(F.col("_own"), F.col("_own") - 1)).alias("_day"))
+    events = silver.where(
+        F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_ts").isNotNull() & (_is(CART) | _is(PURCHASE))
+    ).select("user_id", "product_id", t.alias("_t"), _is(PURCHASE).cast("int").alias("_p"), F.floor(t / day_us).alias("_own"))
+    days = F.when(F.col("_p") == 1, F.array(F.col("_own"), F.col("_own") - 1)).otherwise(F.array("_own"))
+    placed = events.select("user_id", "product_id", "_t", "_p", F.explode(days).alias("_day"))
     # Newest first; at equal times purchases come before carts so a same-instant purchase counts.
     w = (Window.partitionBy("user_id", "product_id", "_day").orderBy(F.desc("_t"), F.desc("_p"))
          .rowsBetween(Window.unboundedPreceding, 0))
-    marked = carts.unionByName(buys).withColumn("_next_buy", F.min(F.when(F.col("_p") == 1, F.col("_t"))).over(w))
+    marked = placed.withColumn("_next_buy", F.min(F.when(F.col("_p") == 1, F.col("_t"))).over(w))
     cart_rows = marked.where(F.col("_p") == 0).select(
         F.date_from_unix_date(F.col("_day").cast("int")).alias("cart_date"),
         (F.col("_next_buy").isNull() | (F.col("_next_buy") - F.col("_t") > window_hours * 3600 * 1_000_000)).alias("_abandoned"),
@@ -314,11 +305,9 @@ def session_length_distribution(silver: DataFrame) -> DataFrame:
     """Per traffic source that started the session: sessions and exact quartiles of
     session duration (seconds, first to last event) and of events per session.
     """
-    sessions = _sessionized(silver).groupBy("user_id", "session_start").agg(
-        F.min(F.when(F.col("event_ts") == F.col("session_start"), F.col("traffic_source"))).alias("traffic_source"),
-        ((F.unix_micros(F.max("event_ts")) - F.unix_micros(F.min("event_ts"))) / 1e6).alias("duration_s"),
-        F.count(F.lit(1)).alias("events"),
-    )
+    checkpoint_dir(silver.sparkSession)
+    seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6
+    sessions = _sessions(silver).select("traffic_source", seconds.alias("duration_s"), "events").checkpoint()
     duration = exact_quantiles(sessions, ["traffic_source"], "duration_s", [25, 50, 75], prefix="duration_p")
     events = exact_quantiles(sessions, ["traffic_source"], "events", [25, 50, 75], prefix="events_p").drop("n")
     events = events.withColumnRenamed("traffic_source", "_source")
