@@ -60,6 +60,17 @@ def test_scores_on_the_test_tables_stay_in_range(spark, small):
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_a_saved_model_scores_new_events_and_ranks_customers(spark, small, medium, work):
+    features = propensity.training_set(jobs.gold(spark, medium)).checkpoint()
+    scored = propensity.train_and_score(features, f"{work}/saved")
+    assert propensity.evaluate(scored).first().auc_roc >= 0.65
+    events = jobs.gold(spark, small)
+    fresh = jobs.score_events(spark, small, f"{work}/saved")
+    assert fresh.columns == ["user_id", "probability"] and fresh.count() == events.count()
+    ranking = jobs.user_propensity_ranking(spark, small, f"{work}/saved")
+    assert ranking.count() == events.select("user_id").dropna().distinct().count()
+
+
 def test_model_reports_on_the_test_tables(spark, small):
     importance = jobs.feature_importance(spark, small).collect()
     assert len(importance) == 12 and [r.rank for r in importance] == list(range(1, 13))

@@ -120,3 +120,14 @@ def test_reopening_a_root_publishes_its_tables(spark, work):
     found = open_tables(spark, work)
     assert [(x.layer, x.name) for x in found] == [("bronze", "products")]
     assert spark.table("bronze.products").schema["price"].dataType.simpleString() == "int"
+
+
+def test_every_append_takes_as_many_statements(spark, work, monkeypatch):
+    table, run, statements, counts = VersionedTable(spark, work, "silver", "appended"), type(spark).sql, [], []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *args, **kw: statements.append(text) or run(self, text, *args, **kw))
+    for n in range(5):
+        statements.clear()
+        table.append(spark.range(n, n + 1))
+        counts.append(len(statements))
+    assert len(set(counts)) == 1
+    assert [r.id for r in spark.table("silver.appended").orderBy("id").collect()] == list(range(5))

@@ -9,6 +9,7 @@ checkpoint directory and return a read of what they stored.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -428,8 +429,16 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return propensity.feature_importance(propensity.fit(features.where(F.col("split") == "train")))
 
 
-def user_propensity_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def user_propensity_ranking(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """All customers by propensity, from the model saved at `model_path` or, without one, a new fit."""
+    if model_path:
+        return propensity.user_ranking(PipelineModel.load(model_path), gold(spark, folder))
     root = new_work_root(spark, "ranking")
     features = _stored_features(spark, folder, root)
     model = propensity.fit(features.where(F.col("split") == "train"))
     return propensity.user_ranking(model, features)
+
+
+def score_events(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Purchase propensity of every gold event in `folder`, from a saved model; nothing is fitted."""
+    return propensity.score(PipelineModel.load(model_path), gold(spark, folder))

@@ -289,9 +289,9 @@ class VersionedTable:
             f"CREATE TABLE IF NOT EXISTS {gen_table} ({cols}, `_batch` string) USING parquet "
             f"PARTITIONED BY (`_batch`) LOCATION '{gen_path}'"
         )
-        for b in e.batches:
-            self.spark.sql(f"ALTER TABLE {gen_table} ADD IF NOT EXISTS PARTITION (`_batch`='{b}') "
-                           f"LOCATION '{gen_path}/_batch={b}'")
+        parts = " ".join(f"PARTITION (`_batch`='{b}') LOCATION '{gen_path}/_batch={b}'" for b in e.batches)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {gen_table} ADD IF NOT EXISTS {parts}")
         names = ", ".join(f"`{f.name}`" for f in schema.fields)
         in_list = ", ".join(f"'{b}'" for b in e.batches) or "NULL"
         self.spark.sql(
