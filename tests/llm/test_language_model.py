@@ -58,6 +58,32 @@ def test_filter_tells_powers_of_two():
     assert (made.powers(others) == 0).mean() > 0.98
 
 
+def gain_of_pairs(spark, texts):
+    """What pairs add to the log10 probability of a token in texts that are not learnt from."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r for r in score_texts(documents, F.col("doc_id") % 5 != 0).collect() if r.doc_id % 5 == 0]
+    return sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
+
+
+def test_rare_pairs_are_stored_whatever_the_size(spark, monkeypatch):
+    """Each pair occurs about ten times; for a corpus of many shares that is rare, for a small one frequent."""
+    rng = random.Random(2)
+    following = {w: rng.sample(range(1_500), 2) for w in range(1_500)}
+    texts = []
+    for _ in range(600):
+        w, out = rng.randrange(1_500), []
+        for _ in range(50):
+            w = rng.choice(following[w])
+            out.append(f"w{w}")
+        texts.append(" ".join(out))
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 30_000)
+    frequent = gain_of_pairs(spark, texts)
+    monkeypatch.setattr(language_model, "SHARE_BYTES", 2_000)
+    rare = gain_of_pairs(spark, texts)
+    assert frequent > 1
+    assert rare == pytest.approx(frequent, rel=0.1)
+
+
 def test_nothing_to_learn_from(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_texts(documents, F.lit(False)).first()
