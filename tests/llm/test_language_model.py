@@ -84,6 +84,13 @@ def test_rare_pairs_are_stored_whatever_the_size(spark, monkeypatch):
     assert rare == pytest.approx(frequent, rel=0.1)
 
 
+def test_pairs_of_single_texts_get_no_weight(spark):
+    """Words in random order: pairs are known only from the text that holds them and must not make others unlikely."""
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(2_000)}" for _ in range(60)) for _ in range(500)]
+    assert gain_of_pairs(spark, texts) > -0.01
+
+
 def test_nothing_to_learn_from(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_texts(documents, F.lit(False)).first()
