@@ -36,3 +36,16 @@ def test_slots_must_agree(spark):
     found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
     windows = {r.doc_id: r.n_windows for r in found}
     assert windows[1] > windows.get(2, 0)
+
+
+def leaks(spark, item, *texts):
+    """Numbers of the texts that hold the item."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in find_leaks(documents, benchmark).collect()}
+
+
+def test_copies_of_short_items_and_of_items_full_of_numbers_are_found(spark):
+    item = "What is 12 + 7 * 3 - 4?"
+    assert leaks(spark, item, FILLER + ". " + item, FILLER + item, item.replace("12", "13"), FILLER) == {0, 1}
+    assert leaks(spark, "Name three primes", FILLER + "name three primes", "Name four primes") == {0}

@@ -5,11 +5,15 @@ placeholders, other words are lower-cased, punctuation goes. Equal template
 windows of a document and a benchmark item are found by hash. A window counts
 only if its placeholders agree: wherever the item repeats a value, the document
 repeats one too.
+
+Windows of plain words are compared as well: they find
+word-for-word copies of items that are short or consist mostly of numbers, whose
+templates say too little.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,50 +63,66 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-class Templates:
-    """Template words of some texts: `words` (hashes, placeholders as small numbers) and the `values` they stand for."""
-
-    def __init__(self, texts: Texts):
-        first = texts.data[texts.starts] if len(texts.starts) else np.zeros(0, np.uint8)
-        stops = np.concatenate([[0], np.cumsum(_STOP[texts.data])])
-        lower = _LOWER[texts.data]
-        original, texts.data = texts.data, lower
-        values = texts.hashes()[0]
-        texts.data = original
-        text = texts.text_of_word()
-        follows = np.zeros(len(first), bool)  # on a word of the same sentence
-        follows[1:] = (text[1:] == text[:-1]) & (stops[texts.starts[1:]] == stops[texts.ends[:-1]])
-        number = _DIGIT[first]
-        name = follows & (first >= ord("A")) & (first <= ord("Z"))
-        near = np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)
-        unit = (_UNIT_HASHES[near] == values) & ~name
+class Words:
+    """Some words of texts: `words` (hashes, placeholders as small numbers), the `values` they stand for, and where each stands."""
+
+    def __init__(self, words: np.ndarray, values: np.ndarray, text: np.ndarray, slots: np.ndarray, keep: np.ndarray):
+        self.words, self.values, self.text, self.slots = words[keep], values[keep], text[keep], slots[keep]
+        self.at = np.flatnonzero(keep)
+
+
+def readings(texts: Texts) -> Iterator[Words]:
+    """The plain words of some texts, then their templates."""
+    first = texts.data[texts.starts] if len(texts.starts) else np.zeros(0, np.uint8)
+    stops = np.concatenate([[0], np.cumsum(_STOP[texts.data])])
+    lower = _LOWER[texts.data]
+    original, texts.data = texts.data, lower
+    values = texts.hashes()[0]
+    texts.data = original
+    text = texts.text_of_word()
+    same_text = np.zeros(len(first), bool)
+    same_text[1:] = text[1:] == text[:-1]
+    follows = same_text.copy()  # on a word of the same sentence
+    follows[1:] &= stops[texts.starts[1:]] == stops[texts.ends[:-1]]
+    number = _DIGIT[first]
+    capital = (first >= ord("A")) & (first <= ord("Z"))
+    near = np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)
+    is_unit = _UNIT_HASHES[near] == values
+    yield Words(values, values, text, np.zeros(len(values), bool), np.ones(len(values), bool))
+    for names in (np.zeros(len(first), bool),):
+        name = (capital & follows) | names
+        unit = is_unit & ~name
         words = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], values)
         keep = np.ones(len(words), bool)  # a name of several words is one name
-        keep[1:] = ~(name[1:] & name[:-1])
-        self.words, self.values, self.text = words[keep], values[keep], text[keep]
-        self.slots = (number | name | unit)[keep]
+        keep[1:] = ~(name[1:] & name[:-1] & follows[1:])
+        yield Words(words, values, text, number | name | unit, keep)
 
 
 def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Template windows of benchmark items; windows that are mostly placeholders say too little."""
+    """Windows of benchmark items; templates that are short or mostly placeholders say too little."""
     for batch in batches:
         rows = defaultdict(list)
         for texts in text_slices(batch.column("text"), _inside):
-            made = Templates(texts)
-            edges = np.searchsorted(made.text, np.arange(texts.count + 1))
-            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                size = int(min(WINDOW, b - a))
-                if size < 5:
-                    continue
-                for at, h in zip(range(a, b - size + 1), windows(made.words[a:b], size), strict=True):
-                    if 2 * made.slots[at : at + size].sum() <= size:
-                        rows["hash"].append(int(h.astype(np.int64)))
-                        rows["size"].append(size)
-                        rows["item_id"].append(batch.column("item_id")[texts.first + i].as_py())
-                        rows["values"].append(made.values[at : at + size].astype(np.int64).tolist())
-                        rows["slots"].append(made.slots[at : at + size].tolist())
+            seen = set()
+            for number, made in enumerate(readings(texts)):
+                edges = np.searchsorted(made.text, np.arange(texts.count + 1))
+                for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                    size = int(min(WINDOW, b - a))
+                    if size < (5 if number else 1):
+                        continue
+                    for at, h in zip(range(a, b - size + 1), windows(made.words[a:b], size), strict=True):
+                        start = int(made.at[at])
+                        if 2 * made.slots[at : at + size].sum() <= size and (start, size, h) not in seen:
+                            seen.add((start, size, h))
+                            rows["hash"].append(int(h.astype(np.int64)))
+                            rows["size"].append(size)
+                            rows["item_id"].append(batch.column("item_id")[texts.first + i].as_py())
+                            rows["row"].append(batch.column("row")[texts.first + i].as_py())
+                            rows["start"].append(start - int(texts.word_offsets[i]))
+                            rows["values"].append(made.values[at : at + size].astype(np.int64).tolist())
+                            rows["slots"].append(made.slots[at : at + size].tolist())
         if rows:
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_())]
+            kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.list_(pa.int64()), pa.list_(pa.bool_())]
             yield pa.record_batch([pa.array(v, t) for v, t in zip(rows.values(), kinds, strict=True)], names=list(rows))
 
 
@@ -116,22 +136,24 @@ class _Index:
             hashes = np.array([r["hash"] for r in own], np.int64)
             known = np.zeros(1 << 20, bool)
             known[hashes & 0xFFFFF] = True
-            self.by_size[size] = hashes, known, [(r["item_id"], r["values"], r["slots"]) for r in own]
+            self.by_size[size] = hashes, known, [((r["item_id"], r["row"], r["start"]), r["values"], r["slots"]) for r in own]
 
     def search(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
-        """(text, item, windows found) for the texts of a slice."""
-        made = Templates(texts)
-        count: dict[tuple[int, int], int] = defaultdict(int)
-        for size, (hashes, known, items) in self.by_size.items():
-            found = windows(made.words, size).view(np.int64)
-            at = np.flatnonzero(known[found & 0xFFFFF])
-            at = at[made.text[at] == made.text[at + size - 1]]
-            low, high = (np.searchsorted(hashes, found[at], side) for side in ("left", "right"))
-            for p, a, b in zip(at[low < high], low[low < high], high[low < high], strict=True):
-                values = made.values[p : p + size].view(np.int64).tolist()
-                for item, expected, slots in items[a:b]:
-                    if _consistent(expected, values, slots):
-                        count[int(made.text[p]), item] += 1
+        """(text, item, windows found) for the texts of a slice; a window found in several readings counts once."""
+        hits: set[tuple] = set()
+        for made in readings(texts):
+            for size, (hashes, known, items) in self.by_size.items():
+                found = windows(made.words, size).view(np.int64)
+                at = np.flatnonzero(known[found & 0xFFFFF])
+                at = at[made.text[at] == made.text[at + size - 1]]
+                low, high = (np.searchsorted(hashes, found[at], side) for side in ("left", "right"))
+                hit = low < high
+                for p, a, b in zip(at[hit], low[hit], high[hit], strict=True):
+                    values = made.values[p : p + size].view(np.int64).tolist()
+                    for window, expected, slots in items[a:b]:
+                        if _consistent(expected, values, slots):
+                            hits.add((int(made.text[p]), int(made.at[p]), window))
+        count = Counter((text, item) for text, _, (item, _, _) in hits)
         return ((t, i, n) for (t, i), n in sorted(count.items()))
 
 
@@ -143,20 +165,21 @@ def _consistent(expected: list[int], values: list[int], slots: list[bool]) -> bo
 
 def _indexes(benchmark: DataFrame) -> Iterator[_Index]:
     """The benchmark's windows in blocks of bounded size."""
-    chosen = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = chosen.where("item_id is not null").mapInArrow(_index_rows, "hash long, size int, item_id long, values array<long>, slots array<boolean>")
+    chosen = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    columns = "hash long, size int, item_id long, row long, start long, values array<long>, slots array<boolean>"
+    rows = chosen.where("item_id is not null").mapInArrow(_index_rows, columns)
     blocks = rows.count() // BLOCK_WINDOWS + 1
     for block in range(blocks):
-        yield _Index(rows.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == block).collect())
+        yield _Index(rows.where(F.pmod(F.xxhash64("item_id", "start"), F.lit(blocks)) == block).collect())
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items in documents: doc_id, item_id and n_windows, the template windows they share.
+    """Benchmark items in documents: doc_id, item_id and n_windows, the windows they share.
 
     Every document is held against every window of the benchmark, which is
     passed to the tasks in blocks of bounded size. Null and empty texts hold
-    nothing; items of fewer than five words are not searched; rows that repeat
-    a doc_id or item_id add up. Other columns are ignored.
+    nothing; items of fewer than five words are found word for word only; rows
+    that repeat a doc_id or item_id add up. Other columns are ignored.
     """
     schema, out = "doc_id long, item_id long, n_windows long", None
     chosen = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
