@@ -49,3 +49,12 @@ def test_copies_of_short_items_and_of_items_full_of_numbers_are_found(spark):
     item = "What is 12 + 7 * 3 - 4?"
     assert leaks(spark, item, FILLER + ". " + item, FILLER + item, item.replace("12", "13"), FILLER) == {0, 1}
     assert leaks(spark, "Name three primes", FILLER + "name three primes", "Name four primes") == {0}
+
+
+def test_first_words_of_sentences_match_as_words_and_as_names(spark):
+    item = "Anna buys 3 books at 12 dollars each"
+    assert leaks(spark, item, "Ben buys 4 books at 15 dollars each", "so Ben buys 4 books at 15 dollars each", "Ben sells 4 books at 15 dollars each") == {0, 1}
+    item = "What is the capital of France"
+    assert leaks(spark, item, "they asked " + item, "they asked what is the capital of Spain", "they asked who is the king of France") == {0, 1}
+    item = "when Anna has 3 books, how many are left"
+    assert leaks(spark, item, "Ben has 4 books. How many are left", "when Ben has 4 books. How many are left") == {1}

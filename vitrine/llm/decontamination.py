@@ -6,7 +6,8 @@ windows of a document and a benchmark item are found by hash. A window counts
 only if its placeholders agree: wherever the item repeats a value, the document
 repeats one too.
 
-Windows of plain words are compared as well: they find
+A capital at the start of a sentence may or may not mark a name, so such words
+are tried both ways. Windows of plain words are compared as well: they find
 word-for-word copies of items that are short or consist mostly of numbers, whose
 templates say too little.
 """
@@ -72,7 +73,11 @@ class Words:
 
 
 def readings(texts: Texts) -> Iterator[Words]:
-    """The plain words of some texts, then their templates."""
+    """The plain words of some texts, then their templates.
+
+    Capitalised words that start a sentence are taken as names or not, in all
+    four ways for two such words in a row.
+    """
     first = texts.data[texts.starts] if len(texts.starts) else np.zeros(0, np.uint8)
     stops = np.concatenate([[0], np.cumsum(_STOP[texts.data])])
     lower = _LOWER[texts.data]
@@ -86,10 +91,12 @@ def readings(texts: Texts) -> Iterator[Words]:
     follows[1:] &= stops[texts.starts[1:]] == stops[texts.ends[:-1]]
     number = _DIGIT[first]
     capital = (first >= ord("A")) & (first <= ord("Z"))
+    opening = capital & ~follows
+    odd = np.cumsum(opening) % 2 == 1
     near = np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)
     is_unit = _UNIT_HASHES[near] == values
     yield Words(values, values, text, np.zeros(len(values), bool), np.ones(len(values), bool))
-    for names in (np.zeros(len(first), bool),):
+    for names in (np.zeros(len(first), bool), opening, opening & odd, opening & ~odd):
         name = (capital & follows) | names
         unit = is_unit & ~name
         words = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], values)
