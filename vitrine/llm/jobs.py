@@ -15,6 +15,7 @@ from vitrine.llm import decontamination, mixing, pii, secrets, toxicity
 from vitrine.llm.embedding_dedup import near_embeddings
 from vitrine.llm.language_model import score_texts
 from vitrine.llm.near_dedup import near_duplicates
+from vitrine.llm.piece_tokens import decode_texts, encode_texts
 from vitrine.llm.substring_dedup import remove_repeats
 from vitrine.llm.token_files import read_token_documents, write_token_files
 from vitrine.session import new_work_root
@@ -91,3 +92,16 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = score_texts(_table(spark, folder, "documents"), learn_from=~held_out)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def piece_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Piece ids of all documents and the texts that they decode to, as digests."""
+    with open(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    coded = decode_texts(encode_texts(_table(spark, folder, "documents"), model), model)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

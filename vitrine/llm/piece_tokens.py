@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import codecs
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -23,7 +22,6 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Words and pairs of neighbouring pieces that a worker remembers, and texts handled at a time.
 KEPT_WORDS, PAIR_PLACES, BATCH_TEXTS = 800_000, 1 << 21, 500
@@ -137,7 +135,7 @@ class PieceCoder:
         # All words are read at once: where each stands, the piece it tries there and the one before.
         chosen, back = np.full(len(text), -1), np.zeros(len(text) + 1, np.int64)
         failed = np.zeros(len(text) // 8 + 1, np.uint8)  # a bit per position
-        at, before = starts, np.full(len(words), -1)
+        at, before = starts.copy(), np.full(len(words), -1)
         piece = longest[at]
         while len(at):
             to = at + self._sizes[piece]
@@ -204,3 +202,39 @@ class PieceCoder:
 def _coder(model: bytes) -> PieceCoder:
     """The coder of this worker, with the words that its earlier tasks have met."""
     return PieceCoder(model)
+
+
+def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
+    """Each document's doc_id and its piece ids, without begin and end marks.
+
+    `model` holds the bytes of the vocabulary's file. Null and empty texts have
+    no ids; repeated rows and null doc_ids are kept; other columns are not read.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(model)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                some = batch.slice(at, BATCH_TEXTS)
+                ids = coder.encode([t or "" for t in some.column(1).to_pylist()])
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+                flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                yield pa.record_batch([some.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], names=["doc_id", "ids"])
+
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, ids array<int>")
+
+
+def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
+    """doc_id, ids and the text that the ids stand for; null ids give an empty text."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(model)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                some = batch.slice(at, BATCH_TEXTS)
+                texts = pa.array([coder.decode(x or []) for x in some.column(1).to_pylist()], pa.string())
+                yield pa.record_batch([*some.columns, texts], names=["doc_id", "ids", "text"])
+
+    doc_id = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {doc_id}, ids array<int>, text string")
