@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, mixing, pii, secrets, toxicity
+from vitrine.llm.collocations import collocations
 from vitrine.llm.embedding_dedup import near_embeddings
+from vitrine.llm.embedding_whitening import in_steps, whiten
 from vitrine.llm.language_model import score_texts
 from vitrine.llm.near_dedup import near_duplicates
 from vitrine.llm.piece_tokens import decode_texts, encode_texts
@@ -105,3 +107,14 @@ def piece_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = N
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest uncorrelated axes."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", in_steps(F.col("embedding")).alias("steps"))
+    return whiten(vectors, most=32).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"), least=10, inside_percent=50, most=2000)
