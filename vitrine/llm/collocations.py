@@ -14,14 +14,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import text_slices
+from vitrine.llm.words import mix, text_slices
 from vitrine.session import checkpoint_dir
 
 # Bytes of words whose phrases are counted together before they are sent.
-COUNTED_BYTES = 24 << 20
+COUNTED_BYTES = 16 << 20
+# Bits of the filter of frequent pairs that every task gets (16 MB), and parts of a language ranked apart at first.
+FILTER_BITS, RANKED_PARTS = 1 << 27, 64
 _COUNTS = "lang string, size int, phrase string, n long"
 
 _ENDS = np.zeros(256, bool)
@@ -41,60 +44,126 @@ def _pieces_and_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         yield piece, pa.StringArray.from_buffers(len(piece), pa.py_buffer(sizes), pa.py_buffer(letters))
 
 
-def _count(lang: str, parts: list[tuple[np.ndarray, pa.Array]], longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of up to `longest` words, each distinct one once; size 0 counts all words."""
-    words = pa.chunked_array([w for _, w in parts]).combine_chunks().dictionary_encode()
-    ids, names = words.indices.to_numpy().astype(np.int64), words.dictionary
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word of a column without empty ones."""
+    parts = [some.hashes()[0] for some in text_slices(words, lambda data: np.ones(len(data), bool))]
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
+def _places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bit of the filter that belongs to a pair of hashed words."""
+    return (mix(first * np.uint64(0x9E3779B97F4A7C15) + second) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _table(lang: str, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.repeat(lang, len(n)), pa.repeat(pa.scalar(size, pa.int32()), len(n)), phrases, pa.array(n)], names=["lang", "size", "phrase", "n"])
+
+
+def _join(before: pa.Array, words: pa.Array, keys: np.ndarray) -> pa.Array:
+    """Phrases from keys that name the one without its last word, and that word."""
+    return pc.binary_join_element_wise(before.take(pa.array(keys // len(words))), words.take(pa.array(keys % len(words))), " ")
+
+
+def _count(lang: str, parts: list[tuple[np.ndarray, pa.Array]], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Counts of words and pairs, each distinct one once, and as size 0 of all words.
+
+    With a filter of frequent pairs, counts of three words both of whose pairs pass it.
+    """
+    coded = pa.chunked_array([w for _, w in parts]).combine_chunks().dictionary_encode()
+    ids, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary
     step = np.array([p[-1] + 1 if len(p) else 0 for p, _ in parts])
     piece = np.concatenate([p + before for (p, _), before in zip(parts, np.cumsum(step) - step, strict=True)])
-    phrase, texts = ids, names
-    sizes, found, counts = [np.zeros(1, np.int32)], [pa.array([""])], [np.array([len(ids)])]
-    for size in range(1, longest + 1):
-        if size > 1:  # a phrase is the number of the one without its last word, and that word
-            whole = piece[size - 1 :] == piece[: len(piece) - size + 1]
-            key = np.where(whole & (phrase[: len(whole)] >= 0), phrase[: len(whole)] * len(names) + ids[size - 1 :], -1)
-            distinct, phrase = np.unique(key, return_inverse=True)
-            gone = int(len(distinct) and distinct[0] < 0)
-            phrase, distinct = phrase - gone, distinct[gone:]
-            texts = pc.binary_join_element_wise(texts.take(pa.array(distinct // len(names))), names.take(pa.array(distinct % len(names))), " ")
-        n = np.bincount(phrase[phrase >= 0], minlength=len(texts))
-        sizes.append(np.full(len(n), size, np.int32))
-        found.append(texts)
-        counts.append(n)
-    table = pa.table({"size": np.concatenate(sizes), "phrase": pa.chunked_array(found), "n": np.concatenate(counts)})
-    yield from table.add_column(0, "lang", pa.repeat(lang, len(table))).to_batches(max_chunksize=50_000)
-
-
-def phrase_counts(documents: DataFrame, longest: int = 3) -> DataFrame:
-    """lang, size, phrase and n: how often each phrase of up to `longest` words occurs; size 0 counts all words.
-
-    Letters A to Z are lower-cased. Phrases do not reach over a text's end, a
-    line's end or the marks . , ; : ! ?, and a null lang counts as "und".
-    """
+    together = piece[1:] == piece[:-1]
+    pairs = ids[:-1] * len(words) + ids[1:]
+    if frequent is None:
+        yield _table(lang, 0, pa.array([""]), np.array([len(ids)]))
+        yield _table(lang, 1, words, np.bincount(ids, minlength=len(words)))
+        distinct, n = np.unique(pairs[together], return_counts=True)
+        yield _table(lang, 2, _join(words, words, distinct), n)
+    else:
+        hashes = _word_hashes(words)[ids]
+        place = _places(hashes[:-1], hashes[1:])
+        together &= (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+        at = np.flatnonzero(together[1:] & together[:-1])
+        distinct, pair = np.unique(pairs[at], return_inverse=True)
+        triples, n = np.unique(pair * len(words) + ids[at + 2], return_counts=True)
+        yield _table(lang, 3, _join(_join(words, words, distinct), words, triples), n)
+
+
+def _counted(texts: DataFrame, frequent: Broadcast | None = None) -> DataFrame:
+    """Counts over all texts; tasks add up what they can before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         held: dict[str, list] = {}
-        size: dict[str, int] = {}
+        size = 0
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
-                texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-                for piece, words in _pieces_and_words(texts):
+                for piece, words in _pieces_and_words(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
                     held.setdefault(lang, []).append((piece, words))
-                    size[lang] = size.get(lang, 0) + words.nbytes
-                    if size[lang] > COUNTED_BYTES:
-                        yield from _count(lang, held.pop(lang), longest)
-                        del size[lang]
-            if sum(size.values()) > 2 * COUNTED_BYTES:  # many languages with little text each
-                for lang in list(held):
-                    yield from _count(lang, held.pop(lang), longest)
-                size.clear()
+                    size += words.nbytes
+                    if size > COUNTED_BYTES:
+                        for each in list(held):
+                            yield from _count(each, held.pop(each), known)
+                        size = 0
         for lang, parts in held.items():
-            yield from _count(lang, parts, longest)
+            yield from _count(lang, parts, known)
 
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").isNotNull())
     return texts.mapInArrow(count, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _pair_filter(pairs: DataFrame) -> bytes:
+    """One bit for each pair, as a table of FILTER_BITS bits, whatever their number."""
+    block = 1 << 16  # bytes
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS // 8, np.uint8)
+        for batch in batches:
+            place = _places(*(_word_hashes(batch.column(c)) for c in ("head", "tail")))
+            np.bitwise_or.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+        blocks = bits.reshape(-1, block)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch([pa.array(used), pa.array([blocks[i].tobytes() for i in used], pa.binary())], names=["block", "bits"])
+
+    def unite(rows: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce([np.frombuffer(x.as_buffer(), np.uint8) for x in rows.column("bits")])
+        return pa.table({"block": rows.column("block")[:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    schema = "block long, bits binary"
+    out = np.zeros((FILTER_BITS // 8 // block, block), np.uint8)
+    for row in pairs.select("head", "tail").mapInArrow(mark, schema).groupBy("block").applyInArrow(unite, schema).collect():
+        out[row.block] = np.frombuffer(row.bits, np.uint8)
+    return out.tobytes()
+
+
+def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
+    """How often each phrase of up to three words occurs, if `least` times or more: lang, size, phrase, n, head, tail.
+
+    Size 0 counts all words of a language. head lacks the phrase's last word, tail its
+    first. Letters A to Z are lower-cased. Phrases do not reach over a text's end, a
+    line's end or the marks . , ; : ! ?, and a null lang counts as "und".
+
+    Three words are frequent only if both pairs in them are. Most are not, and a filter
+    of frequent pairs keeps them out of the shuffle. It has a fixed size; pairs that
+    share a bit by chance cost rows, never results.
+    """
+    checkpoint_dir(documents.sparkSession)
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").isNotNull())
+    last, first = "substring_index(phrase, ' ', -1)", "substring_index(phrase, ' ', 1)"
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return (
+            counts.where((F.col("n") >= least) | (F.col("size") == 0))
+            .withColumn("head", F.expr(f"left(phrase, length(phrase) - length({last}) - 1)"))
+            .withColumn("tail", F.expr(f"substr(phrase, length({first}) + 2)"))
+            .checkpoint()
+        )
+
+    shorter = frequent(_counted(texts))
+    known = documents.sparkSession.sparkContext.broadcast(_pair_filter(shorter.where("size = 2")))
+    return shorter.union(frequent(_counted(texts, known)))
+
+
 def _score(a: Column, left: Column, right: Column) -> Column:
     """floor(1000000 * a * a / (left * right)), exact for counts of up to 15 digits."""
     a, left, right = (c.cast("decimal(15,0)") for c in (a, left, right))
@@ -112,16 +181,7 @@ def collocations(documents: DataFrame, least: int = 10, inside_percent: int = 50
     candidate holds in at least `inside_percent` of their places. Null and empty texts
     have no phrases; repeated rows count each time; other columns are not read.
     """
-    # a part occurs at least as often as its phrase, so rare phrases are not needed from here on
-    checkpoint_dir(documents.sparkSession)
-    last, first = "substring_index(phrase, ' ', -1)", "substring_index(phrase, ' ', 1)"
-    counts = (
-        phrase_counts(documents)
-        .where((F.col("n") >= least) | (F.col("size") == 0))
-        .withColumn("head", F.expr(f"left(phrase, length(phrase) - length({last}) - 1)"))
-        .withColumn("tail", F.expr(f"substr(phrase, length({first}) + 2)"))
-        .checkpoint()
-    )
+    counts = phrase_counts(documents, least)  # the parts of a phrase are at least as frequent
 
     def of_size(size: int) -> DataFrame:
         return counts.where(F.col("size") == size).withColumnRenamed("n", "a")
@@ -151,7 +211,10 @@ def collocations(documents: DataFrame, least: int = 10, inside_percent: int = 50
         .where(F.coalesce(100 * F.col("longest") < inside_percent * F.col("a"), F.lit(True)))
         .drop("longest")
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = apart.union(triples).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    # the best of each part of a language first, so that no task sorts all of one
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    some = apart.union(triples).withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= most)
+    ranked = some.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)
     totals = of_size(0).select("lang", F.col("a").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
