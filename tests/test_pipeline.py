@@ -88,7 +88,7 @@ def test_event_time_quarantine_reasons(spark):
 def test_only_whole_json_objects_and_plain_numerals_are_read(spark):
     # Made-up broken payloads, times and prices for the test.
     good = '{"id_produto":"P1","renda_mensal_estimada_k":"2.5"}'
-    bad = [good + " junk", good + good, good + "]", good + "}", good + "],[{}", good + ',"k":1', "{'id_produto':'P1'}", "[" + good + "]", "null", good[:-1]]
+    bad = [good + " junk", good + good, good + "]", good + "}", good + "],[{}", good + ',"k":1', good + ",{}", "1," + good, "{'id_produto':'P1'}", "[" + good + "]", "null", good[:-1]]
     rows = [("e", "U1", "view", "2024-03-01\n", text) for text in [good, '{"renda_mensal_estimada_k":"2,5"}', *bad]]
     parsed = medallion.parsed_payloads(spark.createDataFrame(rows, BRONZE).withColumn("file_name", F.col("payload")))
     got = {r.file_name: (r.product_id, r.monthly_income_k) for r in parsed.collect()}
@@ -100,6 +100,15 @@ def test_only_whole_json_objects_and_plain_numerals_are_read(spark):
     assert medallion.bronze_products_rows(catalog).first().price is None
 
 
+def test_only_the_payload_fields_read_are_parsed(spark):
+    # Made-up records for the test: "value" is a key of the payload too, with an object in it.
+    rows = [("e1", "U1", "view", None, '{"value":{"a":[1]},"id_produto":"P1","regiao":"Sul"}'), ("e2", "U1", "view", None, "{}")]
+    found = medallion.silver_events(spark.createDataFrame(rows, BRONZE), columns=["event_id", "product_id"])
+    assert {tuple(r) for r in found.collect()} == {("e1", "P1"), ("e2", None)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(id_produto" in plan and "StructField(regiao" not in plan and "regiao,StringType" not in plan
+
+
 def test_interrupted_gold_refresh_can_be_repeated(spark, work, monkeypatch):
     # Made-up records for the test.
     record = lambda i: (f"e{i}", "U1", "view", "2024-03-01 10:00:00", '{"id_produto":"P1"}')

@@ -27,9 +27,13 @@ def payload_schema(fields=PAYLOAD_FIELDS) -> T.StructType:
 
 
 def parse_payload(c: Column | str, fields=PAYLOAD_FIELDS) -> Column:
-    """JSON text to the payload struct."""
+    """JSON text to the payload struct.
+
+    The parser is outermost and has no options: only so does Spark leave out
+    the fields that a query does not read. Other text becomes null before it.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(is_json_object(c), F.from_json(c, payload_schema(fields), STRICT))
+    return F.from_json(F.when(is_json_object(c), c), payload_schema(fields))
 
 
 def payload_columns(struct_col: Column | str, fields=PAYLOAD_FIELDS) -> list[Column]:
@@ -43,10 +47,12 @@ def is_json_object(c: Column | str) -> Column:
     """True when the text is one well-formed JSON object and nothing else.
 
     Spark's readers stop at the end of the first value. Inside an array, the
-    text must be the only element, which refuses text or objects after it;
-    inside an object it must be a value, which refuses a closing bracket.
+    text must be a list of elements, which refuses text or objects after it
+    and named values; inside an object it must be a value, which refuses a
+    closing bracket and elements without a name. Only one object is both.
+    The one field asked for keeps Spark from building the others.
     """
     c = F.col(c) if isinstance(c, str) else c
-    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", STRICT)
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<struct<value:string>>", STRICT)
     inside = F.json_object_keys(F.concat(F.lit('{"value":'), c, F.lit("}")))
-    return F.coalesce((F.size(alone) == 1) & alone[0].isNotNull() & inside.isNotNull(), F.lit(False))
+    return F.coalesce(inside.isNotNull() & F.exists(listed, lambda x: x.isNotNull()), F.lit(False))
