@@ -57,6 +57,11 @@ def event_kind(c: Column | str = "event_type") -> Column:
     return F.lower(trim_spaces(c))
 
 
+def customer_id(c: Column | str = "user_id") -> Column:
+    """The customer a user id stands for: trimmed of spaces and lower-cased; null for empty text."""
+    return null_if_empty(F.lower(trim_spaces(c)))
+
+
 def _nfc_udf():
     # Built inside a function so executors receive the function itself and need not import this package.
     @F.pandas_udf("string")

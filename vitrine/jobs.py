@@ -17,7 +17,7 @@ from vitrine.functions.text import collapse_doubled_quotes as fn_collapse
 from vitrine.functions.text import strip_outer_quotes as fn_strip
 from vitrine.functions.text import trim_spaces
 from vitrine.functions.timeparse import parse_event_time
-from vitrine.plans import analytics, medallion, products, profiles, propensity, quality
+from vitrine.plans import analytics, erasure, medallion, products, profiles, propensity, quality
 from vitrine.schemas import LAYERS
 from vitrine.session import new_work_root
 from vitrine.sources.given import read_given
@@ -92,6 +92,13 @@ def gold_events(spark: SparkSession, folder: str) -> DataFrame:
     return t["gold.events"].read()
 
 
+def inactive_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all layers, then erase customers away for more than 90 days from every version of them."""
+    root = new_work_root(spark, "erasure")
+    medallion.store_layers(spark, root, bronze(spark, folder), bronze_products(spark, folder))
+    return erasure.erase_inactive(spark, root)[0]
+
+
 def unconditional_quote_repair(spark: SparkSession, folder: str) -> DataFrame:
     return medallion.unconditional_quote_repair(raw_events(spark, folder))
 

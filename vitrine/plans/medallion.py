@@ -247,6 +247,18 @@ def refresh_gold(spark: SparkSession, root: str, bronze_increment: DataFrame, pr
     return t["gold.events"].read()
 
 
+def store_layers(spark: SparkSession, root: str, events: DataFrame, products: DataFrame) -> dict[str, VersionedTable]:
+    """Store bronze events and products, then silver and gold, each from the stored tables before it."""
+    create_layers(spark, LAYERS)
+    t = tables(spark, root)
+    t["bronze.events"].replace(events, {"source": "event exports"})
+    t["bronze.products"].replace(products, {"source": "product csv"})
+    store_silver(spark, root, t["bronze.events"].read(), {"source": "bronze.events"})
+    t["gold.events"].replace(gold_events(t["silver.events"].read(), t["bronze.products"].read()),
+                             {"source": "silver.events, bronze.products"})
+    return t
+
+
 def rebuild(spark: SparkSession, root: str, event_paths: str | Sequence[str], product_paths: str | Sequence[str],
             recursive: bool = False) -> DataFrame:
     """Rebuild bronze events, bronze products, silver and gold in order.
@@ -256,13 +268,8 @@ def rebuild(spark: SparkSession, root: str, event_paths: str | Sequence[str], pr
     `event_paths` are export files or globs, or with `recursive` a landing
     folder. Returns one row per stored table with its row count.
     """
-    create_layers(spark, LAYERS)
-    t = tables(spark, root)
-    t["bronze.events"].replace(read_event_exports(spark, event_paths, recursive=recursive), {"source": "event exports"})
-    t["bronze.products"].replace(read_product_csv(spark, product_paths), {"source": "product csv"})
-    store_silver(spark, root, t["bronze.events"].read(), {"source": "bronze.events"})
-    t["gold.events"].replace(gold_events(t["silver.events"].read(), t["bronze.products"].read()),
-                             {"source": "silver.events, bronze.products"})
+    t = store_layers(spark, root, read_event_exports(spark, event_paths, recursive=recursive),
+                     read_product_csv(spark, product_paths))
     counts = [
         t[name].read().select(F.lit(name.split(".")[0]).alias("layer"), F.lit(name.split(".")[1]).alias("table_name"),
                               F.count(F.lit(1)).alias("row_count"))

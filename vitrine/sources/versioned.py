@@ -16,8 +16,13 @@ its schema (for example a record key that incremental loads check against).
 Readers see only the schema's columns unless they ask for the hidden ones.
 
 Writes store data first and append the history row last; a failed data write
-is therefore never visible. Limits: one writer per table, no transaction
-spanning tables, and an upsert rewrites the table.
+is therefore never visible. Limits: one writer per table and no transaction
+spanning tables.
+
+A version may leave out some files of its batches: an upsert stores the
+touched files' other rows anew and shares the untouched files with the version
+before, and `erase` does the same for every version. A history row can be
+revised that way; the highest revision of a version counts.
 
 For SQL users each table is published in the session catalog as the view
 `<layer>.<table>` over its current version.
@@ -29,9 +34,10 @@ import datetime as dt
 import getpass
 import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +54,8 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("hidden_json", T.StringType(), True),
         T.StructField("partition_by", T.ArrayType(T.StringType()), True),
+        T.StructField("left_out", T.ArrayType(T.StringType()), True),
+        T.StructField("revision", T.IntegerType(), True),
     ]
 )
 
@@ -56,6 +64,10 @@ CREATE_OR_REPLACE = "CREATE OR REPLACE TABLE"
 APPEND = "WRITE"
 RESTORE = "RESTORE"
 MERGE = "MERGE"
+ERASE = "ERASE"
+
+# Batches written by this process. Only their files are ever deleted.
+_written_here: set[str] = set()
 
 
 class VersionError(ValueError):
@@ -99,20 +111,17 @@ class VersionedTable:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return []
             raise
-        rows = sorted(rows, key=lambda r: r.version)
-        seen = set()
-        for r in rows:
-            if r.version in seen:
+        newest = {}
+        for r in sorted(rows, key=lambda r: (r.version, r.revision or 0)):
+            if r.version in newest and (newest[r.version].revision or 0) == (r.revision or 0):
                 raise VersionError(f"table {self.layer}.{self.name}: two history rows share version {r.version}")
-            seen.add(r.version)
-        return rows
+            newest[r.version] = r
+        return list(newest.values())
 
     def history(self) -> DataFrame:
         """One audit row per version, newest first."""
-        self._entries()  # validates version numbers
         return (
-            self.spark.read.schema(HISTORY_SCHEMA)
-            .parquet(self.history_path)
+            self.spark.createDataFrame(self._entries(), HISTORY_SCHEMA)
             .select("version", "timestamp", "user_id", "operation", "operation_parameters", "restored_version")
             .orderBy(F.desc("version"))
         )
@@ -139,7 +148,9 @@ class VersionedTable:
 
     def _append_history(self, operation: str, generation: str, batches: Sequence[str], schema: T.StructType,
                         params: dict | None = None, restored_version: int | None = None,
-                        hidden: T.StructType | None = None, partition_by: Sequence[str] | None = None) -> int:
+                        hidden: T.StructType | None = None, partition_by: Sequence[str] | None = None,
+                        left_out: Iterable[str] = (), revised: Sequence[tuple] = ()) -> int:
+        """Add a version; `revised` rows replace those of earlier versions in the same write."""
         entries = self._entries()
         version = entries[-1].version + 1 if entries else 0
         row = (
@@ -154,8 +165,10 @@ class VersionedTable:
             schema.json(),
             hidden.json() if hidden is not None and hidden.fields else None,
             list(partition_by) if partition_by else None,
+            sorted(left_out) or None,
+            0,
         )
-        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
+        self.spark.createDataFrame([*revised, row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
         self._cached = None
         self.publish()
         return version
@@ -168,12 +181,13 @@ class VersionedTable:
         e = self._entry(version)
         return T.StructType.fromJson(_json_loads(e.hidden_json)) if e.hidden_json else T.StructType([])
 
-    def read(self, version: int | None = None, hidden: bool = False, batches: Sequence[str] | None = None
-             ) -> DataFrame:
+    def read(self, version: int | None = None, hidden: bool = False, batches: Sequence[str] | None = None,
+             files: Iterable[str] | None = None) -> DataFrame:
         """Rows of a version (the current one by default) with that version's own schema.
 
         `hidden` adds the hidden columns; `batches` restricts the read to
-        some of the version's batches (such as the one just appended).
+        some of the version's batches (such as the one just appended) and
+        `files` to some of their files.
         """
         e = self._entry(version)
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
@@ -187,9 +201,17 @@ class VersionedTable:
         df = self.spark.read.schema(full).option("basePath", gen_path).parquet(
             *[f"{gen_path}/_batch={b}" for b in chosen]
         )
+        if files is not None:
+            df = df.where(self._stored_name().isin(sorted(files)))
+        elif e.left_out:
+            df = df.where(~self._stored_name().isin(e.left_out))  # Spark skips the files before it reads any
         # Folder-layout columns not in the schema (hidden ones not asked for) are left out.
         return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
+    def _stored_name(self) -> Column:
+        """The file of a row, named from the table's folder on."""
+        return F.substring_index(F.col("_metadata.file_path"), f"/{self.name}/", -1)
+
     def describe(self, version: int | None = None) -> DataFrame:
         """The schema as rows of `col_name`, `data_type`."""
         rows = [(f.name, f.dataType.simpleString()) for f in self.schema(version).fields]
@@ -206,6 +228,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/g={generation}/_batch={batch}")
         self.last_batch = batch
+        _written_here.add(batch)
         return batch
 
     def partition_columns(self, version: int | None = None) -> list[str]:
@@ -250,7 +273,7 @@ class VersionedTable:
         partition_by = self.partition_columns()
         batch = self._write_batch(aligned, current.generation, partition_by, sort_within)
         return self._append_history(operation, current.generation, list(current.batches) + [batch], merged, params,
-                                    hidden=hidden, partition_by=partition_by)
+                                    hidden=hidden, partition_by=partition_by, left_out=current.left_out or ())
 
     def restore(self, version: int) -> int:
         """Make an earlier version current again as a new version; copies and deletes nothing."""
@@ -258,7 +281,88 @@ class VersionedTable:
         schema = T.StructType.fromJson(_json_loads(e.schema_json))
         return self._append_history(RESTORE, e.generation, list(e.batches), schema,
                                     {"version": version}, restored_version=version,
-                                    hidden=self.hidden_schema(version), partition_by=e.partition_by)
+                                    hidden=self.hidden_schema(version), partition_by=e.partition_by,
+                                    left_out=e.left_out or ())
+
+    # ------------------------------------------------------------------ changes of single files
+    def _stored_files(self, keys: DataFrame, columns: Sequence[str], key: Callable[..., Column], folders: str
+                      ) -> dict[str, bool]:
+        """Each stored file that has rows, and whether one of them has its key in `keys` (distinct, one column)."""
+        types = {f.name: f for f in [*self.schema().fields, *self.hidden_schema().fields]}
+        rows = self.spark.read.schema(T.StructType([types[c] for c in columns])).parquet(f"{self.path}/{folders}")
+        hits = keys.select(F.col(keys.columns[0]).alias("_key"), F.lit(True).alias("_hit"))
+        found = (rows.select(key(*columns).alias("_key"), self._stored_name().alias("_file"))
+                 .join(hits, "_key", "left").groupBy("_file").agg(F.max("_hit").alias("_hit")))
+        return {r["_file"]: bool(r["_hit"]) for r in found.collect()}  # one row per file
+
+    def _store_others(self, entry, files: set[str], keys: DataFrame, columns: Sequence[str],
+                      key: Callable[..., Column], sort_within: Sequence[str] | None, more: DataFrame | None = None) -> str:
+        """Store the rows of `files` whose key is not in `keys`, and the rows of `more`, as a new batch."""
+        rows = self.read(entry.version, hidden=True, batches=[_batch_of(f) for f in files], files=files)
+        hits = keys.select(F.col(keys.columns[0]).alias("_key"))
+        kept = rows.withColumn("_key", key(*columns)).join(hits, "_key", "left_anti").select(*rows.columns)
+        if more is not None:
+            kept = kept.unionByName(more.select(*rows.columns))
+        return self._write_batch(kept, entry.generation, entry.partition_by, sort_within)
+
+    def erase(self, keys: DataFrame, column: str, key: Callable[[str], Column] = F.col,
+              sort_within: Sequence[str] | None = None) -> list[str]:
+        """Erase all rows whose `key(column)` is in `keys`, from every version and every stored file.
+
+        `keys` has one column of distinct values and must stay readable until the
+        call returns. Only files that hold such rows are written anew, without
+        them; version numbers stay, and one version is added for the record. A
+        call that finds no such rows writes nothing. Files of interrupted
+        writes, which no version shows, are searched as well.
+
+        The old files are deleted if this process wrote them. Those of earlier
+        runs leave every version too, but stay on storage: their names, from
+        the table's folder on, are returned for the owner of the storage to
+        delete. DataFrames read from the table before the call are void after it.
+        """
+        stored = self._stored_files(keys, [column], key, "g=*/_batch=*")
+        hit = {f for f, found in stored.items() if found}
+        if not hit:
+            return []
+        by_batch = defaultdict(set)
+        for f in stored:
+            by_batch[_batch_of(f)].add(f)
+        shown = {e.version: {f for b in e.batches for f in by_batch[b]} - set(e.left_out or ()) for e in self._entries()}
+        # Files shown by the same versions are replaced together, so that each version keeps exactly its own rows.
+        groups = defaultdict(set)
+        for f in hit:
+            groups[tuple(v for v, files in shown.items() if f in files)].add(f)
+        added = defaultdict(list)
+        for versions, files in groups.items():
+            if versions:
+                batch = self._store_others(self._entry(versions[-1]), files, keys, [column], key, sort_within)
+                for v in versions:
+                    added[v].append(batch)
+        if added:
+            revised = []
+            for e in self._entries():
+                if e.version in added:
+                    batches, left_out = _without(e, by_batch, hit)
+                    revised.append(tuple({**e.asDict(), "batches": batches + added[e.version], "left_out": left_out,
+                                          "revision": (e.revision or 0) + 1}[c] for c in HISTORY_SCHEMA.names))
+            last = dict(zip(HISTORY_SCHEMA.names, revised[-1])) if self.current_version() in added else self._entry(None).asDict()
+            self._append_history(ERASE, last["generation"], last["batches"], self.schema(), {"files": len(hit)},
+                                 hidden=self.hidden_schema(), partition_by=last["partition_by"],
+                                 left_out=last["left_out"] or (), revised=revised)
+        return self._delete(hit)
+
+    def _delete(self, files: Iterable[str]) -> list[str]:
+        """Delete the files that this process wrote; return the others."""
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        others = []
+        for f in sorted(files):
+            if _batch_of(f) in _written_here:
+                path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{f}")
+                path.getFileSystem(conf).delete(path, False)
+            else:
+                others.append(f)
+        self.spark.catalog.refreshTable(f"`{self.layer}`.`{self.name}`")
+        return others
 
     def batches_with_param(self, key: str, value: str) -> list[str]:
         """Batches added by the write whose parameter `key` equals `value` (empty if none)."""
@@ -294,9 +398,11 @@ class VersionedTable:
             self.spark.sql(f"ALTER TABLE {gen_table} ADD IF NOT EXISTS {parts}")
         names = ", ".join(f"`{f.name}`" for f in schema.fields)
         in_list = ", ".join(f"'{b}'" for b in e.batches) or "NULL"
+        files = ", ".join(f"'{f}'" for f in e.left_out or ())
+        others = f" AND substring_index(_metadata.file_path, '/{self.name}/', -1) NOT IN ({files})" if files else ""
         self.spark.sql(
             f"CREATE OR REPLACE VIEW `{self.layer}`.`{self.name}` AS "
-            f"SELECT {names} FROM {gen_table} WHERE `_batch` IN ({in_list})"
+            f"SELECT {names} FROM {gen_table} WHERE `_batch` IN ({in_list}){others}"
         )
 
 
@@ -326,6 +432,18 @@ def diff_schema(a: T.StructType, b: T.StructType) -> list[tuple[str, str | None,
     return [(n, ta.get(n), tb.get(n)) for n in names if ta.get(n) != tb.get(n)]
 
 
+def _batch_of(file: str) -> str:
+    """The batch of a file named from the table's folder on."""
+    return file.split("/")[1].removeprefix("_batch=")
+
+
+def _without(entry, by_batch: dict[str, set[str]], files: set[str]) -> tuple[list[str], list[str]]:
+    """An entry's batches and left-out files once it no longer shows `files`; batches with nothing left to show go."""
+    hidden = set(entry.left_out or ()) | files
+    batches = [b for b in entry.batches if not by_batch[b] or by_batch[b] - hidden]
+    return batches, sorted(f for b in batches for f in by_batch[b] & hidden)
+
+
 def _user() -> str | None:
     try:
         return getpass.getuser()
