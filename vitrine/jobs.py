@@ -17,7 +17,7 @@ from vitrine.functions.text import collapse_doubled_quotes as fn_collapse
 from vitrine.functions.text import strip_outer_quotes as fn_strip
 from vitrine.functions.text import trim_spaces
 from vitrine.functions.timeparse import parse_event_time
-from vitrine.plans import analytics, erasure, medallion, products, profiles, propensity, quality
+from vitrine.plans import analytics, erasure, journeys, medallion, products, profiles, propensity, quality
 from vitrine.schemas import LAYERS
 from vitrine.session import new_work_root
 from vitrine.sources.given import read_given
@@ -254,6 +254,19 @@ def session_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.session_length_distribution(silver(spark, folder, *SESSION_COLUMNS))
 
 
+def purchase_attribution_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    events = silver(spark, folder, "user_id", "event_ts", "event_type", "traffic_source", "product_id")
+    return journeys.purchase_attribution_by_source(events, bronze_products(spark, folder))
+
+
+def products_also_viewed(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.products_also_viewed(silver(spark, folder, "user_id", "event_type", "product_id"))
+
+
+def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.price_change_impact(silver(spark, folder, "product_id", "event_ts", "event_type"), changes(spark, folder))
+
+
 def approx_distinct_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_users_daily(silver(spark, folder, "event_ts", "user_id"))
 
