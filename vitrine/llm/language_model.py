@@ -39,10 +39,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _END = np.uint64(0x1B873593CC9E2D51)
 # What packed rows hold.
-_WORD, _FREQUENT_WORD, _PAIR, _FREQUENT_PAIR, _ASKED, _COUNT, _LEFT_OUT, _PAIR_OF_FREQUENT = range(8)
+_WORD, _FREQUENT_WORD, _PAIR, _FREQUENT_PAIR, _ASKED, _COUNT, _LEFT_OUT, _PAIR_OF_FREQUENT, _SUMS = range(9)
 _LOW, _RARE = np.uint64((1 << 32) - 1), np.uint64(1 << 39)
 # Steps per power of two in which the product of two frequent words' counts is sent.
 STEPS = 256
+# Neighbouring texts whose sums are put together in one task, as a power of two.
+TEXTS_TOGETHER = 14
 # Tokens counted at a time.
 PIECE_TOKENS = 1 << 20
 
@@ -339,19 +341,32 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
         rows, place = np.unique(np.concatenate([word_row, pair_row, plain_row]).astype(np.int64), return_inverse=True)
         of_word, of_pair = place[: len(words)], place[len(words) :]
         sums = [np.bincount(of_word, x, len(rows)) for x in (count > 0, np.log10((count + 1) / total))]
-        zero = np.zeros(len(rows), np.int64)
-        added = [pa.array(rows), pa.nulls(len(rows), pa.int64()), pa.array(zero), pa.array(sums[0].astype(np.int64)), pa.array(sums[1])]
-        schema = pa.schema(list(_PARTS)[4:])
-        added = pa.table([*added, pa.array(np.bincount(of_pair, gain, len(rows)))], schema=schema)
-        return pa.concat_tables([parts.filter(is_text).select(schema.names).cast(schema), added])
+        packed = _rows(_SUMS, rows >> TEXTS_TOGETHER, [(rows, 8), *((x.astype(np.float64).view(np.uint64), 8) for x in (*sums, np.bincount(of_pair, gain, len(rows))))])
+        added = pa.record_batch([*packed.columns, *(pa.nulls(packed.num_rows, f.type) for f in list(_PARTS)[4:])], schema=_PARTS)
+        own = parts.filter(is_text).select(_PARTS.names).cast(_PARTS)
+        own = own.set_column(0, "bucket", pa.array(own.column("row").to_numpy() >> TEXTS_TOGETHER))
+        return pa.concat_tables([own, pa.Table.from_batches([added])])
+
+    def add_up_texts(parts: pa.Table) -> pa.Table:
+        """Neighbouring texts with what all buckets add to them."""
+        is_text = pc.is_valid(parts.column("row"))
+        own, added = parts.filter(is_text).sort_by("row"), parts.filter(pc.invert(is_text)).select(PACK_SCHEMA.names)
+        rows = own.column("row").to_numpy()
+        sums = [own.column(c).to_numpy().astype(np.float64) for c in ("n_known", "base_score", "gain")]
+        for i in range(added.num_rows):  # one bucket's sums at a time; each has a text once
+            row, *more = unpack_rows(added.slice(i, 1), [8] * 4)
+            at = np.searchsorted(rows, row.astype(np.int64))
+            for total_of, x in zip(sums, more, strict=True):
+                total_of[at] += x.view(np.float64)
+        return pa.table([own.column("doc_id"), own.column("n_tokens"), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "gain"])
 
     columns = "row long, doc_id long, n_tokens long, n_known long, base_score double, gain double"
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text)
     parts = numbered.mapInArrow(score, f"{PACK}, {columns}").groupBy("bucket")
     stored = words.union(paired.where(F.col("target").isin(_PAIR, _COUNT))).groupBy("bucket")
-    sums = parts.cogroup(stored).applyInArrow(look_up, columns).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "gain")]
-    )
+    looked_up = parts.cogroup(stored).applyInArrow(look_up, f"{PACK}, {columns}")
+    sums = looked_up.groupBy("bucket").applyInArrow(add_up_texts, columns.removeprefix("row long, "))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("gain")).alias("score"))
 
 
