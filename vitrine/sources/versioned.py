@@ -16,13 +16,12 @@ its schema (for example a record key that incremental loads check against).
 Readers see only the schema's columns unless they ask for the hidden ones.
 
 Writes store data first and append the history row last; a failed data write
-is therefore never visible. Limits: one writer per table and no transaction
-spanning tables.
+is therefore never visible. Limits: one writer per table no transaction
+spanning tables, and an upsert rewrites the table.
 
-A version may leave out some files of its batches: an upsert stores the
-touched files' other rows anew and shares the untouched files with the version
-before, and `erase` does the same for every version. A history row can be
-revised that way; the highest revision of a version counts.
+A version may leave out some files of its batches: `erase` stores the other
+rows of the files it touches anew and revises the history rows of all versions
+that showed them. The highest revision of a version counts.
 
 For SQL users each table is published in the session catalog as the view
 `<layer>.<table>` over its current version.
@@ -296,13 +295,11 @@ class VersionedTable:
         return {r["_file"]: bool(r["_hit"]) for r in found.collect()}  # one row per file
 
     def _store_others(self, entry, files: set[str], keys: DataFrame, columns: Sequence[str],
-                      key: Callable[..., Column], sort_within: Sequence[str] | None, more: DataFrame | None = None) -> str:
-        """Store the rows of `files` whose key is not in `keys`, and the rows of `more`, as a new batch."""
+                      key: Callable[..., Column], sort_within: Sequence[str] | None) -> str:
+        """Store the rows of `files` whose key is not in `keys` as a new batch."""
         rows = self.read(entry.version, hidden=True, batches=[_batch_of(f) for f in files], files=files)
         hits = keys.select(F.col(keys.columns[0]).alias("_key"))
         kept = rows.withColumn("_key", key(*columns)).join(hits, "_key", "left_anti").select(*rows.columns)
-        if more is not None:
-            kept = kept.unionByName(more.select(*rows.columns))
         return self._write_batch(kept, entry.generation, entry.partition_by, sort_within)
 
     def erase(self, keys: DataFrame, column: str, key: Callable[[str], Column] = F.col,
