@@ -58,3 +58,18 @@ def test_product_csv_types_and_text(spark, tmp_path):
     assert rows[1].category == "Eletrônicos" and rows[1].price == Decimal("200.00")
     assert rows[2].category is None and rows[2].price is None
     assert rows[3].price is None and rows[4].price is None
+
+
+def test_several_tasks_share_a_large_file_without_line_breaks(spark, work):
+    path = f"{work}/events.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id_evento;id_usuario;tipo_evento;timestamp_registro;dados_origem_json\n")
+        f.writelines(f'{i};U{i};visualizar_produto;2024-01-01;"{{""id_produto"": ""P;{i}""}}"\n' for i in range(5000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        shared, whole = (read_event_exports(spark, path, multiline=m) for m in (False, True))
+        assert shared.rdd.getNumPartitions() > 3 and whole.rdd.getNumPartitions() == 1
+        assert shared.count() == 5000 and shared.exceptAll(whole).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

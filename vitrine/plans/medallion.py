@@ -260,16 +260,17 @@ def store_layers(spark: SparkSession, root: str, events: DataFrame, products: Da
 
 
 def rebuild(spark: SparkSession, root: str, event_paths: str | Sequence[str], product_paths: str | Sequence[str],
-            recursive: bool = False) -> DataFrame:
+            recursive: bool = False, multiline: bool = True) -> DataFrame:
     """Rebuild bronze events, bronze products, silver and gold in order.
 
     Each layer is stored as a new version and the next layer reads the stored
     table, so a failure leaves earlier layers' current versions readable.
     `event_paths` are export files or globs, or with `recursive` a landing
-    folder. Returns one row per stored table with its row count.
+    folder. `multiline` tells whether quoted values may hold line breaks; without
+    them, large files are split over tasks. Returns one row per stored table with its row count.
     """
-    t = store_layers(spark, root, read_event_exports(spark, event_paths, recursive=recursive),
-                     read_product_csv(spark, product_paths))
+    t = store_layers(spark, root, read_event_exports(spark, event_paths, recursive=recursive, multiline=multiline),
+                     read_product_csv(spark, product_paths, multiline))
     counts = [
         t[name].read().select(F.lit(name.split(".")[0]).alias("layer"), F.lit(name.split(".")[1]).alias("table_name"),
                               F.count(F.lit(1)).alias("row_count"))

@@ -96,30 +96,34 @@ def read_csv_typed(
     ddl: str,
     sep: str = ",",
     check_header: bool = True,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV with a header into the declared types of `ddl`.
 
     `header` names the file's columns in order; they are bound by position to
-    the DDL's columns.
+    the DDL's columns. Turn `multiline` off for large files whose values hold no
+    line breaks: several tasks then share a file.
     """
     names = [f.name for f in T.StructType.fromDDL(ddl).fields]
-    text = read_delimited_text(spark, paths, header, names, sep=sep, check_header=check_header)
+    text = read_delimited_text(spark, paths, header, names, sep=sep, check_header=check_header, multiline=multiline)
     return typed_columns(text, ddl)
 
 
 def read_event_exports(
-    spark: SparkSession, paths: str | Sequence[str], landing_root: str | None = None, recursive: bool = False
+    spark: SparkSession, paths: str | Sequence[str], landing_root: str | None = None, recursive: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read the tracker's `;`-separated event exports as five text columns.
 
     `paths` are files, globs, or (with `recursive`) a landing folder whose
     `.csv` files are all read. With `landing_root`, a `file_name` column
     holds each file's path relative to that root (for example
-    `tracker-00/2024-01-01/events_00.csv`).
+    `tracker-00/2024-01-01/events_00.csv`). Turn `multiline` off for large
+    files whose values hold no line breaks: several tasks then share a file.
     """
     df = read_delimited_text(
         spark, paths, EVENT_FILE_HEADER, EVENT_COLUMNS, sep=";", with_file_path=landing_root is not None,
-        recursive=recursive, file_pattern="*.csv" if recursive else None,
+        multiline=multiline, recursive=recursive, file_pattern="*.csv" if recursive else None,
     )
     if landing_root is None:
         return df
@@ -137,9 +141,9 @@ def _quote(text: str) -> str:
     return "\\Q" + text + "\\E"
 
 
-def read_product_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_product_csv(spark: SparkSession, paths: str | Sequence[str], multiline: bool = True) -> DataFrame:
     """Read the product dimension CSV: three text columns and price as DECIMAL(18,2)."""
-    return read_csv_typed(spark, paths, PRODUCT_FILE_HEADER, PRODUCT_DDL)
+    return read_csv_typed(spark, paths, PRODUCT_FILE_HEADER, PRODUCT_DDL, multiline=multiline)
 
 
 def products_from_text(df: DataFrame) -> DataFrame:
