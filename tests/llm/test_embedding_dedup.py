@@ -33,3 +33,11 @@ def test_links_match_all_pairs(spark, monkeypatch, size):
 
 def test_empty_table(spark):
     assert near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_spread_vectors_stay_in_one_ball():
+    """Vectors without near neighbours would get a ball each, and more pairs of balls than one product costs."""
+    units = np.random.default_rng(3).normal(size=(2_000, 64))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    away = embedding_dedup._distances(units[:1], units)[0]
+    assert not embedding_dedup._Ball(units, np.arange(2_000), away, 2.0).children

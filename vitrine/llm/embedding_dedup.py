@@ -3,7 +3,9 @@
 Distances between unit vectors follow from their cosine, so a cosine threshold
 is a largest distance. A cover tree nests balls of halving radii. Two balls whose
 centres are farther apart than both radii and that distance hold no pair, so
-whole branches are passed over; the pairs that are found are exact.
+whole branches are passed over; the pairs that are found are exact. A ball whose
+smaller balls would hold only a few vectors each stays whole, because one matrix
+product over it takes less time than the branches.
 
 The upper level of the tree spreads all vectors over balls around a sample of
 them. A vector also visits other balls that could hold a partner, so the tasks of
@@ -24,7 +26,7 @@ from vitrine.llm.components import connected_components
 from vitrine.session import checkpoint_dir
 
 # Vectors of a ball that one task searches, and most balls in the upper tree, whose centres every task holds.
-BALL_VECTORS, MOST_BALLS = 5_000, 20_000
+BALL_VECTORS, MOST_BALLS = 16_000, 20_000
 _LEAF, _ROWS = 64, 512
 _SLACK = 1e-9  # keeps rounding from passing over a pair; cosines decide in the end
 
@@ -42,6 +44,9 @@ class _Ball:
         while len(members) > _LEAF and self.radius > _SLACK and not self.children:
             left, scale = members, scale / 2
             while len(left):
+                if len(self.children) >= 8 and len(members) - len(left) < _LEAF * len(self.children):
+                    self.children = []
+                    return
                 away = _distances(units[left[:1]], units[left])[0]
                 away[0] = 0
                 near = away <= scale
@@ -63,14 +68,20 @@ def threshold_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> Itera
     if not len(left) or not len(right):
         return
     reach = np.sqrt(2 - 2 * cosine) + _SLACK
+    # products in single precision choose what is worth one in double precision
+    left32, right32 = left.astype(np.float32), right.astype(np.float32)
+    least = np.float32(cosine - (left.shape[1] + 8) * 2.0**-22)
     waiting = [tuple(_Ball(x, np.arange(len(x)), _distances(x[:1], x)[0], 2.0) for x in (left, right))]
     while waiting:
         a, b = waiting.pop()
         if not a.children and not b.children:
+            others = right32[b.members].T
             for at in range(0, len(a.members), _ROWS):
                 some = a.members[at : at + _ROWS]
-                i, j = np.nonzero(left[some] @ right[b.members].T >= cosine)
-                yield some[i], b.members[j]
+                close = left32[some] @ others >= least
+                some, partners = some[close.any(1)], b.members[close.any(0)]
+                i, j = np.nonzero(left[some] @ right[partners].T >= cosine)
+                yield some[i], partners[j]
             continue
         (ca, ra, la), (cb, rb, lb) = _parts(a), _parts(b)
         for at in range(0, len(la), _ROWS):
@@ -113,14 +124,16 @@ class _Centres:
         self.radius: dict[tuple[str, int], float] = {}
 
     def distances(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows of one space, the balls there, and distances from rows to balls and between balls."""
+        """Rows of one space, the balls there, distances from rows to balls, and from each row's nearest ball to all."""
         units, keys = batch.column("unit").to_pylist(), batch.column("space").to_pylist()
         for key in sorted(set(keys)):
             rows = np.array([i for i, k in enumerate(keys) if k == key])
             balls, centres = self.by_space.get(key, (np.array([-1]), np.zeros((1, int(key.partition(":")[2])))))
             own = np.frombuffer(b"".join(units[i] for i in rows), np.float64).reshape(len(rows), -1)
             for at in range(0, len(rows), _ROWS):
-                yield rows[at : at + _ROWS], balls, _distances(own[at : at + _ROWS], centres), _distances(centres, centres)
+                distance = _distances(own[at : at + _ROWS], centres)
+                homes, home = np.unique(distance.argmin(1), return_inverse=True)
+                yield rows[at : at + _ROWS], balls, distance, _distances(centres[homes], centres)[home]
 
 
 def near_embeddings(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
@@ -162,17 +175,33 @@ def near_embeddings(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     by_ball = settled.groupBy("space", "ball").agg(F.max("away").alias("radius"), F.count("*").alias("size")).collect()  # at most MOST_BALLS and one per space
     centres.radius = {(r["space"], r["ball"]): r["radius"] for r in by_ball}
 
+    def visited(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of one space, the balls there, each row's own ball, and which balls reach it."""
+        for rows, balls, distance, between in centres.distances(batch):
+            space = batch.column("space")[int(rows[0])].as_py()
+            home = distance.argmin(1)
+            own = distance.min(1)[:, None]
+            reached = distance <= np.array([centres.radius.get((space, int(b)), -9.0) for b in balls]) + reach
+            # a partner is nearer to its own centre, so it lies beyond the plane half-way between the centres
+            reached &= distance**2 - own**2 <= 2 * reach * between + _SLACK
+            reached[np.arange(len(rows)), home] = True
+            yield space, rows, balls, home, reached
+
+    def count_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple[str, int], int] = {}
+        for batch in batches:
+            for space, _, balls, _, reached in visited(batch):
+                for ball, n in zip(balls.tolist(), reached.sum(0).tolist(), strict=True):
+                    counts[space, ball] = counts.get((space, ball), 0) + n
+        yield pa.record_batch(
+            [pa.array([s for s, _ in counts], pa.string()), pa.array([b for _, b in counts], pa.int64()), pa.array(counts.values(), pa.int64())],
+            names=["space", "ball", "guests"],
+        )
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector in its own ball, and as a guest in all balls that reach it."""
         for batch in batches:
-            for rows, balls, distance, between in centres.distances(batch):
-                space = batch.column("space")[int(rows[0])].as_py()
-                home = distance.argmin(1)
-                own = distance.min(1)[:, None]
-                reached = distance <= np.array([centres.radius.get((space, int(b)), -9.0) for b in balls]) + reach
-                # a partner is nearer to its own centre, so it lies beyond the plane half-way between the centres
-                reached &= distance**2 - own**2 <= 2 * reach * between[home] + _SLACK
-                reached[np.arange(len(rows)), home] = True
+            for _, rows, balls, home, reached in visited(batch):
                 row, ball = np.nonzero(reached)
                 at = np.concatenate([rows, rows[row]])
                 guest = np.repeat([False, True], [len(rows), len(row)])
@@ -180,12 +209,18 @@ def near_embeddings(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
                 yield some.append_column("ball", pa.array(np.concatenate([balls[home], balls[ball]]))).append_column("guest", pa.array(guest))
 
     visits = single.select("vec_id", "n", "space", "unit").mapInArrow(visit, "vec_id long, n long, space string, unit binary, ball long, guest boolean")
-    # a ball too large for one task is cut into blocks; every block of its own vectors meets every block of guests
-    blocks = spark.createDataFrame([(r["space"], r["ball"], r["size"] // BALL_VECTORS + 1) for r in by_ball], "space string, ball long, blocks long")
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
+    # a ball too large for one task is cut into blocks, its guests too; every block of its own vectors meets every block of guests
+    guests = single.select("vec_id", "unit", "space").mapInArrow(count_guests, "space string, ball long, guests long")
+    n_guests = {(r["space"], r["ball"]): r["guests"] for r in guests.groupBy("space", "ball").agg(F.sum("guests").alias("guests")).collect()}
+    blocks = spark.createDataFrame(
+        [(s, b, r["size"] // BALL_VECTORS + 1, n_guests[s, b] // BALL_VECTORS + 1) for r in by_ball for s, b in [(r["space"], r["ball"])]],
+        "space string, ball long, blocks long, guest_blocks long",
+    )
+    mine, theirs = [F.when(F.col("guest"), F.col(x)).otherwise(F.col(y)) for x, y in (("guest_blocks", "blocks"), ("blocks", "guest_blocks"))]
+    own = F.pmod(F.xxhash64("vec_id"), mine)
     met = (
         visits.join(F.broadcast(blocks), ["space", "ball"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), theirs - 1)))
         .withColumn("task", F.xxhash64("space", "ball", F.when(F.col("guest"), F.col("other")).otherwise(own), F.when(F.col("guest"), own).otherwise(F.col("other"))))
         .select("task", "vec_id", "n", "unit", "guest")
     )
@@ -201,7 +236,7 @@ def near_embeddings(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
         parent = np.arange(len(names))
         for i, j in threshold_pairs(_matrix(homes.column("unit")), _matrix(guests.column("unit")), cosine):
             i, j = i[ids[i] != others[j]], j[ids[i] != others[j]]
-            np.add.at(links, i, times[j])
+            links += np.bincount(i, times[j], len(ids)).astype(np.int64)
             a, b = place[i], place[len(ids) + j]
             while len(a):
                 a, b = parent[a], parent[b]
