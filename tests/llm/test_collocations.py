@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from vitrine.llm import collocations as module
@@ -54,3 +55,18 @@ def test_scores_of_very_large_counts_are_exact(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_counts_are_sent_in_small_batches(spark, monkeypatch):
+    """Spark holds each batch outside its heap, in every task at once."""
+    monkeypatch.setattr(module, "SENT_ROWS", 100)
+    sizes = []
+
+    class Texts:
+        def mapInArrow(self, count, schema):
+            batch = pa.record_batch({"lang": ["en"], "text": [" ".join(f"w{i}" for i in range(1_000))]})
+            sizes.extend(b.num_rows for b in count(iter([batch])))
+            return spark.createDataFrame([], schema)
+
+    module._counted(Texts())
+    assert max(sizes) == 100 and sum(sizes) == 1 + 1_000 + 999

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from vitrine.llm.words import mix, text_slices
 from vitrine.session import checkpoint_dir
 
-# Bytes of words whose phrases are counted together before they are sent.
-COUNTED_BYTES = 16 << 20
+# Bytes of words whose phrases are counted together, and rows of counts that are sent at a time.
+COUNTED_BYTES, SENT_ROWS = 8 << 20, 20_000
 # Bits of the filter of frequent pairs that every task gets (16 MB), and parts of a language ranked apart at first.
 FILTER_BITS, RANKED_PARTS = 1 << 27, 64
 _COUNTS = "lang string, size int, phrase string, n long"
@@ -94,6 +94,11 @@ def _counted(texts: DataFrame, frequent: Broadcast | None = None) -> DataFrame:
     """Counts over all texts; tasks add up what they can before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in count_together(batches):
+            for at in range(0, counts.num_rows, SENT_ROWS):
+                yield counts.slice(at, SENT_ROWS)
+
+    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         held: dict[str, list] = {}
         size = 0
