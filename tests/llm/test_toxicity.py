@@ -28,3 +28,18 @@ def test_odd_rows_and_missing_labels(spark):
     one_sided = spark.createDataFrame([(3, 1), (4, None), (None, 0)], "doc_id long, toxic int")
     model, _ = toxicity.train(documents, one_sided)
     assert toxicity.score_documents(documents, model).where(F.col("toxicity").between(0, 1)).count() == len(rows)
+
+
+def test_all_labelled_documents_are_learnt_from(spark, monkeypatch):
+    """Each toxic word is in few documents, so a classifier that saw only some of these would miss words. Texts are made up for the test."""
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 1_000)
+    texts = spark.range(6_000).selectExpr(
+        "id as doc_id", "concat('the plain story number ', id % 97, if(id % 2 = 1, concat(' bad', id % 601, 'word'), ' ends')) as text", "'en' as lang", "cast(id % 2 as int) as toxic"
+    )
+    seen = []
+    start = toxicity.Classifier.start
+    monkeypatch.setattr(toxicity.Classifier, "start", lambda self, counts, n: (seen.append(n.sum()), start(self, counts, n))[1])
+    model, thresholds = toxicity.train(texts.drop("toxic"), texts.select("doc_id", "toxic"))
+    assert 4_200 < seen[0] < 4_800  # three quarters; the others set the thresholds
+    scored = toxicity.score_documents(texts, model)
+    assert scored.where(toxicity.is_toxic(thresholds) != (F.col("toxic") == 1)).count() <= 60

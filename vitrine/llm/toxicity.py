@@ -7,20 +7,23 @@ in the document (max pooling), and a logistic layer turns these into a score.
 
 from __future__ import annotations
 
-import pickle
+import copy
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from vitrine.llm.words import Texts, text_slices
+from vitrine.session import checkpoint_dir
 
 BUCKETS, SIZE, FILTERS, WIDTHS, PREFIXES = 1 << 16, 8, 8, (1, 2, 3), (4, 5, 6, 7)
 # Score from which a document counts as toxic, unless its language has a threshold of its own.
 THRESHOLD = 0.7
+# Labelled texts that one task learns from, and parts in which the tasks' models are averaged.
+TASK_TEXTS, MODEL_PARTS = 5_000, 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -79,28 +82,36 @@ class Classifier:
         parts = [self._score(self._pool(_features(t), t.n_words)[0]) for t in _slices(column)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
-    def fit(self, column: pa.Array, toxic: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.05, seed: int = 0) -> None:
-        """Train on labelled texts.
+    def start(self, counts: np.ndarray, n_texts: np.ndarray) -> None:
+        """Begin with words that matter, from the other and the toxic texts: how many have each bucket, and how many there are.
 
-        The first embedding dimension starts as the log odds of toxic and other
-        texts that have the bucket, and one filter of each width reads it, so
-        training starts from words that matter. Adagrad then fits everything;
-        both classes weigh the same.
+        The first embedding dimension becomes the log odds of toxic and other
+        texts that have the bucket, and one filter of each width reads it.
         """
-        texts = []
-        for t in _slices(column):
-            made = _features(t)
-            texts += [made[:, a:b] for a, b in zip(t.word_offsets[:-1], t.word_offsets[1:], strict=True)]
-        counts = np.full((2, len(self.embeddings)), 3.0)
-        for x, y in zip(texts, toxic, strict=True):
-            counts[int(y), np.unique(x)] += 1
-        odds = np.log(counts[1] / counts[0]) - np.log((toxic.sum() + 3) / ((1 - toxic).sum() + 3))
+        odds = np.log((counts[1] + 3) / (counts[0] + 3)) - np.log((n_texts[1] + 3) / (n_texts[0] + 3))
         self.embeddings[:, 0] = np.clip(odds, -2, 6) / 2
         starts = np.cumsum([0, *WIDTHS[:-1]])
         self.filters[starts, 0, 0] = 1
         self.output[::FILTERS] = 1
         self.bias = np.float32(-4)
 
+    def values(self) -> np.ndarray:
+        """All that training changes, in one row."""
+        return np.concatenate([self.embeddings.ravel(), self.filters.ravel(), self.output, [self.bias]], dtype=np.float32)
+
+    def change(self, by: np.ndarray) -> None:
+        """Add to what `values` returns."""
+        at = 0
+        for own in (self.embeddings, self.filters, self.output):
+            own += by[at : at + own.size].reshape(own.shape)
+            at += own.size
+        self.bias += by[at]
+
+    def fit(self, column: pa.Array, toxic: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.05, seed: int = 0) -> None:
+        """Train on labelled texts with Adagrad; both classes weigh the same."""
+        texts = _text_features(column)
+        if not texts:
+            return
         rng = np.random.default_rng(seed)
         past = [np.full_like(x, 0.1) for x in (self.embeddings, self.filters, self.output)]
         shifts = np.concatenate([np.arange(w) for w in WIDTHS])
@@ -138,68 +149,126 @@ class Classifier:
                 past[0][rows] += d_embeddings**2
                 self.embeddings[rows] -= rate * d_embeddings / np.sqrt(past[0][rows])
 
-    def calibrate(self, column: pa.Array, toxic: np.ndarray) -> None:
-        """Shift all scores so that THRESHOLD makes the fewest errors on these texts."""
-        scores = np.clip(self.score(column), 1e-9, 1 - 1e-9)
-        order = np.argsort(scores)
-        answers = np.log(scores / (1 - scores))[order]
-        # errors when the first k texts pass as clean, for each k that leaves texts on both sides
-        errors = (np.cumsum(toxic[order]) + np.cumsum((1 - toxic[order])[::-1])[::-1] - (1 - toxic[order]))[:-1]
+    def calibrate(self, answers: np.ndarray, counts: np.ndarray) -> float:
+        """Shift all scores so that THRESHOLD makes the fewest errors, and return by how much.
+
+        `answers` are log odds of scores, rising; `counts` has the other and the toxic texts with each.
+        """
+        # errors when the first k answers pass as clean, for each k that leaves some on both sides
+        errors = (np.cumsum(counts[1]) + counts[0].sum() - np.cumsum(counts[0]))[:-1]
         best = np.flatnonzero(errors == errors.min())
         widest = best[np.argmax((answers[1:] - answers[:-1])[best])]
-        cut = (answers[widest] + answers[widest + 1]) / 2
-        self.bias += np.float32(np.log(THRESHOLD / (1 - THRESHOLD)) - cut)
-
-
-def train(documents: DataFrame, labels: DataFrame, most_per_class: int = 2_500, seed: int = 0) -> tuple[Classifier, dict[str, float]]:
-    """A classifier and thresholds by language, from labelled documents.
-
-    Takes up to `most_per_class` rows of either class from `labels` (doc_id,
-    toxic; rows with a null are left out), the same ones for equal input. A
-    quarter of them is kept from training to set thresholds. First all scores
-    are shifted so that THRESHOLD makes the fewest errors. Then each language
-    with 20 rows of both classes gets the threshold between 0.5 and 0.9 with
-    the fewest errors of its own; other languages use THRESHOLD. Without labels the
-    classifier finds nothing toxic. Training runs in a task, so the driver holds
-    the finished model but no texts.
+        shift = np.log(THRESHOLD / (1 - THRESHOLD)) - (answers[widest] + answers[widest + 1]) / 2
+        self.bias += np.float32(shift)
+        return float(shift)
+
+
+def _text_features(column: pa.Array) -> list[np.ndarray]:
+    texts = []
+    for t in _slices(column):
+        made = _features(t)
+        texts += [made[:, a:b] for a, b in zip(t.word_offsets[:-1], t.word_offsets[1:], strict=True)]
+    return texts
+
+
+def _split(rows: pa.Table, seed: int, held: bool) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Texts, labels and languages of the quarter kept from training, or of the others."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = rows.filter(pa.array((np.random.default_rng(seed).random(len(rows)) < 0.25) == held))
+    texts, languages = (pa.concat_arrays(rows.column(c).chunks) if len(rows) else pa.array([], pa.string()) for c in ("text", "lang"))
+    return texts, rows.column("toxic").to_numpy().astype(np.int64), languages
+
+
+def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Classifier, dict[str, float]]:
+    """A classifier and thresholds by language, from all labelled documents.
+
+    `labels` has doc_id and toxic; rows with a null are left out. Three quarters
+    of the labelled documents train the classifier: word odds are counted over
+    all of them, then tasks fit it to some thousand texts each, and their changes
+    are averaged. The other quarter sets thresholds. First all scores are shifted
+    so that THRESHOLD makes the fewest errors. Then each language with 20 rows of
+    both classes gets the threshold between 0.5 and 0.9 with the fewest errors of
+    its own; other languages use THRESHOLD. Without labels the classifier finds
+    nothing toxic. The driver holds the model and counts, but no texts.
     """
+    spark = documents.sparkSession
+    checkpoint_dir(spark)
     valid = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    order = F.xxhash64("doc_id", F.lit(seed))
-    sample = None
-    for toxic in (0, 1):
-        some = valid.where(F.col("toxic") == toxic).orderBy(order, "doc_id").limit(most_per_class)
-        sample = some if sample is None else sample.union(some)
-    chosen = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(F.broadcast(sample), "doc_id")
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [batch for batch in batches if batch.num_rows]
-        if rows:
-            yield pa.record_batch([pa.array([pickle.dumps(_learn(pa.Table.from_batches(rows), seed))], pa.binary())], ["model"])
-
-    learnt = chosen.repartition(1).mapInArrow(learn, "model binary").first()
-    if learnt is None:
-        model = Classifier(seed)
-        model.bias = np.float32(-4)
-        return model, {}
-    return pickle.loads(learnt.model)
-
-
-def _learn(chosen: pa.Table, seed: int) -> tuple[Classifier, dict[str, float]]:
-    """A classifier and thresholds by language from rows of doc_id, text, lang and toxic."""
-    chosen = chosen.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts, toxic = chosen.column("text").combine_chunks(), chosen.column("toxic").to_numpy().astype(np.int64)
+    chosen = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(valid, "doc_id").checkpoint()
+    tasks = -(-chosen.count() // TASK_TEXTS)
     model = Classifier(seed)
-    held = np.random.default_rng(seed).random(len(toxic)) < 0.25
-    model.fit(texts.filter(pa.array(~held)), toxic[~held], seed=seed)
-    if len(set(toxic[held])) == 2:
-        model.calibrate(texts.filter(pa.array(held)), toxic[held])
-    scores, languages = model.score(texts.filter(pa.array(held))), np.array(chosen.column("lang").to_pylist(), object)[held]
+    model.bias = np.float32(-4)
+    if not tasks:
+        return model, {}
+    by_task = chosen.groupBy(F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(tasks)).alias("task"))
+
+    def count(rows: pa.Table) -> pa.Table:
+        """How many texts of either class have each bucket; bucket -1 is in all."""
+        texts, toxic, _ = _split(rows, seed, held=False)
+        counts = np.zeros((2, 1 + BUCKETS * (1 + len(PREFIXES))), np.int64)
+        for x, y in zip(_text_features(texts), toxic, strict=True):
+            counts[y, np.unique(x) + 1] += 1
+        counts[:, 0] = np.bincount(toxic, minlength=2)
+        used = np.flatnonzero(counts.any(0))
+        return pa.table({"bucket": used - 1, "clean": counts[0, used], "toxic": counts[1, used]})
+
+    found = by_task.applyInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, 1 + len(model.embeddings)))
+    counts[:, found.column("bucket").to_numpy() + 1] = found.column("clean").to_numpy(), found.column("toxic").to_numpy()
+    model.start(counts[:, 1:], counts[:, 0])
+    begun = spark.sparkContext.broadcast(model)  # of fixed size
+
+    def learn(rows: pa.Table) -> pa.Table:
+        own, before = copy.deepcopy(begun.value), begun.value.values()
+        texts, toxic, _ = _split(rows, seed, held=False)
+        own.fit(texts, toxic, seed=seed)
+        parts = np.array_split(own.values() - before, MODEL_PARTS)
+        return pa.table({"part": np.arange(MODEL_PARTS), "change": pa.array([x.tobytes() for x in parts], pa.binary())})
+
+    def average(rows: pa.Table) -> pa.Table:
+        """Mean change of each value over the tasks that changed it; most words are in the texts of few."""
+        total, n = 0.0, 0
+        for row in sorted(rows.column("change").to_pylist()):
+            own = np.frombuffer(row, np.float32)
+            total, n = total + own.astype(np.float64), n + (own != 0)
+        mean = (total / np.maximum(n, 1)).astype(np.float32)
+        return pa.table({"part": rows.column("part")[:1], "change": pa.array([mean.tobytes()], pa.binary())})
+
+    schema = "part long, change binary"
+    changes = by_task.applyInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).collect()
+    model = copy.deepcopy(model)
+    model.change(np.concatenate([np.frombuffer(r.change, np.float32) for r in sorted(changes, key=lambda r: r.part)]))
+    return model, _set_thresholds(spark, model, by_task, seed)
+
+
+def _set_thresholds(spark: SparkSession, model: Classifier, by_task: GroupedData, seed: int) -> dict[str, float]:
+    """Calibrate the model on the texts kept from training, and return thresholds by language."""
+    learnt = spark.sparkContext.broadcast(copy.deepcopy(model))
+
+    def answer(rows: pa.Table) -> pa.Table:
+        """Log odds of the scores, in thousandths."""
+        texts, toxic, languages = _split(rows, seed, held=True)
+        scores = np.clip(learnt.value.score(texts), 1e-9, 1 - 1e-9)
+        return pa.table({"lang": languages, "toxic": toxic, "answer": np.rint(1000 * np.log(scores / (1 - scores))).astype(np.int64)})
+
+    answers = by_task.applyInArrow(answer, "lang string, toxic long, answer long")
+    found = answers.groupBy("lang", "answer").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.stack([found.column(c).to_numpy() for c in ("clean", "toxic")])
+    if not counts.sum(1).all():
+        return {}
+    each, place = np.unique(found.column("answer").to_numpy(), return_inverse=True)
+    shift = 0.0
+    if len(each) > 1:
+        shift = model.calibrate(each / 1000, np.stack([np.bincount(place, c, len(each)) for c in counts]))
+    scores = 1 / (1 + np.exp(-(each[place] / 1000 + shift)))
+    languages = np.array(found.column("lang").to_pylist(), object)
     thresholds, steps = {}, np.array([0.7, 0.65, 0.75, 0.6, 0.8, 0.55, 0.85, 0.5, 0.9])
     for language in {x for x in languages if x is not None}:
-        own, truth = scores[languages == language], toxic[held][languages == language]
-        if min(truth.sum(), (1 - truth).sum()) >= 20:
-            thresholds[language] = float(steps[np.argmin([((own >= s) != truth).sum() for s in steps])])
-    return model, thresholds
+        clean, toxic = counts[:, languages == language]
+        if min(clean.sum(), toxic.sum()) >= 20:
+            own = scores[languages == language]
+            thresholds[language] = float(steps[np.argmin([clean[own >= s].sum() + toxic[own < s].sum() for s in steps])])
+    return thresholds
 
 
 def score_documents(documents: DataFrame, model: Classifier) -> DataFrame:
