@@ -19,7 +19,7 @@ from vitrine.session import new_work_root
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier does not find toxic; it learns from the labelled ones."""
+    """Documents that the classifier does not find toxic; it learns from all labelled ones."""
     model, thresholds = toxicity.train(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     scored = toxicity.score_documents(documents, model)
     return scored.where(~toxicity.is_toxic(thresholds)).select(*documents.columns)

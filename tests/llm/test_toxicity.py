@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vitrine.llm import jobs, toxicity
 
 
@@ -43,3 +44,15 @@ def test_all_labelled_documents_are_learnt_from(spark, monkeypatch):
     assert 4_200 < seen[0] < 4_800  # three quarters; the others set the thresholds
     scored = toxicity.score_documents(texts, model)
     assert scored.where(toxicity.is_toxic(thresholds) != (F.col("toxic") == 1)).count() <= 60
+
+
+def test_corpus_stage_learns_from_all_labels(spark, monkeypatch, tmp_path):
+    """More labels than one task takes; texts are made up for the test."""
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 300)
+    texts = spark.range(1_200).selectExpr("id as doc_id", "if(id % 2 = 1, 'a bad word', 'a plain story') as text", "'en' as lang")
+    texts.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    seen = []
+    start = toxicity.Classifier.start
+    monkeypatch.setattr(toxicity.Classifier, "start", lambda self, counts, n: (seen.append(n.sum()), start(self, counts, n))[1])
+    assert corpus_pipeline.drop_toxic(spark, texts, str(tmp_path)).where("doc_id % 2 = 0").count() == 600
+    assert 800 < seen[0] < 1_000
