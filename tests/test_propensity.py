@@ -81,3 +81,11 @@ def test_model_reports_on_the_test_tables(spark, small):
     assert scores == sorted(scores, reverse=True) and len({r.user_id for r in ranking}) == len(ranking)
     report = jobs.propensity_evaluation(spark, small).collect()[0]
     assert report.test_rows > 0 and 0 <= report.auc_roc <= 1
+
+
+def test_training_rows_of_one_task_are_bounded(spark, monkeypatch):
+    rows = spark.range(0, 2_000, 1, 2)
+    assert propensity._spread(rows).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(propensity, "TASK_ROWS", 50)
+    sizes = propensity._spread(rows).rdd.glom().map(len).collect()
+    assert len(sizes) == 40 and max(sizes) <= 100 and sum(sizes) == 2_000
