@@ -99,13 +99,14 @@ class Classifier:
         """All that training changes, in one row."""
         return np.concatenate([self.embeddings.ravel(), self.filters.ravel(), self.output, [self.bias]], dtype=np.float32)
 
-    def change(self, by: np.ndarray) -> None:
-        """Add to what `values` returns."""
+    def take(self, values: np.ndarray) -> None:
+        """Set what `values` returns; NaN keeps a value as it is."""
         at = 0
         for own in (self.embeddings, self.filters, self.output):
-            own += by[at : at + own.size].reshape(own.shape)
+            new = values[at : at + own.size].reshape(own.shape)
+            np.copyto(own, new, where=~np.isnan(new))
             at += own.size
-        self.bias += by[at]
+        self.bias = self.bias if np.isnan(values[at]) else np.float32(values[at])
 
     def fit(self, column: pa.Array, toxic: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.05, seed: int = 0) -> None:
         """Train on labelled texts with Adagrad; both classes weigh the same."""
@@ -149,16 +150,17 @@ class Classifier:
                 past[0][rows] += d_embeddings**2
                 self.embeddings[rows] -= rate * d_embeddings / np.sqrt(past[0][rows])
 
-    def calibrate(self, answers: np.ndarray, counts: np.ndarray) -> float:
+    def calibrate(self, lowest: np.ndarray, highest: np.ndarray, counts: np.ndarray) -> float:
         """Shift all scores so that THRESHOLD makes the fewest errors, and return by how much.
 
-        `answers` are log odds of scores, rising; `counts` has the other and the toxic texts with each.
+        Texts are in groups of nearly equal scores, rising: with the lowest and highest log odds of
+        each group, and in `counts` its other and its toxic texts.
         """
-        # errors when the first k answers pass as clean, for each k that leaves some on both sides
+        # errors when the first k groups pass as clean, for each k that leaves some on both sides
         errors = (np.cumsum(counts[1]) + counts[0].sum() - np.cumsum(counts[0]))[:-1]
         best = np.flatnonzero(errors == errors.min())
-        widest = best[np.argmax((answers[1:] - answers[:-1])[best])]
-        shift = np.log(THRESHOLD / (1 - THRESHOLD)) - (answers[widest] + answers[widest + 1]) / 2
+        widest = best[np.argmax((lowest[1:] - highest[:-1])[best])]
+        shift = np.log(THRESHOLD / (1 - THRESHOLD)) - (highest[widest] + lowest[widest + 1]) / 2
         self.bias += np.float32(shift)
         return float(shift)
 
@@ -184,8 +186,8 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Class
 
     `labels` has doc_id and toxic; rows with a null are left out. Three quarters
     of the labelled documents train the classifier: word odds are counted over
-    all of them, then tasks fit it to some thousand texts each, and their changes
-    are averaged. The other quarter sets thresholds. First all scores are shifted
+    all of them, then tasks fit it to some thousand texts each, and the values
+    that they change are averaged. The other quarter sets thresholds. First all scores are shifted
     so that THRESHOLD makes the fewest errors. Then each language with 20 rows of
     both classes gets the threshold between 0.5 and 0.9 with the fewest errors of
     its own; other languages use THRESHOLD. Without labels the classifier finds
@@ -222,22 +224,23 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Class
         own, before = copy.deepcopy(begun.value), begun.value.values()
         texts, toxic, _ = _split(rows, seed, held=False)
         own.fit(texts, toxic, seed=seed)
-        parts = np.array_split(own.values() - before, MODEL_PARTS)
-        return pa.table({"part": np.arange(MODEL_PARTS), "change": pa.array([x.tobytes() for x in parts], pa.binary())})
+        after = own.values()
+        parts = np.array_split(np.where(after == before, np.float32(np.nan), after), MODEL_PARTS)
+        return pa.table({"part": np.arange(MODEL_PARTS), "changed": pa.array([x.tobytes() for x in parts], pa.binary())})
 
     def average(rows: pa.Table) -> pa.Table:
-        """Mean change of each value over the tasks that changed it; most words are in the texts of few."""
+        """Mean of each value over the tasks that changed it, else NaN; most words are in the texts of few."""
         total, n = 0.0, 0
-        for row in sorted(rows.column("change").to_pylist()):
+        for row in sorted(rows.column("changed").to_pylist()):
             own = np.frombuffer(row, np.float32)
-            total, n = total + own.astype(np.float64), n + (own != 0)
-        mean = (total / np.maximum(n, 1)).astype(np.float32)
-        return pa.table({"part": rows.column("part")[:1], "change": pa.array([mean.tobytes()], pa.binary())})
+            total, n = total + np.nan_to_num(own.astype(np.float64)), n + ~np.isnan(own)
+        mean = np.where(n > 0, total / np.maximum(n, 1), np.nan).astype(np.float32)
+        return pa.table({"part": rows.column("part")[:1], "changed": pa.array([mean.tobytes()], pa.binary())})
 
-    schema = "part long, change binary"
-    changes = by_task.applyInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).collect()
+    schema = "part long, changed binary"
+    changed = by_task.applyInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).collect()
     model = copy.deepcopy(model)
-    model.change(np.concatenate([np.frombuffer(r.change, np.float32) for r in sorted(changes, key=lambda r: r.part)]))
+    model.take(np.concatenate([np.frombuffer(r.changed, np.float32) for r in sorted(changed, key=lambda r: r.part)]))
     return model, _set_thresholds(spark, model, by_task, seed)
 
 
@@ -246,21 +249,25 @@ def _set_thresholds(spark: SparkSession, model: Classifier, by_task: GroupedData
     learnt = spark.sparkContext.broadcast(copy.deepcopy(model))
 
     def answer(rows: pa.Table) -> pa.Table:
-        """Log odds of the scores, in thousandths."""
+        """Log odds of the scores."""
         texts, toxic, languages = _split(rows, seed, held=True)
         scores = np.clip(learnt.value.score(texts), 1e-9, 1 - 1e-9)
-        return pa.table({"lang": languages, "toxic": toxic, "answer": np.rint(1000 * np.log(scores / (1 - scores))).astype(np.int64)})
+        return pa.table({"lang": languages, "toxic": toxic, "answer": np.log(scores / (1 - scores))})
 
-    answers = by_task.applyInArrow(answer, "lang string, toxic long, answer long")
-    found = answers.groupBy("lang", "answer").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    answers = by_task.applyInArrow(answer, "lang string, toxic long, answer double")
+    # at most some ten thousand groups of each language, whatever the number of texts
+    found = answers.groupBy("lang", F.rint(F.col("answer") * 1000).alias("near")).agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.sum("toxic").alias("toxic"), F.min("answer").alias("lowest"), F.max("answer").alias("highest")
+    ).toArrow()
     counts = np.stack([found.column(c).to_numpy() for c in ("clean", "toxic")])
     if not counts.sum(1).all():
         return {}
-    each, place = np.unique(found.column("answer").to_numpy(), return_inverse=True)
-    shift = 0.0
-    if len(each) > 1:
-        shift = model.calibrate(each / 1000, np.stack([np.bincount(place, c, len(each)) for c in counts]))
-    scores = 1 / (1 + np.exp(-(each[place] / 1000 + shift)))
+    each, place = np.unique(found.column("near").to_numpy(), return_inverse=True)
+    lowest, highest = np.full(len(each), np.inf), np.full(len(each), -np.inf)
+    np.minimum.at(lowest, place, found.column("lowest").to_numpy())
+    np.maximum.at(highest, place, found.column("highest").to_numpy())
+    shift = model.calibrate(lowest, highest, np.stack([np.bincount(place, c, len(each)) for c in counts])) if len(each) > 1 else 0.0
+    scores = 1 / (1 + np.exp(-(found.column("lowest").to_numpy() + shift)))
     languages = np.array(found.column("lang").to_pylist(), object)
     thresholds, steps = {}, np.array([0.7, 0.65, 0.75, 0.6, 0.8, 0.55, 0.85, 0.5, 0.9])
     for language in {x for x in languages if x is not None}:
