@@ -89,3 +89,27 @@ def test_training_rows_of_one_task_are_bounded(spark, monkeypatch):
     monkeypatch.setattr(propensity, "TASK_ROWS", 50)
     sizes = propensity._spread(rows).rdd.glom().map(len).collect()
     assert len(sizes) == 40 and max(sizes) <= 100 and sum(sizes) == 2_000
+
+
+def test_a_deep_forest_gives_the_scores_of_shallower_ones(spark, work):
+    rows = propensity._model_input(propensity.training_set(planted_gold(spark)))
+    preparation = propensity._preparation().fit(rows)
+    data = preparation.transform(rows).select("label", "features").coalesce(1).checkpoint()
+    deep = propensity._forest(preparation, num_trees=6, max_depth=7).fit(data)
+    got = propensity._sized_scores(deep, data, [(6, 3), (6, 7), (1, 7)], f"{work}/deep").collect()
+    for place, depth in enumerate((3, 7)):
+        own = propensity._forest(preparation, num_trees=6, max_depth=depth).fit(data).transform(data)
+        expected = [r.probability[1] for r in own.select("probability").collect()]
+        assert max(abs(r.scores[place] - e) for r, e in zip(got, expected, strict=True)) < 1e-9
+    assert any(r.scores[2] != r.scores[1] for r in got)
+
+
+def test_the_search_fits_one_forest_per_fold_and_feature_subset(spark, monkeypatch):
+    monkeypatch.setattr(propensity, "SEARCH_TREES", (3, 6))
+    fitted = []
+    original = propensity._forest
+    monkeypatch.setattr(propensity, "_forest", lambda *args, **kw: fitted.append(args) or original(*args, **kw))
+    found = propensity.hyperparameter_search(propensity.training_set(planted_gold(spark))).orderBy("rank").collect()
+    assert len(fitted) == 6
+    assert [r.rank for r in found] == list(range(1, 13)) and len({r[1:4] for r in found}) == 12
+    assert found[0].cv_auc_roc > 0.75 and [r.cv_auc_roc for r in found] == sorted((r.cv_auc_roc for r in found), reverse=True)
