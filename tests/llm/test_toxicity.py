@@ -56,3 +56,14 @@ def test_corpus_stage_learns_from_all_labels(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(toxicity.Classifier, "start", lambda self, counts, n: (seen.append(n.sum()), start(self, counts, n))[1])
     assert corpus_pipeline.drop_toxic(spark, texts, str(tmp_path)).where("doc_id % 2 = 0").count() == 600
     assert 800 < seen[0] < 1_000
+
+
+def test_labelled_texts_are_kept_compressed_for_all_passes(spark, monkeypatch):
+    """Texts are made up for the test."""
+    kept = []
+    on_each = toxicity._on_each
+    monkeypatch.setattr(toxicity, "_on_each", lambda packed, *more: (kept.append(packed), on_each(packed, *more))[1])
+    texts = spark.range(400).selectExpr("id as doc_id", "repeat(if(id % 2 = 1, 'a bad word ', 'a plain story '), 100) as text", "'en' as lang")
+    toxicity.train(texts, texts.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    assert len(kept) == 3 and all(k is kept[0] for k in kept)
+    assert kept[0].selectExpr("sum(length(rows))").first()[0] * 3 < texts.selectExpr("sum(length(text))").first()[0]

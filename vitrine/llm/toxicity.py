@@ -8,11 +8,11 @@ in the document (max pooling), and a logistic layer turns these into a score.
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -181,6 +181,26 @@ def _split(rows: pa.Table, seed: int, held: bool) -> tuple[pa.Array, np.ndarray,
     return texts, rows.column("toxic").to_numpy().astype(np.int64), languages
 
 
+def _pack(rows: pa.Table) -> pa.Table:
+    """All rows of a task in one compressed value."""
+    sink = pa.BufferOutputStream()
+    rows = rows.select(["doc_id", "text", "lang", "toxic"]).combine_chunks()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(rows)
+    return pa.table({"rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def _on_each(packed: DataFrame, made: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What `made` returns for the rows of each task."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column("rows"):
+                yield from made(pa.ipc.open_stream(data.as_buffer()).read_all()).to_batches()
+
+    return packed.mapInArrow(unpack, schema)
+
+
 def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Classifier, dict[str, float]]:
     """A classifier and thresholds by language, from all labelled documents.
 
@@ -191,18 +211,20 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Class
     so that THRESHOLD makes the fewest errors. Then each language with 20 rows of
     both classes gets the threshold between 0.5 and 0.9 with the fewest errors of
     its own; other languages use THRESHOLD. Without labels the classifier finds
-    nothing toxic. The driver holds the model and counts, but no texts.
+    nothing toxic. The driver holds the model and counts, but no texts. The texts of
+    each task are brought together once and kept compressed for all passes.
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
     valid = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    chosen = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(valid, "doc_id").checkpoint()
-    tasks = -(-chosen.count() // TASK_TEXTS)
+    chosen = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(valid, "doc_id")
+    tasks = -(-documents.select("doc_id").join(valid, "doc_id").count() // TASK_TEXTS)
     model = Classifier(seed)
     model.bias = np.float32(-4)
     if not tasks:
         return model, {}
     by_task = chosen.groupBy(F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(tasks)).alias("task"))
+    packed = by_task.applyInArrow(_pack, "rows binary").checkpoint()
 
     def count(rows: pa.Table) -> pa.Table:
         """How many texts of either class have each bucket; bucket -1 is in all."""
@@ -214,7 +236,7 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Class
         used = np.flatnonzero(counts.any(0))
         return pa.table({"bucket": used - 1, "clean": counts[0, used], "toxic": counts[1, used]})
 
-    found = by_task.applyInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    found = _on_each(packed, count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
     counts = np.zeros((2, 1 + len(model.embeddings)))
     counts[:, found.column("bucket").to_numpy() + 1] = found.column("clean").to_numpy(), found.column("toxic").to_numpy()
     model.start(counts[:, 1:], counts[:, 0])
@@ -238,13 +260,13 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Class
         return pa.table({"part": rows.column("part")[:1], "changed": pa.array([mean.tobytes()], pa.binary())})
 
     schema = "part long, changed binary"
-    changed = by_task.applyInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).collect()
+    changed = _on_each(packed, learn, schema).groupBy("part").applyInArrow(average, schema).collect()
     model = copy.deepcopy(model)
     model.take(np.concatenate([np.frombuffer(r.changed, np.float32) for r in sorted(changed, key=lambda r: r.part)]))
-    return model, _set_thresholds(spark, model, by_task, seed)
+    return model, _set_thresholds(spark, model, packed, seed)
 
 
-def _set_thresholds(spark: SparkSession, model: Classifier, by_task: GroupedData, seed: int) -> dict[str, float]:
+def _set_thresholds(spark: SparkSession, model: Classifier, packed: DataFrame, seed: int) -> dict[str, float]:
     """Calibrate the model on the texts kept from training, and return thresholds by language."""
     learnt = spark.sparkContext.broadcast(copy.deepcopy(model))
 
@@ -254,7 +276,7 @@ def _set_thresholds(spark: SparkSession, model: Classifier, by_task: GroupedData
         scores = np.clip(learnt.value.score(texts), 1e-9, 1 - 1e-9)
         return pa.table({"lang": languages, "toxic": toxic, "answer": np.log(scores / (1 - scores))})
 
-    answers = by_task.applyInArrow(answer, "lang string, toxic long, answer double")
+    answers = _on_each(packed, answer, "lang string, toxic long, answer double")
     # at most some ten thousand groups of each language, whatever the number of texts
     found = answers.groupBy("lang", F.rint(F.col("answer") * 1000).alias("near")).agg(
         F.count_if(F.col("toxic") == 0).alias("clean"), F.sum("toxic").alias("toxic"), F.min("answer").alias("lowest"), F.max("answer").alias("highest")
