@@ -67,3 +67,11 @@ def test_labelled_texts_are_kept_compressed_for_all_passes(spark, monkeypatch):
     toxicity.train(texts, texts.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
     assert len(kept) == 3 and all(k is kept[0] for k in kept)
     assert kept[0].selectExpr("sum(length(rows))").first()[0] * 3 < texts.selectExpr("sum(length(text))").first()[0]
+
+
+def test_few_texts_without_a_label_travel_to_the_labels(spark):
+    documents = spark.range(50_000).selectExpr("cast(id as int) as doc_id", "'x' as text")
+    labels = spark.range(0, 50_000, 25).selectExpr("id as doc_id")
+    likely = toxicity._likely_labelled(documents, labels)
+    assert likely.join(labels, "doc_id").count() == 2_000
+    assert likely.count() < 2_000 + 48_000 * 0.1

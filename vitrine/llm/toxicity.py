@@ -201,6 +201,18 @@ def _on_each(packed: DataFrame, made: Callable[[pa.Table], pa.Table], schema: st
     return packed.mapInArrow(unpack, schema)
 
 
+def _likely_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents with a label and few of the others, so that few texts travel to be joined with their labels.
+
+    Labels are marked in a bitmap, which every task gets: 16 bits for each, 16 MB at most.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(min(16 * labels.count() + 1, 1 << 27)))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = labels.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return documents.join(F.broadcast(marks), (part == F.col("_part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "leftsemi")
+
+
 def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Classifier, dict[str, float]]:
     """A classifier and thresholds by language, from all labelled documents.
 
@@ -217,7 +229,8 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[Class
     spark = documents.sparkSession
     checkpoint_dir(spark)
     valid = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    chosen = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(valid, "doc_id")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
+    chosen = _likely_labelled(texts, valid).join(valid.hint("merge"), "doc_id")  # labels may outgrow a task's memory
     tasks = -(-documents.select("doc_id").join(valid, "doc_id").count() // TASK_TEXTS)
     model = Classifier(seed)
     model.bias = np.float32(-4)
