@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -44,3 +46,14 @@ def test_documents(spark, model):
 def test_empty_table(spark, model):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert decode_texts(encode_texts(empty, model), model).count() == 0
+
+
+def test_time_of_new_pairs_grows_with_their_number(model):
+    """A worker meets most pairs of neighbouring pieces in its first texts."""
+    coder, some = PieceCoder(model), np.random.default_rng(3)
+    before, pieces = some.choice(list(coder._ids.values()), (2, 200_000))
+    start = time.process_time()
+    fits = coder._fits(before, pieces)
+    assert time.process_time() - start < 15
+    for a, b, fit in list(zip(before.tolist(), pieces.tolist(), fits.tolist(), strict=True))[::100]:
+        assert fit == (coder._merge(coder._name(a) + coder._name(b)) == [coder._name(a), coder._name(b)])

@@ -109,16 +109,19 @@ class PieceCoder:
         held = self._pairs[places]
         new = np.flatnonzero(held >> 1 != keys >> 1)
         if len(new):
-            for key in np.unique(keys[new]).tolist():
-                first, second = divmod(key >> 1, len(self._sizes))
-                fits = not first
-                if first:
-                    a, b = self._name(first - 1), self._name(second)
-                    fits = a[-1] + b[0] not in self._inside or self._merge(a + b) == [a, b]
-                self._pairs[(np.array([key]) * 0x9E3779B97F4A7C1 >> 20) % PAIR_PLACES] = key | fits
-                held[new[keys[new] == key]] = key | fits
+            _, first, same = np.unique(keys[new], return_index=True, return_inverse=True)
+            first = new[first]
+            found = keys[first] | np.fromiter(map(self._pair_fits, before[first].tolist(), pieces[first].tolist()), np.int64, len(first))
+            self._pairs[places[first]] = found
+            held[new] = found[same]
         return (held & 1).astype(bool)
 
+    def _pair_fits(self, before: int, piece: int) -> bool:
+        if before < 0:
+            return True
+        a, b = self._name(before), self._name(piece)
+        return a[-1] + b[0] not in self._inside or self._merge(a + b) == [a, b]
+
     def _pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all words, one word after the other, and the number of characters before each."""
         text = "".join(words)
