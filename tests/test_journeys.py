@@ -64,6 +64,15 @@ def test_products_viewed_together(spark):
         assert set(map(tuple, journeys.products_also_viewed(silver, block=block).collect())) == want
 
 
+def test_more_pairs_of_products_are_counted_in_more_tasks(spark):
+    """Three customers who each viewed the same 100 products, made up for the test."""
+    silver = spark.range(300).selectExpr("concat('u', id % 3) as user_id", f"'{VIEW}' as event_type", "concat('P', id div 3) as product_id")
+    got = journeys.products_also_viewed(silver, block=20, task_pairs=100)
+    assert got.count() == 500 and got.where("customers <> 3").count() == 0
+    plan = got._jdf.queryExecution().toString()
+    assert plan.count(f", {3 * 100 * 99 // 2 // 100 + 1}), REPARTITION_BY_NUM") >= 2
+
+
 def test_price_changes(spark):
     events = made_up_events(400, 60)
     r = random.Random(8)

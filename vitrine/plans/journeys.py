@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.text import customer_id, event_kind
 from vitrine.plans.medallion import PURCHASE_PAIRS_SQL, SILVER_EVENTS_SQL, gold_pairs
 from vitrine.schemas import PURCHASE, VIEW
+from vitrine.session import checkpoint_dir
 
 DAY = 86_400_000_000  # microseconds
 GUEST = "u0000000000"
@@ -70,7 +71,7 @@ def purchase_attribution_by_source(silver: DataFrame, products: DataFrame, days:
         F.sum(F.col("_paid").cast("double") / F.col("_parts")).alias("revenue"))
 
 
-def products_also_viewed(silver: DataFrame, top: int = 5, block: int = 500) -> DataFrame:
+def products_also_viewed(silver: DataFrame, top: int = 5, block: int = 500, task_pairs: int = 1_000_000) -> DataFrame:
     """Per product, the `top` other products that most of its viewers also viewed, ties by product id.
 
     Each customer counts once for two products, whenever they viewed them;
@@ -79,22 +80,30 @@ def products_also_viewed(silver: DataFrame, top: int = 5, block: int = 500) -> D
     A customer's products are packed into blocks of about `block` and blocks
     meet each other, not products: a customer who viewed very many products
     becomes many even pieces of work, each of at most about `block` squared
-    pairs, which are counted where they arise before anything is shuffled.
+    pairs, which are counted where they arise before anything is shuffled. A
+    task counts about `task_pairs` pairs, however many there are.
     """
+    checkpoint_dir(silver.sparkSession)
     views = silver.where((event_kind("event_type") == VIEW) & F.col("product_id").isNotNull()).select(
         customer_id("user_id").alias("_c"), "product_id").where(F.col("_c").isNotNull() & (F.col("_c") != GUEST)).distinct()
     sizes = views.groupBy("_c").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     blocks = (
         views.join(sizes, "_c")
         .groupBy("_c", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("_n") / block)).alias("_b"))
-        .agg(F.collect_list("product_id").alias("_p"))
+        .agg(F.collect_list("product_id").alias("_p")).checkpoint()
     )
     others = blocks.select("_c", F.col("_b").alias("_b2"), F.col("_p").alias("_p2"))
-    met = blocks.join(others, "_c").where(F.col("_b") <= F.col("_b2")).repartition("_c", "_b", "_b2")
+    met = blocks.join(others, "_c").where(F.col("_b") <= F.col("_b2"))
+    # Blocks are small but their pairs are not, so the number of tasks follows from the pairs.
+    n_pairs = blocks.groupBy("_c").agg(F.sum(F.size("_p")).alias("_n")).agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0]
+    tasks = max(int(n_pairs or 0) // task_pairs + 1, silver.sparkSession.sparkContext.defaultParallelism)
+    piece = F.pmod(F.xxhash64("_c", "_b", "_b2"), F.lit(8 * tasks)).alias("_piece")
     pairs = (
-        met.select("_b", "_b2", "_p2", F.explode("_p").alias("_x")).select("_b", "_b2", "_x", F.explode("_p2").alias("_y"))
+        met.select(piece, "_b", "_b2", "_p", "_p2").repartition(tasks, "_piece")
+        .select("_piece", "_b", "_b2", "_p2", F.explode("_p").alias("_x")).select("_piece", "_b", "_b2", "_x", F.explode("_p2").alias("_y"))
         .where((F.col("_b") < F.col("_b2")) | (F.col("_x") < F.col("_y")))
-        .groupBy(F.least("_x", "_y").alias("_x"), F.greatest("_x", "_y").alias("_y")).agg(F.count(F.lit(1)).alias("customers"))
+        .groupBy("_piece", F.least("_x", "_y").alias("_x"), F.greatest("_x", "_y").alias("_y")).agg(F.count(F.lit(1)).alias("_n"))
+        .repartition(tasks, "_x", "_y").groupBy("_x", "_y").agg(F.sum("_n").alias("customers"))
     )
     both = pairs.select(F.explode(F.array(F.struct(F.col("_x").alias("product_id"), F.col("_y").alias("other_product_id")),
                                           F.struct(F.col("_y").alias("product_id"), F.col("_x").alias("other_product_id"))
