@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from vitrine.sources.csvfiles import read_event_exports, read_product_csv
+from vitrine.sources.csvfiles import read_event_exports, read_product_csv, stream_event_exports
 
 
 def write(path, text):
@@ -73,3 +73,17 @@ def test_several_tasks_share_a_large_file_without_line_breaks(spark, work):
         assert shared.count() == 5000 and shared.exceptAll(whole).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_task_lists_many_export_files(spark, tmp_path):
+    """Made-up export records for the test."""
+    tasks, landing = 4 * spark.sparkContext.defaultParallelism, f"{tmp_path}/landing"
+    for i in range(tasks + 40):
+        write(tmp_path / "landing" / f"{i}.csv", HEADER + f"{i};u;t;;\n")
+    query = (stream_event_exports(spark, landing, landing).writeStream.format("noop")
+             .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
+    assert sum(p["numInputRows"] for p in query.recentProgress) == tasks + 40
+    assert stages and max(s.numTasks for s in stages) <= tasks
