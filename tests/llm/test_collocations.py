@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -70,3 +71,14 @@ def test_counts_are_sent_in_small_batches(spark, monkeypatch):
 
     module._counted(Texts())
     assert max(sizes) == 100 and sum(sizes) == 1 + 1_000 + 999
+
+
+def test_few_phrases_are_text_at_a_time(monkeypatch):
+    """A task holds its counts as numbers, which take less memory."""
+    monkeypatch.setattr(module, "SENT_ROWS", 100)
+    made = []
+    join = module.pc.binary_join_element_wise
+    monkeypatch.setattr(module.pc, "binary_join_element_wise", lambda *parts: made.append(len(parts[0])) or join(*parts))
+    words = pa.array([f"w{i}" for i in range(1_000)])
+    counts = list(module._count("en", [(np.zeros(1_000, int), words)], None))
+    assert sum(b.num_rows for b in counts) == 1 + 1_000 + 999 and max(made) == 100

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from vitrine.llm.words import mix, text_slices
 from vitrine.session import checkpoint_dir
 
-# Bytes of words whose phrases are counted together, and rows of counts that are sent at a time.
-COUNTED_BYTES, SENT_ROWS = 8 << 20, 20_000
+# Bytes of words whose phrases are counted together, and rows of counts that are made and sent at a time.
+COUNTED_BYTES, SENT_ROWS = 4 << 20, 20_000
+# Texts whose languages are told apart at a time, as each language's texts are copied.
+SORTED_TEXTS = 1_000
 # Bits of the filter of frequent pairs that every task gets (16 MB), and parts of a language ranked apart at first.
 FILTER_BITS, RANKED_PARTS = 1 << 27, 64
 _COUNTS = "lang string, size int, phrase string, n long"
@@ -55,13 +57,15 @@ def _places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mix(first * np.uint64(0x9E3779B97F4A7C15) + second) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def _table(lang: str, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.repeat(lang, len(n)), pa.repeat(pa.scalar(size, pa.int32()), len(n)), phrases, pa.array(n)], names=["lang", "size", "phrase", "n"])
+def _tables(lang: str, size: int, words: pa.Array, n: np.ndarray, *places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases, given the places in `words` of their first words, second words and so on.
 
-
-def _join(before: pa.Array, words: pa.Array, keys: np.ndarray) -> pa.Array:
-    """Phrases from keys that name the one without its last word, and that word."""
-    return pc.binary_join_element_wise(before.take(pa.array(keys // len(words))), words.take(pa.array(keys % len(words))), " ")
+    Only SENT_ROWS phrases are text at a time.
+    """
+    for at in range(0, len(n), SENT_ROWS):
+        some = n[at : at + SENT_ROWS]
+        phrases = pc.binary_join_element_wise(*(words.take(pa.array(p[at : at + SENT_ROWS])) for p in places), " ")
+        yield pa.record_batch([pa.repeat(lang, len(some)), pa.repeat(pa.scalar(size, pa.int32()), len(some)), phrases, pa.array(some)], names=["lang", "size", "phrase", "n"])
 
 
 def _count(lang: str, parts: list[tuple[np.ndarray, pa.Array]], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -76,10 +80,10 @@ def _count(lang: str, parts: list[tuple[np.ndarray, pa.Array]], frequent: np.nda
     together = piece[1:] == piece[:-1]
     pairs = ids[:-1] * len(words) + ids[1:]
     if frequent is None:
-        yield _table(lang, 0, pa.array([""]), np.array([len(ids)]))
-        yield _table(lang, 1, words, np.bincount(ids, minlength=len(words)))
+        yield from _tables(lang, 0, pa.array([""]), np.array([len(ids)]), np.array([0]))
+        yield from _tables(lang, 1, words, np.bincount(ids, minlength=len(words)), np.arange(len(words)))
         distinct, n = np.unique(pairs[together], return_counts=True)
-        yield _table(lang, 2, _join(words, words, distinct), n)
+        yield from _tables(lang, 2, words, n, *np.divmod(distinct, len(words)))
     else:
         hashes = _word_hashes(words)[ids]
         place = _places(hashes[:-1], hashes[1:])
@@ -87,32 +91,28 @@ def _count(lang: str, parts: list[tuple[np.ndarray, pa.Array]], frequent: np.nda
         at = np.flatnonzero(together[1:] & together[:-1])
         distinct, pair = np.unique(pairs[at], return_inverse=True)
         triples, n = np.unique(pair * len(words) + ids[at + 2], return_counts=True)
-        yield _table(lang, 3, _join(_join(words, words, distinct), words, triples), n)
+        pair, last = np.divmod(triples, len(words))
+        yield from _tables(lang, 3, words, n, *np.divmod(distinct[pair], len(words)), last)
 
 
 def _counted(texts: DataFrame, frequent: Broadcast | None = None) -> DataFrame:
     """Counts over all texts; tasks add up what they can before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in count_together(batches):
-            for at in range(0, counts.num_rows, SENT_ROWS):
-                yield counts.slice(at, SENT_ROWS)
-
-    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if frequent is None else np.frombuffer(frequent.value, np.uint8)
         held: dict[str, list] = {}
-        size = 0
-        for batch in batches:
+        sizes: dict[str, int] = {}
+        for batch in (whole.slice(at, SORTED_TEXTS) for whole in batches for at in range(0, whole.num_rows, SORTED_TEXTS)):
             for lang in batch.column("lang").unique().to_pylist():
                 for piece, words in _pieces_and_words(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
                     held.setdefault(lang, []).append((piece, words))
-                    size += words.nbytes
-                    if size > COUNTED_BYTES:
-                        for each in list(held):
-                            yield from _count(each, held.pop(each), known)
-                        size = 0
-        for lang, parts in held.items():
-            yield from _count(lang, parts, known)
+                    sizes[lang] = sizes.get(lang, 0) + words.nbytes
+                    if sum(sizes.values()) > COUNTED_BYTES:
+                        most = max(sizes, key=sizes.get)
+                        del sizes[most]
+                        yield from _count(most, held.pop(most), known)
+        while held:
+            yield from _count(*held.popitem(), known)
 
     return texts.mapInArrow(count, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
